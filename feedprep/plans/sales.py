@@ -124,19 +124,26 @@ def weekly_sales_four_keys(orders: DataFrame, start: dt.date = START) -> DataFra
     return _gap_filled(orders, FOUR_KEYS, start)
 
 
-def active_weekly_sales(orders: DataFrame, start: dt.date = START, status: str = "Active") -> DataFrame:
-    """Active orders by creation week, empty weeks kept, labels cleaned.
+ACTIVE_KEYS = ["channel", "blk_state", "blk_cluster", "funnel_fact_package", "funn_monthcontractperiod"]
+
+
+def active_order_counts(orders: DataFrame, start: dt.date = START, status: str = "Active") -> DataFrame:
+    """Active orders per raw keys and creation week (before gap filling).
 
     The exact status match and the creation-date bound reach the scan.
+    """
+    rows = orders.where((F.col(STATUS) == status) & (F.col(CREATE_DATE) >= F.lit(epoch_ms_of(start))))
+    rows = drop_nulls(rows, ACTIVE_KEYS)
+    return weekly_count(rows, ACTIVE_KEYS, week_ending_from_epoch_ms(CREATE_DATE), "date", ORDER_NO, "quantity")
+
+
+def finish_active_weekly_sales(counts: DataFrame, sort: bool = True) -> DataFrame:
+    """Gap-fill the active counts and clean their labels.
+
     Groups are counted on raw labels and cleaned afterwards, so two raw
     spellings stay two rows even when their labels match.
     """
-    require_columns(orders, ACTIVE_REQUIRED, "active_weekly_sales")
-    rows = orders.where((F.col(STATUS) == status) & (F.col(CREATE_DATE) >= F.lit(epoch_ms_of(start))))
-    keys = ["channel", "blk_state", "blk_cluster", "funnel_fact_package", "funn_monthcontractperiod"]
-    rows = drop_nulls(rows, keys)
-    counts = weekly_count(rows, keys, week_ending_from_epoch_ms(CREATE_DATE), "date", ORDER_NO, "quantity")
-    filled = fill_missing_weeks(counts, keys, "date", "quantity")
+    filled = fill_missing_weeks(counts, ACTIVE_KEYS, "date", "quantity")
     out = filled.select(
         title_strip("channel").alias("channel"),
         title_strip("blk_state").alias("geography"),
@@ -146,7 +153,14 @@ def active_weekly_sales(orders: DataFrame, start: dt.date = START, status: str =
         F.col("date"),
         F.col("quantity").cast("long"),
     )
-    return out.orderBy(F.col("date").asc())
+    return out.orderBy(F.col("date").asc()) if sort else out
+
+
+def active_weekly_sales(orders: DataFrame, start: dt.date = START, status: str = "Active", sort: bool = True) -> DataFrame:
+    """Active orders by creation week, empty weeks kept, labels cleaned,
+    contracts named, ordered by week."""
+    require_columns(orders, ACTIVE_REQUIRED, "active_weekly_sales")
+    return finish_active_weekly_sales(active_order_counts(orders, start, status), sort)
 
 
 def write_weekly_sales(feed: DataFrame, path: str) -> int:
