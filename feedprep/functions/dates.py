@@ -13,7 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 # Strict text forms accepted for timestamps: ``yyyy-MM-dd HH:mm:ss`` or
 # ``yyyy-MM-dd``.
@@ -28,12 +31,12 @@ def _col(c: Column | str) -> Column:
 
 def from_epoch_ms(c: Column | str) -> Column:
     """Epoch milliseconds (UTC) -> UTC wall-clock ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MILLISECOND", _col(c), EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", _col(c), _epoch_ntz())
 
 
 def to_epoch_ms(c: Column | str) -> Column:
     """``TIMESTAMP_NTZ`` read as UTC -> epoch milliseconds."""
-    return F.timestamp_diff("MILLISECOND", EPOCH_NTZ, _col(c))
+    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), _col(c))
 
 
 def epoch_ms_of(value: dt.date | dt.datetime) -> int:

@@ -20,14 +20,18 @@ HLL_LG_K = 14
 
 
 def _sketch_input(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        # The sketch skips empty strings, so it is fed a 64-bit hash of
+        # every non-null value instead (collisions are negligible).
+        return F.when(c.isNotNull(), F.xxhash64(c))
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
         return c
     if isinstance(dtype, (T.ByteType, T.ShortType)):
         return c.cast("int")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         # Compare by value: -0.0 equals 0.0.
-        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
-    return c.cast("string")
+        return _sketch_input(F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string"), T.StringType())
+    return _sketch_input(c.cast("string"), T.StringType())
 
 
 def approx_distinct(c: Column, dtype: T.DataType) -> Column:

@@ -30,7 +30,7 @@ from feedprep.functions.dates import (
 from feedprep.functions.text import contract_label, strip_ws, title_strip
 from feedprep.operators.checks import require_columns, require_rows
 from feedprep.operators.columns import drop_nulls, quoted
-from feedprep.operators.profiles import duplicate_groups, null_counts
+from feedprep.operators.profiles import approx_distinct, duplicate_groups, null_counts
 from feedprep.operators.ranking import latest_values, top_n
 from feedprep.operators.weekly import fill_missing_weeks, weekly_count
 from feedprep.session import work_path
@@ -278,7 +278,7 @@ def approx_distinct_orders_weekly(orders: DataFrame) -> DataFrame:
     rows = orders.where(F.col(CREATE_DATE).isNotNull() & F.col("channel").isNotNull())
     keyed = rows.select(week_ending_from_epoch_ms(CREATE_DATE).alias("week"), "channel", ORDER_NO)
     return keyed.groupBy("week", "channel").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(ORDER_NO, 14)).cast("long").alias("orders"),
+        approx_distinct(F.col(ORDER_NO), T.StringType()).cast("long").alias("orders"),
         F.count(F.lit(1)).alias("documents"),
     )
 
