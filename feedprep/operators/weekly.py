@@ -21,14 +21,17 @@ def weekly_count(
     )
 
 
-def fill_missing_weeks(weekly: DataFrame, keys: Sequence[str], week_col: str, value_col: str) -> DataFrame:
+def fill_missing_weeks(
+    weekly: DataFrame, keys: Sequence[str], week_col: str, value_col: str, carry: Sequence[str] = ()
+) -> DataFrame:
     """Add a 0 row for each empty week inside every group's own span.
 
     ``weekly`` holds one row per keys and week. Each row looks ahead to its
     group's next observed week and emits itself plus one zero row per week
     in between. The window shuffles only the aggregated rows, and a group
     holds at most one row per calendar week, so a hot key cannot make a
-    large partition here.
+    large partition here. ``carry`` columns are functions of the keys and
+    are copied onto the added rows.
     """
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(week_col))
     with_next = weekly.withColumn("__next", F.lead(F.col(week_col)).over(w))
@@ -36,11 +39,13 @@ def fill_missing_weeks(weekly: DataFrame, keys: Sequence[str], week_col: str, va
     weeks = F.sequence(F.col(week_col), last_gap, F.expr("INTERVAL 7 DAYS"))
     exploded = with_next.select(
         *[F.col(k) for k in keys],
+        *[F.col(c) for c in carry],
         F.col(value_col).alias("__value"),
         F.posexplode(weeks).alias("__pos", "__week"),
     )
     return exploded.select(
         *[F.col(k) for k in keys],
+        *[F.col(c) for c in carry],
         F.col("__week").alias(week_col),
         F.when(F.col("__pos") == 0, F.col("__value")).otherwise(F.lit(0)).cast("long").alias(value_col),
     )

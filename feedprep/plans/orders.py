@@ -6,8 +6,8 @@ Persistent tables are Parquet folders partitioned so a change rewrites only
 what it touches: the order table by a hash bucket of the order key, the
 weekly store by week. Touched partitions are found from the batch (one
 small distinct list), read, merged, checkpointed to the shared checkpoint
-folder (so the merge no longer reads the files it replaces) and written
-back with dynamic partition overwrite.
+folder as Parquet (so the merge no longer reads the files it replaces)
+and written back with dynamic partition overwrite.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from feedprep import schemas
 from feedprep.plans.sales import ORDER_NO, P90_DATE, SALES_KEYS, START, WEEKLY_SALES_SCHEMA, weekly_sales_counts
-from feedprep.session import checkpoint_root, work_path
+from feedprep.session import checkpoint_root, stage, work_path
 from feedprep.sources import collection
 from feedprep.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def upsert_latest_orders(
         F.max_by(F.struct(*[F.col(c) for c in cols], F.col("__old")), rank).alias("__w"),
         F.max(F.col("__old")).alias("__had_old"),
     )
-    flat = merged.select("_bucket", "__had_old", "__w.*").checkpoint(eager=True)
+    flat = stage(merged.select("_bucket", "__had_old", "__w.*"), "orders_merge")
     counts = flat.agg(
         F.count_if(~F.col("__had_old")).alias("inserted"),
         F.count_if(F.col("__had_old") & ~F.col("__old")).alias("updated"),
@@ -118,7 +118,7 @@ def merge_weekly_batch(batch: DataFrame, store: str, batch_id: str, start: dt.da
     kept = _read_or_empty(spark, store, WEEKLY_STORE_SCHEMA).where(
         F.col(P90_DATE).isin(*weeks) & (F.col("batch_id") != batch_id)
     )
-    merged = kept.unionByName(counts.select(*WEEKLY_STORE_SCHEMA.fieldNames())).checkpoint(eager=True)
+    merged = stage(kept.unionByName(counts.select(*WEEKLY_STORE_SCHEMA.fieldNames())), "weekly_merge")
     _overwrite_partitions(merged, store, P90_DATE)
     return len(weeks)
 

@@ -141,15 +141,25 @@ def finish_active_weekly_sales(counts: DataFrame, sort: bool = True) -> DataFram
     """Gap-fill the active counts and clean their labels.
 
     Groups are counted on raw labels and cleaned afterwards, so two raw
-    spellings stay two rows even when their labels match.
+    spellings stay two rows even when their labels match. Labels are cleaned
+    once per counted row, before gap filling multiplies the rows.
     """
-    filled = fill_missing_weeks(counts, ACTIVE_KEYS, "date", "quantity")
+    labelled = counts.withColumns(
+        {
+            "__channel": title_strip("channel"),
+            "__geography": title_strip("blk_state"),
+            "__breakdown": title_strip("blk_cluster"),
+            "__contract": contract_label("funn_monthcontractperiod"),
+        }
+    )
+    carry = ["__channel", "__geography", "__breakdown", "__contract"]
+    filled = fill_missing_weeks(labelled, ACTIVE_KEYS, "date", "quantity", carry)
     out = filled.select(
-        title_strip("channel").alias("channel"),
-        title_strip("blk_state").alias("geography"),
-        title_strip("blk_cluster").alias("geography_breakdown"),
+        F.col("__channel").alias("channel"),
+        F.col("__geography").alias("geography"),
+        F.col("__breakdown").alias("geography_breakdown"),
         F.col("funnel_fact_package").alias("product"),
-        contract_label("funn_monthcontractperiod").alias("contract"),
+        F.col("__contract").alias("contract"),
         F.col("date"),
         F.col("quantity").cast("long"),
     )

@@ -48,3 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, label: str = "stage"):
+    """Write ``df`` to a new Parquet folder under the checkpoint root and
+    read it back: a stable copy that cuts the lineage, so a later write may
+    replace the files ``df`` was read from, and a lost executor recomputes
+    from the copy rather than from the sources."""
+    spark = df.sparkSession
+    path = work_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from feedprep import schemas
 from feedprep.plans import sales
-from feedprep.session import checkpoint_root
+from feedprep.session import checkpoint_root, stage
 
 ORDER_BUCKETS = 64
 
@@ -66,7 +66,7 @@ def upsert_by_key(batch: DataFrame, table: str, keys: list[str], partition_col:
             batch.select(*keys), keys, "left_anti"
         )
         merged = kept.select(*schema.fieldNames()).unionByName(merged)
-    merged = merged.checkpoint(eager=True).repartition(F.col(partition_col))
+    merged = stage(merged, "stream_merge").repartition(F.col(partition_col))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table)
 
 
