@@ -95,20 +95,13 @@ def _fail_unless_blank(text: Column, parsed: Column, what: str) -> Column:
 
 
 def try_parse_iso_timestamp(c: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` -> ``TIMESTAMP_NTZ``; else null."""
-    t = _col(c)
-    ok = t.rlike(ISO_TIMESTAMP_RE)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ISO_TIMESTAMP_RE, i)
+    """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` -> ``TIMESTAMP_NTZ``; else null.
 
-    hms = [F.coalesce(part(i).try_cast("int"), F.lit(0)) for i in (4, 5, 6)]
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(
-            part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"), *hms
-        ),
-    )
+    The pattern check makes the cast exact (no other text form gets
+    through) and the cast turns an impossible day into null.
+    """
+    t = _col(c)
+    return F.when(t.rlike(ISO_TIMESTAMP_RE), t.try_cast("timestamp_ntz"))
 
 
 def parse_iso_timestamp(c: Column | str, what: str = "timestamp") -> Column:
@@ -119,12 +112,7 @@ def parse_iso_timestamp(c: Column | str, what: str = "timestamp") -> Column:
 def try_parse_iso_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` -> ``DATE``; anything else, an invalid day included, null."""
     t = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ISO_DATE_RE, i).try_cast("int")
-
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(t.rlike(ISO_DATE_RE), F.to_date(ts))
+    return F.when(t.rlike(ISO_DATE_RE), t.try_cast("date"))
 
 
 def parse_iso_date(c: Column | str, what: str = "date") -> Column:
