@@ -141,3 +141,20 @@ def parse_decimal(c: Column | str, what: str = "amount", precision: int = 12, sc
     t = _col(c)
     parsed = F.trim(t).try_cast(f"decimal({precision},{scale})")
     return _fail_unless_blank(t, parsed, what)
+
+
+def coerce_timestamp(df, col: str):
+    """Make ``col`` a UTC wall-clock ``TIMESTAMP_NTZ`` whatever it holds:
+    epoch milliseconds (integers), ISO text, a date or a timestamp; null
+    stays null."""
+    from pyspark.sql import types as T
+
+    dtype = df.schema[col].dataType
+    c = F.col(col)
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        out = from_epoch_ms(c.cast("long"))
+    elif isinstance(dtype, T.StringType):
+        out = try_parse_iso_timestamp(c)
+    else:
+        out = c.cast("timestamp_ntz")
+    return df.withColumn(col, out)
