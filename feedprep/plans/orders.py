@@ -111,7 +111,7 @@ def merge_weekly_batch(batch: DataFrame, store: str, batch_id: str, start: dt.da
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
-    counts = weekly_sales_counts(batch, start).withColumn("batch_id", F.lit(batch_id))
+    counts = stage(weekly_sales_counts(batch, start).withColumn("batch_id", F.lit(batch_id)), "weekly_batch")
     weeks = [r[0] for r in counts.select(P90_DATE).distinct().collect()]
     if not weeks:
         return 0

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,7 +122,9 @@ def build_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def publish_all_feeds(spark: SparkSession, root: str, out: str, version: str, run_at: str) -> DataFrame:
+def publish_all_feeds(
+    spark: SparkSession, root: str, out: str, version: str, run_at: str, parallelism: int = 4
+) -> DataFrame:
     """Check every feed's required columns, then publish each feed under
     ``out/<feed>`` with the version and run stamp, then write the manifest.
 
@@ -134,13 +137,19 @@ def publish_all_feeds(spark: SparkSession, root: str, out: str, version: str, ru
     if problems:
         feed, missing = next(iter(problems.items()))
         raise MissingColumnsError(feed, list(missing))
-    manifest = []
-    for name, feed in build_feeds(spark, root).items():
-        rows = write_snapshot(feed, f"{out}/{name}", version, run_at)
-        if name == "weekly_sales" and rows == 0:
-            raise EmptyInputError("weekly_sales: the feed is empty")
-        manifest.append((name, rows, len(feed.columns)))
+    feeds = build_feeds(spark, root)
+
+    def publish_one(name: str) -> tuple[str, int, int]:
+        rows = write_snapshot(feeds[name], f"{out}/{name}", version, run_at)
         log.info("published %s: %d rows", name, rows)
+        return name, rows, len(feeds[name].columns)
+
+    # Feeds are independent Spark jobs; submitting a few at once keeps the
+    # cluster busy while small feeds finish.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        manifest = list(pool.map(publish_one, feeds))
+    if dict((n, r) for n, r, _ in manifest)["weekly_sales"] == 0:
+        raise EmptyInputError("weekly_sales: the feed is empty")
     write_snapshot(spark.createDataFrame(manifest, MANIFEST_SCHEMA), f"{out}/_manifest", version, run_at)
     return read_snapshot(spark, f"{out}/_manifest", MANIFEST_SCHEMA, version, run_at)
 

@@ -44,6 +44,7 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     write_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    assert read_csv(spark, path).columns[0] == " channel"
 
 
 def test_collection_refresh_append_truncate(spark):
