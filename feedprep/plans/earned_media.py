@@ -89,7 +89,9 @@ def _long(wide: DataFrame, constants: dict, keep_sheet: bool) -> DataFrame:
     dated = wide.withColumn("date", parse_iso_timestamp("date", "earned media date"))
     stamped = add_constants(dated, constants)
     ids = ID_COLUMNS + (["_sheet"] if keep_sheet else [])
-    metrics = [c for c in stamped.columns if c not in set(ID_COLUMNS) and c != "_sheet"]
+    # Columns starting with "_" (sheet name, file and row provenance) are
+    # metadata, never metrics.
+    metrics = [c for c in stamped.columns if c not in set(ID_COLUMNS) and not c.startswith("_")]
     return unpivot_metrics(stamped.select(*ids, *metrics), ids, metrics)
 
 
@@ -98,7 +100,8 @@ def earned_media_long(wide: DataFrame, constants: dict = CONSTANTS) -> DataFrame
 
     Date text must be ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``; blank gives
     null and the row stays, anything else fails the feed. Every column
-    that is not an id (and not the sheet) is a metric.
+    that is not an id and not metadata (``_sheet``, ``_file``, ...) is a
+    metric.
     """
     return _long(wide, constants, keep_sheet=False)
 
@@ -299,3 +302,16 @@ SELECT s.sheet, CASE WHEN c.n IS NULL THEN 'absent' ELSE 'read' END AS status,
        CAST(coalesce(c.n, 0) AS BIGINT) AS clips
 FROM s LEFT JOIN c ON c._sheet = s.sheet
 """
+
+
+def coverage_rows_from_workbooks(spark: SparkSession, path: str, sheets: tuple[str, ...] = WIDE_SHEETS) -> DataFrame:
+    """Press clips decoded from the monthly sheets of the workbooks under
+    ``path``, aligned by header name (a metric a sheet lacks is null) and
+    typed like the coverage table; missing sheets are logged and skipped."""
+    from feedprep.sources.workbooks import cast_to_schema, scan_workbooks, workbook_rejects, workbook_rows
+
+    columns = [f.name for f in schemas.COVERAGE_ROWS.fields if f.name != "_sheet"]
+    decoded = scan_workbooks(spark, path, columns, sheets, ["date"])
+    for r in workbook_rejects(decoded).collect():
+        log.warning("earned media: %s sheet %s skipped: %s", r["_file"], r["_sheet"], r["_error"])
+    return cast_to_schema(workbook_rows(decoded), schemas.COVERAGE_ROWS)

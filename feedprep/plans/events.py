@@ -13,6 +13,7 @@ The calendar parse is a single projection of native expressions (see
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,11 @@ from feedprep.functions.text import category_to_product, unit_to_category
 from feedprep.operators.checks import require_columns
 from feedprep.operators.columns import add_constants
 from feedprep.operators.intervals import expand_days, merge_periods
+from feedprep.schemas import CALENDAR_ROWS
 from feedprep.sources.tables import read_table
+from feedprep.sources.workbooks import cast_to_schema, scan_workbooks, workbook_rejects, workbook_rows
+
+log = logging.getLogger("feedprep")
 
 ROWS = "calendar_rows"
 # Day the calendar was processed: fills the day or month a cell leaves out.
@@ -192,3 +197,13 @@ SELECT business_unit,
        count(*) AS rows
 FROM calendar_rows GROUP BY business_unit
 """
+
+
+def calendar_rows_from_workbooks(spark: SparkSession, path: str, sheets: tuple[str, ...] = SHEETS) -> DataFrame:
+    """Calendar rows decoded from the year sheets of the workbooks under
+    ``path``, typed like the calendar table; a missing or unreadable sheet
+    is logged and skipped. Rows keep ``_file`` and ``_row`` provenance."""
+    decoded = scan_workbooks(spark, path, [f.name for f in CALENDAR_ROWS.fields if f.name != "_sheet"], sheets, ["date"])
+    for r in workbook_rejects(decoded).collect():
+        log.warning("calendar: %s sheet %s skipped: %s", r["_file"], r["_sheet"], r["_error"])
+    return cast_to_schema(workbook_rows(decoded), CALENDAR_ROWS)

@@ -151,3 +151,15 @@ def document_store_sync_job(spark: SparkSession, root: str) -> DataFrame:
     store = work_path(spark, "document_store")
     write_documents(read_table(spark, root, "funnel_orders"), store)
     return read_documents(spark, store, schemas.FUNNEL_ORDERS)
+
+
+def refresh_from_workbooks(spark: SparkSession, path: str, target: str, sheet: str | None = None) -> dict:
+    """Replace the sales collection with the rows of the funnel export
+    workbooks under ``path`` (first or named sheet), typed like the
+    collection; an empty export fails before the collection is touched."""
+    from feedprep.sources.workbooks import cast_to_schema, scan_workbooks, workbook_rows
+
+    columns = schemas.FUNNEL_ORDERS.fieldNames()
+    decoded = scan_workbooks(spark, path, columns, None if sheet is None else [sheet])
+    rows = cast_to_schema(workbook_rows(decoded), schemas.FUNNEL_ORDERS).select(*columns)
+    return collection.refresh_collection(rows, target)

@@ -87,3 +87,39 @@ def test_normalize_header():
     assert normalize_header(" Spends (RM) ") == "spends_rm"
     assert normalize_header("Geo by City/ Area/ Town") == "geo_by_city_area_town"
     assert normalize_header("Probability 90% Date") == "probability_90_date"
+
+
+def test_feeds_from_workbooks(spark):
+    from feedprep.plans import earned_media, events, orders
+    from feedprep.sources import collection
+
+    root = tempfile.mkdtemp(prefix="feedprep-test-books-")
+    shared = ["Row ID", "Date", "Business Unit", "Title", "AD Value", "_id", "Funnel SO No", "5 - 7 Jan", "Retail", "Nov"]
+
+    def cell(ref, i):
+        return f'<c r="{ref}" t="s"><v>{i}</v></c>'
+
+    cal = '<row r="1">' + cell("A1", 0) + cell("B1", 1) + cell("C1", 2) + "</row>"
+    cal += '<row r="2"><c r="A2"><v>7</v></c>' + cell("B2", 7) + cell("C2", 8) + "</row>"
+    cal += '<row r="3"><c r="A3"><v>8</v></c>' + cell("B3", 9) + "</row>"
+    _book(f"{root}/calendar.xlsx", {"2022": cal, "Notes": "<row/>"}, shared)
+    rows = events.calendar_rows_from_workbooks(spark, f"{root}/calendar.xlsx", ("2022", "2023"))
+    feed = events.event_feed(events.event_calendar_dates(rows))
+    got = sorted((r.row_id, r.start_date, r.end_date, r.category) for r in feed.collect())
+    assert got == [
+        (7, dt.date(2022, 1, 5), dt.date(2022, 1, 7), "Fibre to the Home"),
+        (8, dt.date(2022, 11, 22), dt.date(2022, 11, 22), "Enterprise, Wholesale, or Public Sector"),
+    ]
+
+    cov = '<row r="1">' + cell("A1", 0) + cell("B1", 1) + cell("C1", 3) + cell("D1", 4) + "</row>"
+    cov += '<row r="2"><c r="A2"><v>1</v></c><c r="B2" t="inlineStr"><is><t>2024-01-24</t></is></c>' + cell("C2", 7) + '<c r="D2"><v>12.5</v></c></row>'
+    _book(f"{root}/coverage.xlsx", {"January": cov}, shared)
+    wide = earned_media.coverage_rows_from_workbooks(spark, f"{root}/coverage.xlsx")
+    long = {r.metric_name: r.metric_value for r in earned_media.earned_media_long(wide).collect()}
+    assert long == {"ad_value": 12.5, "pr_value": None, "audience": None}
+
+    sales_sheet = '<row r="1">' + cell("A1", 5) + cell("B1", 6) + "</row>" + '<row r="2">' + cell("A2", 8) + cell("B2", 9) + "</row>"
+    _book(f"{root}/export.xlsx", {"Sheet1": sales_sheet}, shared)
+    target = tempfile.mkdtemp() + "/coll"
+    assert orders.refresh_from_workbooks(spark, f"{root}/export.xlsx", target)["rows"] == 1
+    assert [(r["_id"], r["funnel_so_no"]) for r in collection.read_collection(spark, target).collect()] == [("Retail", "Nov")]
