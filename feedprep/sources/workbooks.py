@@ -8,7 +8,8 @@ sheets are streamed row by row, not loaded whole.
 
 The decoder emits one row per sheet row with provenance (``_file``,
 ``_sheet``, ``_row``) and the requested columns as text, aligned by header
-name (absent ones null). A requested sheet that is missing, unreadable or
+name (a header equal to a requested column is taken as is, others are
+normalised; absent columns are null). A requested sheet that is missing, unreadable or
 lacks a required column yields one row with ``_error`` set instead, so a
 caller can report it and keep the rest.
 
@@ -154,7 +155,9 @@ def _decode_file(path: str, content: bytes, columns, sheets, required, normalize
                     if not any(v not in (None, "") for v in values.values()):
                         continue
                     header = {
-                        i: (normalize_header(v) if normalize else v) for i, v in values.items() if v not in (None, "")
+                        i: (v if v in columns or not normalize else normalize_header(v))
+                        for i, v in values.items()
+                        if v not in (None, "")
                     }
                     missing = sorted(set(required) - set(header.values()))
                     if missing:
