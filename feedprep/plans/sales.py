@@ -403,6 +403,37 @@ def csv_round_trip(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     return read_csv(df.sparkSession, path, schema)
 
 
+def weekly_sales_by_state(feed: DataFrame) -> DataFrame:
+    """Weekly orders of the flagship feed per state label (exact text), the
+    regional split of the sales input."""
+    return feed.groupBy(F.col(P90_DATE).alias("week"), F.col("blk_state").alias("state")).agg(
+        F.sum(ORDER_NO).cast("long").alias("orders")
+    )
+
+
+LATE_REVISION_MS = 90 * 86_400_000
+
+
+def late_revisions_monthly(orders: DataFrame, late_ms: int = LATE_REVISION_MS) -> DataFrame:
+    """Per creation month: documents, documents last modified more than
+    ``late_ms`` after creation, and their share. It tells how far back an
+    incremental refresh must reach to catch revisions."""
+    rows = orders.where(F.col(CREATE_DATE).isNotNull() & F.col("funnel_last_modified").isNotNull())
+    late = (F.col("funnel_last_modified") - F.col(CREATE_DATE)) > F.lit(late_ms)
+    per = rows.groupBy(F.trunc(F.to_date(from_epoch_ms(CREATE_DATE)), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("documents"), F.count_if(late).alias("late")
+    )
+    return per.withColumn("share", (F.col("late") / F.col("documents")).cast("double"))
+
+
+def weekly_sales_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_sales_by_state(weekly_sales(_orders(spark, root), check_input=False))
+
+
+def late_revisions_monthly_job(spark: SparkSession, root: str) -> DataFrame:
+    return late_revisions_monthly(_orders(spark, root))
+
+
 def weekly_status_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return weekly_status_counts(_orders(spark, root))
 
@@ -632,3 +663,20 @@ SELECT _id, funnel_so_no, funnel_create_date FROM funnel_orders WHERE funn_statu
 """
 
 SALES_CSV_ROUND_TRIP_SQL = "SELECT * FROM funnel_orders"
+
+WEEKLY_SALES_BY_STATE_SQL = f"""
+WITH w AS (
+  SELECT blk_state, {_WEEK_OF_P90} AS week, count(funnel_so_no) AS n
+  FROM funnel_orders WHERE probability_90_date IS NOT NULL AND {_KEYS_PRESENT}
+  GROUP BY channel, funnel_fact_package, blk_state, blk_cluster, funn_monthcontractperiod, week)
+SELECT week, blk_state AS state, CAST(sum(n) AS BIGINT) AS orders FROM w
+WHERE n > 0 AND week >= DATE '2022-01-01' GROUP BY week, blk_state
+"""
+
+LATE_REVISIONS_MONTHLY_SQL = """
+SELECT CAST(date_trunc('month', epoch_ms(funnel_create_date)) AS DATE) AS month, count(*) AS documents,
+       count_if(funnel_last_modified - funnel_create_date > 7776000000) AS late,
+       count_if(funnel_last_modified - funnel_create_date > 7776000000) / count(*) AS share
+FROM funnel_orders WHERE funnel_create_date IS NOT NULL AND funnel_last_modified IS NOT NULL
+GROUP BY 1
+"""
