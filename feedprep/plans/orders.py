@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,11 +35,11 @@ def order_key(c: str = ORDER_NO) -> Column:
     return F.when(k.isNotNull() & (k != "") & (k != "-"), k)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return None
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
@@ -73,14 +73,20 @@ def upsert_latest_orders(
     if not touched:
         return {"inserted": 0, "updated": 0}
     stored_schema = T.StructType(list(batch.schema.fields) + [T.StructField("_bucket", T.IntegerType())])
-    stored = _read_or_empty(spark, target, stored_schema).where(F.col("_bucket").isin(*touched))
+    rank = F.struct(F.coalesce(F.col(modified_col), F.lit(_LONG_MIN)), F.col(id_col), F.col("__old"))
+    winner = F.max_by(F.struct(*[F.col(c) for c in cols], F.col("__old")), rank).alias("__w")
+    existing = _read_existing(spark, target, stored_schema)
+    if existing is None:
+        # First load: nothing stored is read, so the winners go straight in.
+        fresh = keyed.withColumn("__old", F.lit(False)).groupBy("_bucket", "__key").agg(winner)
+        obs = Observation("orders_insert")
+        out = fresh.select("_bucket", "__w.*").observe(obs, F.count(F.lit(1)).alias("rows"))
+        _overwrite_partitions(out.select(*cols, "_bucket"), target, "_bucket")
+        return {"inserted": int(obs.get["rows"]), "updated": 0}
+    stored = existing.where(F.col("_bucket").isin(*touched))
     stored = stored.withColumn("__key", order_key()).withColumn("__old", F.lit(True))
     combined = stored.unionByName(keyed.withColumn("__old", F.lit(False)))
-    rank = F.struct(F.coalesce(F.col(modified_col), F.lit(_LONG_MIN)), F.col(id_col), F.col("__old"))
-    merged = combined.groupBy("_bucket", "__key").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols], F.col("__old")), rank).alias("__w"),
-        F.max(F.col("__old")).alias("__had_old"),
-    )
+    merged = combined.groupBy("_bucket", "__key").agg(winner, F.max(F.col("__old")).alias("__had_old"))
     flat = stage(merged.select("_bucket", "__had_old", "__w.*"), "orders_merge")
     counts = flat.agg(
         F.count_if(~F.col("__had_old")).alias("inserted"),
@@ -115,10 +121,13 @@ def merge_weekly_batch(batch: DataFrame, store: str, batch_id: str, start: dt.da
     weeks = [r[0] for r in counts.select(P90_DATE).distinct().collect()]
     if not weeks:
         return 0
-    kept = _read_or_empty(spark, store, WEEKLY_STORE_SCHEMA).where(
-        F.col(P90_DATE).isin(*weeks) & (F.col("batch_id") != batch_id)
-    )
-    merged = stage(kept.unionByName(counts.select(*WEEKLY_STORE_SCHEMA.fieldNames())), "weekly_merge")
+    fresh = counts.select(*WEEKLY_STORE_SCHEMA.fieldNames())
+    existing = _read_existing(spark, store, WEEKLY_STORE_SCHEMA)
+    if existing is None:
+        _overwrite_partitions(fresh, store, P90_DATE)
+        return len(weeks)
+    kept = existing.where(F.col(P90_DATE).isin(*weeks) & (F.col("batch_id") != batch_id))
+    merged = stage(kept.unionByName(fresh), "weekly_merge")
     _overwrite_partitions(merged, store, P90_DATE)
     return len(weeks)
 
