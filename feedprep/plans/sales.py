@@ -680,3 +680,46 @@ SELECT CAST(date_trunc('month', epoch_ms(funnel_create_date)) AS DATE) AS month,
 FROM funnel_orders WHERE funnel_create_date IS NOT NULL AND funnel_last_modified IS NOT NULL
 GROUP BY 1
 """
+
+# Title case then strip, in DuckDB: letter runs get an upper first letter and
+# lower rest; other runs stay; surrounding white space is removed.
+_TITLE_STRIP_SQL = (
+    "regexp_replace(array_to_string(list_transform(regexp_extract_all({c}, '(\\p{{L}}+|\\P{{L}}+)'), "
+    "lambda x: CASE WHEN regexp_matches(x, '^\\p{{L}}') THEN upper(x[1]) || lower(x[2:]) ELSE x END), ''), "
+    "'^\\s+|\\s+$', '', 'g')"
+)
+
+SALES_LABEL_MAP_SQL = """
+SELECT col AS column, raw, {label} AS label, count(*) AS rows FROM (
+  SELECT 'channel' AS col, channel AS raw FROM funnel_orders
+  UNION ALL SELECT 'blk_state', blk_state FROM funnel_orders
+  UNION ALL SELECT 'blk_cluster', blk_cluster FROM funnel_orders)
+WHERE raw IS NOT NULL GROUP BY col, raw
+""".format(label=_TITLE_STRIP_SQL.format(c="raw"))
+
+ACTIVE_WEEKLY_SALES_SQL = """
+WITH c AS (
+  SELECT channel, blk_state, blk_cluster, funnel_fact_package, funn_monthcontractperiod,
+         CAST(date_trunc('week', epoch_ms(funnel_create_date)) AS DATE) + 6 AS wk, count(funnel_so_no) AS n
+  FROM funnel_orders
+  WHERE funn_status = 'Active' AND funnel_create_date >= 1640995200000
+    AND channel IS NOT NULL AND blk_state IS NOT NULL AND blk_cluster IS NOT NULL
+    AND funnel_fact_package IS NOT NULL AND funn_monthcontractperiod IS NOT NULL
+  GROUP BY ALL),
+s AS (SELECT channel, blk_state, blk_cluster, funnel_fact_package, funn_monthcontractperiod,
+             min(wk) AS lo, max(wk) AS hi FROM c GROUP BY ALL),
+g AS (SELECT channel, blk_state, blk_cluster, funnel_fact_package, funn_monthcontractperiod,
+             CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 7 DAY)) AS DATE) AS wk
+      FROM s)
+SELECT {ch} AS channel, {st} AS geography, {cl} AS geography_breakdown, g.funnel_fact_package AS product,
+       CASE WHEN g.funn_monthcontractperiod = 24 THEN '24 Months' WHEN g.funn_monthcontractperiod = 12 THEN '12 Months'
+            WHEN g.funn_monthcontractperiod = 0 THEN 'Contractless' ELSE 'Others' END AS contract,
+       g.wk AS date, CAST(coalesce(c.n, 0) AS BIGINT) AS quantity
+FROM g LEFT JOIN c ON g.channel = c.channel AND g.blk_state = c.blk_state AND g.blk_cluster = c.blk_cluster
+  AND g.funnel_fact_package = c.funnel_fact_package AND g.funn_monthcontractperiod = c.funn_monthcontractperiod
+  AND g.wk = c.wk
+""".format(
+    ch=_TITLE_STRIP_SQL.format(c="g.channel"),
+    st=_TITLE_STRIP_SQL.format(c="g.blk_state"),
+    cl=_TITLE_STRIP_SQL.format(c="g.blk_cluster"),
+)
