@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedprep.functions.calendar import parse_date_ranges
@@ -84,7 +84,7 @@ def event_date_rejects(rows: DataFrame, as_of: dt.date | None = AS_OF) -> DataFr
 
 
 def sheet_report(
-    rows: DataFrame, sheets: tuple[str, ...], kept: F.Column | None = None, count_name: str = "rows"
+    rows: DataFrame, sheets: tuple[str, ...], kept: Column | None = None, count_name: str = "rows"
 ) -> DataFrame:
     """Per requested sheet: ``read`` or ``absent`` and its row count, plus a
     kept/dropped split when ``kept`` (a row condition) is given.

@@ -127,3 +127,13 @@ def test_snapshot_weekly_sales_rerun(spark, sf001):
     a = publish.snapshot_weekly_sales(spark, docs, out, "002", "2024-10-22 101500").count()
     b = publish.snapshot_weekly_sales(spark, docs, out, "002", "2024-10-22 101500").count()
     assert a == b == sales.weekly_sales(docs).count()
+
+
+def test_document_store_round_trip(spark):
+    from feedprep.sources.documents import read_documents, write_documents
+
+    docs = funnel(spark, [("a", None, " Online", None), ("b", "", "Retail", 3)])
+    store = fresh("docs")
+    write_documents(docs, store)
+    back = read_documents(spark, store, schemas.FUNNEL_ORDERS)
+    assert sorted(back.collect()) == sorted(docs.collect())
