@@ -109,3 +109,14 @@ def test_merge_periods_and_overlaps_match_brute_force(spark):
         for k in range((e - s).days + 1):
             brute[(c, s + dt.timedelta(days=k))] += 1
     assert running == dict(brute)
+
+
+def test_duplicate_groups_exact_on_both_join_paths(spark):
+    from feedprep.operators.profiles import duplicate_groups
+
+    rows = [("a", "x", None, 1), ("b", "x", None, 1), ("c", "x", "", 1), ("d", None, "x", 1), ("e", "x", None, 1),
+            ("f", None, "x", 1), ("g", "y", "z", 2)]
+    df = spark.createDataFrame(rows, "id string, p string, q string, n long")
+    for limit in (10, 0):
+        got = sorted((r.kept_id, r.copies) for r in duplicate_groups(df, "id", broadcast_limit=limit).collect())
+        assert got == [("a", 3), ("d", 2)]
