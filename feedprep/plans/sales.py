@@ -24,6 +24,7 @@ from feedprep.errors import EmptyInputError
 from feedprep.functions.dates import (
     epoch_ms_of,
     from_epoch_ms,
+    to_epoch_ms,
     week_ending_from_epoch_ms,
     week_start_ms,
 )
@@ -387,11 +388,23 @@ def scan_where(
 def to_json_records(df: DataFrame, id_col: str = "_id") -> DataFrame:
     """Each row as a JSON object with every column, nulls written as null.
 
-    Numbers keep full precision and dates stay epoch milliseconds as stored.
-    Fails on empty input.
+    Numbers keep full precision; date and timestamp columns become epoch
+    milliseconds (UTC wall clock), the encoding the document store uses;
+    NaN becomes null. Fails on empty input.
     """
     require_rows(df, "json records")
-    record = F.to_json(F.struct(*[quoted(c) for c in df.columns]), {"ignoreNullFields": "false"})
+
+    def encoded(f: T.StructField):
+        c = quoted(f.name)
+        if isinstance(f.dataType, (T.TimestampNTZType, T.DateType)):
+            c = to_epoch_ms(c.cast("timestamp_ntz"))
+        elif isinstance(f.dataType, T.TimestampType):
+            c = F.unix_millis(c)
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(~F.isnan(c), c)
+        return c.alias(f.name)
+
+    record = F.to_json(F.struct(*[encoded(f) for f in df.schema.fields]), {"ignoreNullFields": "false"})
     return df.select(quoted(id_col), record.alias("record"))
 
 

@@ -133,3 +133,14 @@ def test_json_records_round_trip(spark):
     assert recs["id005"]["funnel_so_no"] is None
     with pytest.raises(EmptyInputError):
         sales.to_json_records(rows.limit(0))
+
+
+def test_json_records_encode_dates_and_nan(spark):
+    import json
+
+    df = spark.createDataFrame(
+        [("x", dt.datetime(2022, 1, 2, 3, 4, 5), dt.date(1970, 1, 2), float("nan"))],
+        "_id string, ts timestamp_ntz, d date, v double",
+    )
+    rec = json.loads(sales.to_json_records(df).first()["record"])
+    assert rec == {"_id": "x", "ts": epoch_ms_of(dt.datetime(2022, 1, 2, 3, 4, 5)), "d": 86_400_000, "v": None}

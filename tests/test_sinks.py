@@ -137,3 +137,16 @@ def test_document_store_round_trip(spark):
     write_documents(docs, store)
     back = read_documents(spark, store, schemas.FUNNEL_ORDERS)
     assert sorted(back.collect()) == sorted(docs.collect())
+
+
+def test_scan_csv_rejects_missing_and_empty(spark):
+    from pyspark.errors import AnalysisException
+
+    from feedprep.sources.csv import scan_csv
+
+    with pytest.raises(AnalysisException):
+        scan_csv(spark, fresh("missing"))
+    path = fresh("empty")
+    write_csv(spark.createDataFrame([], "a string"), path)
+    with pytest.raises(EmptyInputError):
+        scan_csv(spark, path, spark.createDataFrame([], "a string").schema)
