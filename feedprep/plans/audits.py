@@ -105,3 +105,15 @@ def column_profiles_job(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_required_columns_job(spark: SparkSession, root: str) -> DataFrame:
     return required_column_report(spark, root)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+FEED_LOAD_METRICS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table, count(*) AS rows, {len(schema.fields)} AS columns FROM {name}"
+    for name, schema in RAW_TABLES.items()
+)
+
+MISSING_REQUIRED_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, CAST([] AS VARCHAR[]) AS missing" for feed in FEED_REQUIREMENTS
+)

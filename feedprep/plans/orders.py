@@ -172,3 +172,19 @@ def refresh_from_workbooks(spark: SparkSession, path: str, target: str, sheet: s
     decoded = scan_workbooks(spark, path, columns, None if sheet is None else [sheet])
     rows = cast_to_schema(workbook_rows(decoded), schemas.FUNNEL_ORDERS).select(*columns)
     return collection.refresh_collection(rows, target)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+UPSERT_SALES_ORDERS_SQL = """
+SELECT _id, funnel_so_no, channel, blk_state, blk_cluster, funnel_fact_package, funn_monthcontractperiod,
+       funn_status, funnel_create_date, probability_90_date, funnel_last_modified, funn_remarks
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY trim(funnel_so_no)
+                               ORDER BY funnel_last_modified DESC NULLS LAST, _id DESC) AS rn
+  FROM funnel_orders
+  WHERE trim(funnel_so_no) IS NOT NULL AND trim(funnel_so_no) NOT IN ('', '-'))
+WHERE rn = 1
+"""
+
+DOCUMENT_STORE_SYNC_SQL = "SELECT * FROM funnel_orders"

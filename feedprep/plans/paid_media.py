@@ -296,3 +296,11 @@ SELECT geo_by_state AS raw,
          AS cleaned, count(*) AS rows
 FROM paid_media_rows GROUP BY geo_by_state
 """
+
+PUBLISH_PAID_MEDIA_SQL = f"""
+SELECT strftime(date, '%-d/%-m/%Y') AS date, brand, category,
+       CASE WHEN product = 'All Products' THEN 'All Home Fibre Speeds' ELSE product END AS product,
+       media_channel, geography, geography_breakdown, format, publisher, campaign, funnel_stage,
+       CAST(printf('%.10g', spend) AS DOUBLE) AS spend, reach, impressions, currency_code
+FROM ({PAID_MEDIA_FEED_SQL})
+"""

@@ -174,3 +174,10 @@ def publish_all_feeds_job(
     spark: SparkSession, root: str, version: str = "001", run_at: str = "2024-10-22 101500"
 ) -> DataFrame:
     return publish_all_feeds(spark, root, work_path(spark, "feeds"), version, run_at)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+SNAPSHOT_WEEKLY_SALES_SQL = f"""
+SELECT *, '002' AS version, '2024-10-22 101500' AS run_at FROM ({sales.WEEKLY_SALES_SQL})
+"""

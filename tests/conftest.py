@@ -50,7 +50,11 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
-    return round(v, 6) if isinstance(v, float) else v
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
+    return v
 
 
 def as_multiset(rows) -> Counter:

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from feedprep.plans import earned_media, events, orders, paid_media, pricing, sales
+from feedprep.plans import audits, earned_media, events, orders, paid_media, pricing, publish, sales
 from tests.conftest import as_multiset, duck
 
-MODULES = [sales, paid_media, events, earned_media, pricing, orders]
+MODULES = [sales, paid_media, events, earned_media, pricing, orders, audits, publish]
 
 
 def _pairs():
