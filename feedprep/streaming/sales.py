@@ -65,8 +65,9 @@ def upsert_by_key(batch: DataFrame, table: str, keys: list[str], partition_col:
         kept = current.where(F.col(partition_col).isin(*parts)).join(
             batch.select(*keys), keys, "left_anti"
         )
-        merged = kept.select(*schema.fieldNames()).unionByName(merged)
-    merged = stage(merged, "stream_merge").repartition(F.col(partition_col))
+        # Staged, so the write below does not read the files it replaces.
+        merged = stage(kept.select(*schema.fieldNames()).unionByName(merged), "stream_merge")
+    merged = merged.repartition(F.col(partition_col))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table)
 
 

@@ -43,3 +43,25 @@ def test_feeds_run_no_python(spark, sf001):
     for df in frames:
         p = plan(df)
         assert "PythonUDF" not in p and "EvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def _exchanges(p: str) -> list[str]:
+    return [line for line in p.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_upsert_aggregates_partially_before_its_shuffle(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from feedprep.plans.orders import order_key
+
+    docs = read_table(spark, sf001, "funnel_orders").withColumn("__key", order_key())
+    rank = F.struct(F.coalesce("funnel_last_modified", F.lit(0)), F.col("_id"))
+    merged = docs.groupBy("__key").agg(F.max_by(F.struct(*docs.columns), rank))
+    p = plan(merged)
+    assert "partial_max_by" in p and len(_exchanges(p)) == 1
+
+
+def test_duplicate_detection_shuffles_fingerprints_first(spark, sf001):
+    p = plan(sales.duplicate_sales_documents(read_table(spark, sf001, "funnel_orders")))
+    assert "LeftSemi" in p and "BroadcastExchange" in p
+    assert "partial_count" in p
