@@ -87,7 +87,10 @@ def required_column_report(spark: SparkSession, root: str) -> DataFrame:
         schema = read_table(spark, root, table).schema
         rows.append((feed, missing_columns(schema, required)))
     return spark.createDataFrame(
-        rows, T.StructType([T.StructField("feed", T.StringType()), T.StructField("missing", T.ArrayType(T.StringType()))])
+        rows,
+        T.StructType(
+            [T.StructField("feed", T.StringType()), T.StructField("missing", T.ArrayType(T.StringType()))]
+        ),
     )
 
 

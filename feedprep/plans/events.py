@@ -65,9 +65,8 @@ def event_feed(dated: DataFrame, constants: dict = CONSTANTS) -> DataFrame:
     unit is matched exactly (``Consumer `` with a space is not ``Consumer``)."""
     require_columns(dated, REQUIRED, "event_feed")
     stamped = add_constants(dated, constants)
-    return stamped.withColumns(
-        {"category": unit_to_category("business_unit"), "product": category_to_product(unit_to_category("business_unit"))}
-    )
+    category = unit_to_category("business_unit")
+    return stamped.withColumns({"category": category, "product": category_to_product(category)})
 
 
 def event_date_ranges_all(rows: DataFrame, as_of: dt.date | None = AS_OF) -> DataFrame:
@@ -100,7 +99,8 @@ def sheet_report(
     requested = spark.createDataFrame([(s,) for s in sheets], "sheet string")
     joined = requested.join(F.broadcast(counts), "sheet", "left")
     status = F.when(F.col(count_name).isNotNull(), F.lit("read")).otherwise(F.lit("absent"))
-    cols = [F.col("sheet"), status.alias("status"), F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name)]
+    total = F.coalesce(F.col(count_name), F.lit(0)).cast("long")
+    cols = [F.col("sheet"), status.alias("status"), total.alias(count_name)]
     if kept is not None:
         k = F.coalesce(F.col("kept"), F.lit(0)).cast("long")
         cols += [k.alias("kept"), (F.coalesce(F.col(count_name), F.lit(0)) - k).cast("long").alias("dropped")]
@@ -120,7 +120,8 @@ def business_unit_map(rows: DataFrame) -> DataFrame:
     """Every business-unit spelling with its category, product and rows."""
     counts = rows.groupBy("business_unit").agg(F.count(F.lit(1)).alias("rows"))
     category = unit_to_category("business_unit")
-    return counts.select("business_unit", category.alias("category"), category_to_product(category).alias("product"), "rows")
+    product = category_to_product(category)
+    return counts.select("business_unit", category.alias("category"), product.alias("product"), "rows")
 
 
 def event_days(feed: DataFrame) -> DataFrame:
@@ -186,7 +187,8 @@ def calendar_rows_from_workbooks(spark: SparkSession, path: str, sheets: tuple[s
     """Calendar rows decoded from the year sheets of the workbooks under
     ``path``, typed like the calendar table; a missing or unreadable sheet
     is logged and skipped. Rows keep ``_file`` and ``_row`` provenance."""
-    decoded = scan_workbooks(spark, path, [f.name for f in CALENDAR_ROWS.fields if f.name != "_sheet"], sheets, ["date"])
+    columns = [f.name for f in CALENDAR_ROWS.fields if f.name != "_sheet"]
+    decoded = scan_workbooks(spark, path, columns, sheets, ["date"])
     for r in workbook_rejects(decoded).collect():
         log.warning("calendar: %s sheet %s skipped: %s", r["_file"], r["_sheet"], r["_error"])
     return cast_to_schema(workbook_rows(decoded), CALENDAR_ROWS)

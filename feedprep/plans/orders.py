@@ -45,7 +45,8 @@ def _read_existing(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     # Clustering by the partition column writes one file per partition
     # instead of one per partition and task.
-    df.repartition(F.col(partition_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    writer = df.repartition(F.col(partition_col)).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
 
 
 def upsert_latest_orders(

@@ -30,7 +30,9 @@ from feedprep.sources.csv import read_csv, write_csv
 from feedprep.sources.tables import read_table
 
 ROWS = "paid_media_rows"
-REQUIRED = ["year", "month", "date", "geo_by_state", "geo_by_city_area_town", "campaign", "product", "reach", "impressions"]
+REQUIRED = [
+    "year", "month", "date", "geo_by_state", "geo_by_city_area_town", "campaign", "product", "reach", "impressions",
+]
 # Constants stamped on every feed row.
 CONSTANTS = {"brand": "Time", "geography": "Malaysia", "currency_code": "MYR"}
 DEFAULT_PRODUCT = "All Products"

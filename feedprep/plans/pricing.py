@@ -359,7 +359,8 @@ SELECT date, end_date, product, offer_type, reason FROM (
     CASE WHEN product IS NULL OR product = '' THEN 'no product'
          WHEN NOT regexp_full_match(coalesce(date, ''), '\\d{4}-\\d{2}-\\d{2}') OR TRY_CAST(date AS DATE) IS NULL
            THEN 'no start'
-         WHEN regexp_full_match(coalesce(end_date, ''), '\\d{4}-\\d{2}-\\d{2}') AND TRY_CAST(end_date AS DATE) IS NOT NULL
+         WHEN regexp_full_match(coalesce(end_date, ''), '\\d{4}-\\d{2}-\\d{2}')
+              AND TRY_CAST(end_date AS DATE) IS NOT NULL
               AND TRY_CAST(end_date AS DATE) < TRY_CAST(date AS DATE) THEN 'end before start'
          WHEN offer_value IS NULL OR TRY_CAST(trim(offer_value) AS DOUBLE) IS NULL THEN 'no value'
     END AS reason

@@ -80,7 +80,8 @@ def weekly_model_panel(
     media = media.groupBy("week").agg(
         F.sum(F.coalesce("spend", F.lit(0.0))).alias("spend"), F.sum("impressions").alias("impressions")
     )
-    ev = events.weekly_event_activity(events.event_days(events.event_feed(events.event_calendar_dates(t["calendar_rows"]))))
+    event_feed = events.event_feed(events.event_calendar_dates(t["calendar_rows"]))
+    ev = events.weekly_event_activity(events.event_days(event_feed))
     ev = ev.groupBy("week").agg(F.sum("events").alias("events"))
     earned = earned_media.weekly_earned_media(
         earned_media.earned_media_long(earned_media.earned_media_wide(t["coverage_rows"], report=False))

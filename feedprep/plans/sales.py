@@ -167,7 +167,9 @@ def finish_active_weekly_sales(counts: DataFrame, sort: bool = True) -> DataFram
     return out.orderBy(F.col("date").asc()) if sort else out
 
 
-def active_weekly_sales(orders: DataFrame, start: dt.date = START, status: str = "Active", sort: bool = True) -> DataFrame:
+def active_weekly_sales(
+    orders: DataFrame, start: dt.date = START, status: str = "Active", sort: bool = True
+) -> DataFrame:
     """Active orders by creation week, empty weeks kept, labels cleaned,
     contracts named, ordered by week."""
     require_columns(orders, ACTIVE_REQUIRED, "active_weekly_sales")
