@@ -63,7 +63,8 @@ def upsert_latest_orders(
     Returns the number of keys inserted and updated. Re-running a batch
     changes nothing. The merge is a grouped ``max_by`` with a map-side
     partial step, so an order with very many revisions is reduced per task
-    before the shuffle.
+    before the shuffle. ``buckets`` sets both the rewrite granularity and the
+    write parallelism; size it so one bucket holds about a gigabyte.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
