@@ -61,3 +61,23 @@ def test_earned_media_stream_appends_once(spark, data_dir):
     stream_earned.stream_earned_media_long(spark, f"{src}/*", out, cp, files_per_batch=1)
     expected = earned_media.earned_media_long(earned_media.earned_media_wide(full, report=False))
     assert as_multiset(stream_earned.read_earned_media_long(spark, out).collect()) == as_multiset(expected.collect())
+
+
+def test_weekly_stream_stopped_mid_way_resumes(spark, data_dir):
+    import time
+
+    root = f"{data_dir}/sf0.001"
+    full, batches = arrivals(spark, root, "funnel_orders", parts=4)
+    src = tempfile.mkdtemp(prefix="feedprep-test-src-")
+    table, cp = tempfile.mkdtemp() + "/t", tempfile.mkdtemp() + "/cp"
+    for i, b in enumerate(batches):
+        b.write.parquet(f"{src}/part{i}")
+    q = stream_sales.stream_weekly_sales(spark, f"{src}/*", table, cp, files_per_batch=1, available_now=False)
+    deadline = time.time() + 120
+    while time.time() < deadline and not (q.lastProgress and q.lastProgress["batchId"] >= 0):
+        time.sleep(0.5)
+    q.stop()
+    stream_sales.stream_weekly_sales(spark, f"{src}/*", table, cp, files_per_batch=1)
+    assert as_multiset(stream_sales.read_weekly_sales_table(spark, table).collect()) == as_multiset(
+        sales.weekly_sales(full).collect()
+    )
