@@ -52,8 +52,8 @@ def upsert_by_key(batch: DataFrame, table: str, keys: list[str], partition_col:
     """Replace the rows of ``table`` whose key appears in ``batch``.
 
     Only the partitions holding the batch's keys are read and rewritten; the
-    merged rows are checkpointed first so the write never reads the files
-    it replaces.
+    merged rows are staged as a Parquet copy first so the write never reads
+    the files it replaces.
     """
     spark = batch.sparkSession
     parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
@@ -71,6 +71,21 @@ def upsert_by_key(batch: DataFrame, table: str, keys: list[str], partition_col:
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table)
 
 
+def _once(fn):
+    """Wrap a micro-batch writer so the batch is computed once even though
+    the writer runs several actions on it (the batch of a stateful query
+    would otherwise re-run its aggregation per action)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            fn(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -109,7 +124,7 @@ def stream_weekly_sales(
     def write(batch: DataFrame, _batch_id: int) -> None:
         upsert_by_key(batch, table, keys, sales.P90_DATE, COUNT_SCHEMA)
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(_once(write)), checkpoint, available_now)
 
 
 def read_weekly_sales_table(spark: SparkSession, table: str) -> DataFrame:
@@ -150,7 +165,7 @@ def stream_active_counts(
     def write(batch: DataFrame, _batch_id: int) -> None:
         upsert_by_key(batch, table, keys, "date", ACTIVE_COUNT_SCHEMA)
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(_once(write)), checkpoint, available_now)
 
 
 def read_active_weekly_sales(spark: SparkSession, table: str) -> DataFrame:
@@ -198,7 +213,7 @@ def stream_into_collection(
     def write(batch: DataFrame, _batch_id: int) -> None:
         ingest_batch(batch, collection)
 
-    return _run(docs.writeStream.foreachBatch(write), checkpoint, available_now)
+    return _run(docs.writeStream.foreachBatch(_once(write)), checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, collection: str) -> DataFrame:
