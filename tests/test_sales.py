@@ -144,3 +144,25 @@ def test_json_records_encode_dates_and_nan(spark):
     )
     rec = json.loads(sales.to_json_records(df).first()["record"])
     assert rec == {"_id": "x", "ts": epoch_ms_of(dt.datetime(2022, 1, 2, 3, 4, 5)), "d": 86_400_000, "v": None}
+
+
+def test_feeds_do_not_depend_on_session_time_zone(spark, sf001):
+    from feedprep.plans import paid_media
+
+    orders = spark.read.parquet(f"{sf001}/funnel_orders.parquet")
+    media = spark.read.parquet(f"{sf001}/paid_media_rows.parquet")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "Asia/Kuala_Lumpur", "Pacific/Honolulu"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(
+                (
+                    sorted(sales.weekly_sales(orders).collect()),
+                    sorted(sales.decode_sales_dates(orders).collect()),
+                    sorted(paid_media.paid_media_feed(media, sort=False).collect(), key=str),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert results[0] == results[1] == results[2]
