@@ -181,6 +181,37 @@ def geography_label_map(rows: DataFrame) -> DataFrame:
     return counts.select("raw", normalize_geography("raw").alias("cleaned"), "rows")
 
 
+def campaign_weekly_spend(feed: DataFrame) -> DataFrame:
+    """Spend and impressions per cleaned campaign and Sunday week, the
+    campaign-level media input of the model."""
+    return feed.groupBy(week_ending("date").alias("week"), "campaign").agg(
+        F.sum("spend").alias("spend"),
+        F.sum("impressions").cast("long").alias("impressions"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
+def weekly_media_efficiency(feed: DataFrame, weekly_orders: DataFrame) -> DataFrame:
+    """National weekly paid-media spend against the week's counted orders.
+
+    ``weekly_orders`` holds (week, orders). One row per week with spend or
+    orders; missing sides count 0; cost_per_order is null without orders.
+    Both inputs are one row per week, so the join is bounded by the calendar.
+    """
+    spend = feed.groupBy(week_ending("date").alias("week")).agg(
+        F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend")
+    )
+    joined = spend.join(weekly_orders, "week", "full")
+    orders = F.coalesce(F.col("orders"), F.lit(0)).cast("long")
+    spent = F.coalesce(F.col("spend"), F.lit(0.0))
+    return joined.select(
+        "week",
+        spent.alias("spend"),
+        orders.alias("orders"),
+        F.when(orders > 0, spent / orders).alias("cost_per_order"),
+    )
+
+
 def _feed(spark: SparkSession, root: str) -> DataFrame:
     return paid_media_feed(_rows(spark, root), sort=False)
 
@@ -231,6 +262,18 @@ def geography_label_map_job(spark: SparkSession, root: str) -> DataFrame:
     return geography_label_map(_rows(spark, root))
 
 
+def campaign_weekly_spend_job(spark: SparkSession, root: str) -> DataFrame:
+    return campaign_weekly_spend(_feed(spark, root))
+
+
+def weekly_media_efficiency_job(spark: SparkSession, root: str) -> DataFrame:
+    from feedprep.plans import sales
+
+    feed = sales.weekly_sales(read_table(spark, root, "funnel_orders"), check_input=False)
+    orders = sales.national_weekly_orders(feed)
+    return weekly_media_efficiency(_feed(spark, root), orders)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables stating what each query returns.
 
@@ -306,3 +349,26 @@ SELECT strftime(date, '%-d/%-m/%Y') AS date, brand, category,
        CAST(printf('%.10g', spend) AS DOUBLE) AS spend, reach, impressions, currency_code
 FROM ({PAID_MEDIA_FEED_SQL})
 """
+
+CAMPAIGN_WEEKLY_SPEND_SQL = f"""
+WITH f AS ({PAID_MEDIA_FEED_SQL})
+SELECT CAST(date_trunc('week', date) AS DATE) + 6 AS week, campaign, sum(spend) AS spend,
+       CAST(sum(impressions) AS BIGINT) AS impressions, count(*) AS lines
+FROM f GROUP BY 1, 2
+"""
+
+
+def _weekly_media_efficiency_sql() -> str:
+    from feedprep.plans.sales import _NATIONAL_WEEKLY_SQL
+
+    return _NATIONAL_WEEKLY_SQL.replace("WITH w AS", f"WITH f AS ({PAID_MEDIA_FEED_SQL}), w AS", 1) + """
+, s AS (SELECT CAST(date_trunc('week', date) AS DATE) + 6 AS week, coalesce(sum(spend), 0.0) AS spend
+        FROM f GROUP BY 1)
+SELECT coalesce(s.week, nat.week) AS week, coalesce(s.spend, 0.0) AS spend,
+       CAST(coalesce(nat.orders, 0) AS BIGINT) AS orders,
+       CASE WHEN coalesce(nat.orders, 0) > 0 THEN coalesce(s.spend, 0.0) / nat.orders END AS cost_per_order
+FROM s FULL JOIN nat ON s.week = nat.week
+"""
+
+
+WEEKLY_MEDIA_EFFICIENCY_SQL = _weekly_media_efficiency_sql()
