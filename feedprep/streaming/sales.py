@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedprep import schemas
+from feedprep.functions.dates import week_start_ms
+from feedprep.operators.columns import drop_nulls
 from feedprep.plans import sales
 from feedprep.session import checkpoint_root, stage
 
@@ -101,6 +103,27 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
+def _weekly_counts_with_lateness(docs: DataFrame, start: dt.date, max_lateness_weeks: int) -> DataFrame:
+    """Weekly counts as an event-time aggregation with a watermark.
+
+    Weeks are Monday-aligned 7-day windows over the epoch-ms instant (the
+    epoch began on a Thursday, so windows start 4 days later), labelled by
+    their Sunday with time-zone-free arithmetic. State of a week older than
+    the watermark is evicted; documents arriving later than that are not
+    counted.
+    """
+    rows = docs.where(F.col(sales.P90_DATE) >= F.lit(week_start_ms(start)))
+    rows = drop_nulls(rows, sales.SALES_KEYS).withColumn("__event", F.timestamp_millis(sales.P90_DATE))
+    rows = rows.withWatermark("__event", f"{7 * max_lateness_weeks} days")
+    grouped = rows.groupBy(*sales.SALES_KEYS, F.window("__event", "7 days", startTime="4 days").alias("__w")).agg(
+        F.count(sales.ORDER_NO).alias(sales.ORDER_NO)
+    )
+    end_day = F.floor(F.unix_micros(F.col("__w.end")) / F.lit(86_400_000_000)).cast("int")
+    return grouped.select(
+        *sales.SALES_KEYS, F.date_from_unix_date(end_day - 1).alias(sales.P90_DATE), sales.ORDER_NO
+    )
+
+
 def stream_weekly_sales(
     spark: SparkSession,
     source: str,
@@ -110,15 +133,22 @@ def stream_weekly_sales(
     files_per_batch: int | None = None,
     start: dt.date = sales.START,
     available_now: bool = True,
+    max_lateness_weeks: int | None = None,
 ):
     """Keep the flagship weekly counts in ``table`` as documents arrive.
 
     With ``available_now`` the query processes what has arrived and stops;
-    running it again later resumes from the checkpoint.
+    running it again later resumes from the checkpoint. By default every
+    late document is counted, so state holds one row per key and week ever
+    seen; ``max_lateness_weeks`` bounds the state with a watermark instead,
+    and documents later than that are not counted.
     """
     checkpoint_root(spark)
     docs = read_document_stream(spark, source, glob=glob, files_per_batch=files_per_batch)
-    counts = sales.weekly_sales_counts(docs, start)
+    if max_lateness_weeks is None:
+        counts = sales.weekly_sales_counts(docs, start)
+    else:
+        counts = _weekly_counts_with_lateness(docs, start, max_lateness_weeks)
     keys = sales.SALES_KEYS + [sales.P90_DATE]
 
     def write(batch: DataFrame, _batch_id: int) -> None:

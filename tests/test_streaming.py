@@ -81,3 +81,40 @@ def test_weekly_stream_stopped_mid_way_resumes(spark, data_dir):
     assert as_multiset(stream_sales.read_weekly_sales_table(spark, table).collect()) == as_multiset(
         sales.weekly_sales(full).collect()
     )
+
+
+def test_weekly_stream_with_lateness_bound(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    full, batches = arrivals(spark, root, "funnel_orders")
+    src = tempfile.mkdtemp(prefix="feedprep-test-src-")
+    table, cp = tempfile.mkdtemp() + "/t", tempfile.mkdtemp() + "/cp"
+    for i, b in enumerate(batches):
+        b.write.parquet(f"{src}/part{i}")
+        # A bound far beyond the data's span drops nothing.
+        stream_sales.stream_weekly_sales(spark, f"{src}/*", table, cp, files_per_batch=1, max_lateness_weeks=10_000)
+    assert as_multiset(stream_sales.read_weekly_sales_table(spark, table).collect()) == as_multiset(
+        sales.weekly_sales(full).collect()
+    )
+
+
+def test_lateness_bound_drops_only_documents_behind_the_watermark(spark):
+    import datetime as dt
+
+    from feedprep import schemas
+    from feedprep.functions.dates import epoch_ms_of
+
+    def doc(i, day):
+        ms = epoch_ms_of(day)
+        return (f"id{i}", f"S{i}", "Online", "ST", "CL", "PKG", 24.0, "Active", ms, ms, ms, None)
+
+    src = tempfile.mkdtemp(prefix="feedprep-test-src-")
+    table, cp = tempfile.mkdtemp() + "/t", tempfile.mkdtemp() + "/cp"
+    recent = [doc(1, dt.datetime(2024, 6, 3)), doc(2, dt.datetime(2024, 6, 4))]
+    late = [doc(3, dt.datetime(2024, 3, 4)), doc(4, dt.datetime(2024, 5, 29))]
+    spark.createDataFrame(recent, schemas.FUNNEL_ORDERS).coalesce(1).write.parquet(f"{src}/a")
+    stream_sales.stream_weekly_sales(spark, f"{src}/*", table, cp, files_per_batch=1, max_lateness_weeks=2)
+    spark.createDataFrame(late, schemas.FUNNEL_ORDERS).coalesce(1).write.parquet(f"{src}/b")
+    stream_sales.stream_weekly_sales(spark, f"{src}/*", table, cp, files_per_batch=1, max_lateness_weeks=2)
+    got = sorted((r.probability_90_date, r.funnel_so_no) for r in stream_sales.read_weekly_sales_table(spark, table).collect())
+    # The March document is more than two weeks behind; the late-May one is not.
+    assert got == [(dt.date(2024, 6, 2), 1), (dt.date(2024, 6, 9), 2)]
