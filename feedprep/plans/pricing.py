@@ -136,9 +136,14 @@ def valid_offers(feed: DataFrame, open_end: dt.date = OPEN_END) -> DataFrame:
 def weekly_active_offers(feed: DataFrame, open_end: dt.date = OPEN_END) -> DataFrame:
     """Promotions running per product in each Sunday-labelled week: rows
     (repeats count) and distinct offer types."""
-    weeks = expand_weeks(valid_offers(feed, open_end), "date", "__end", "week")
+    # Identical offers are folded into one weighted row before each offer
+    # is expanded into the weeks it runs.
+    folded = valid_offers(feed, open_end).groupBy("product", "date", "__end", "offer_type").agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    weeks = expand_weeks(folded, "date", "__end", "week")
     return weeks.groupBy("product", "week").agg(
-        F.count(F.lit(1)).alias("offers"), F.count_distinct("offer_type").alias("offer_types")
+        F.sum("__n").cast("long").alias("offers"), F.count_distinct("offer_type").alias("offer_types")
     )
 
 
