@@ -136,3 +136,53 @@ def test_publish_all_feeds_manifest(spark, sf001):
     assert again == {k: v.rows for k, v in manifest.items()}
     assert spark.read.parquet(f"{out}/weekly_sales").count() == manifest["weekly_sales"].rows
     assert read_snapshot(spark, f"{out}/_manifest", publish.MANIFEST_SCHEMA).count() == 9
+
+
+def _brute_events(sf001):
+    from feedprep.functions.text import HOME_UNITS, OFFICE_UNIT
+
+    rows = pq.read_table(f"{sf001}/calendar_rows.parquet").to_pylist()
+    out = []
+    for r in rows:
+        if r["_sheet"] not in ("2022", "2023", "2024"):
+            continue
+        s, e = reference_range(r["date"], r["_sheet"])
+        if s is None:
+            continue
+        unit = r["business_unit"]
+        cat = (
+            "Fibre to the Home" if unit in HOME_UNITS
+            else "Fibre to the Office" if unit == OFFICE_UNIT
+            else "Enterprise, Wholesale, or Public Sector"
+        )
+        out.append((r["row_id"], cat, s, e))
+    return out
+
+
+def test_weekly_event_activity_and_busy_periods_match_brute_force(spark, sf001):
+    evs = _brute_events(sf001)
+    feed = events.event_feed(events.event_calendar_dates(read_table(spark, sf001, "calendar_rows")))
+    weekly = {(r.week, r.category): (r.events, r.event_days) for r in events.weekly_event_activity(events.event_days(feed)).collect()}
+    brute_days = Counter()
+    brute_events = {}
+    for rid, cat, s, e in evs:
+        for k in range((e - s).days + 1):
+            day = s + dt.timedelta(days=k)
+            week = day + dt.timedelta(days=6 - day.weekday())
+            brute_days[(week, cat)] += 1
+            brute_events.setdefault((week, cat), set()).add(rid)
+    assert weekly == {k: (len(brute_events[k]), brute_days[k]) for k in brute_days}
+    periods = Counter(tuple(r) for r in events.event_busy_periods(feed).collect())
+    expected = Counter()
+    for cat in {c for _, c, _, _ in evs}:
+        spans = sorted((s, e) for _, c, s, e in evs if c == cat)
+        cur = None
+        for s, e in spans:
+            if cur and s <= cur[1] + dt.timedelta(days=1):
+                cur = [cur[0], max(cur[1], e), cur[2] + 1]
+            else:
+                if cur:
+                    expected[(cat, cur[0], cur[1], cur[2])] += 1
+                cur = [s, e, 1]
+        expected[(cat, cur[0], cur[1], cur[2])] += 1
+    assert periods == expected
