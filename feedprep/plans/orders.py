@@ -13,6 +13,7 @@ and written back with dynamic partition overwrite.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,6 +26,8 @@ from feedprep.session import checkpoint_root, stage, work_path
 from feedprep.sources import collection
 from feedprep.sources.tables import read_table
 
+log = logging.getLogger("feedprep")
+
 ORDER_BUCKETS = 64
 _LONG_MIN = -(2**63)
 
@@ -84,6 +87,7 @@ def upsert_latest_orders(
         obs = Observation("orders_insert")
         out = fresh.select("_bucket", "__w.*").observe(obs, F.count(F.lit(1)).alias("rows"))
         _overwrite_partitions(out.select(*cols, "_bucket"), target, "_bucket")
+        log.info("orders %s: %d inserted, 0 updated", target, int(obs.get["rows"]))
         return {"inserted": int(obs.get["rows"]), "updated": 0}
     stored = existing.where(F.col("_bucket").isin(*touched))
     stored = stored.withColumn("__key", order_key()).withColumn("__old", F.lit(True))
@@ -95,6 +99,7 @@ def upsert_latest_orders(
         F.count_if(F.col("__had_old") & ~F.col("__old")).alias("updated"),
     ).first()
     _overwrite_partitions(flat.select(*cols, "_bucket"), target, "_bucket")
+    log.info("orders %s: %d inserted, %d updated", target, counts["inserted"], counts["updated"])
     return {"inserted": int(counts["inserted"]), "updated": int(counts["updated"])}
 
 

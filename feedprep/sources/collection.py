@@ -13,6 +13,8 @@ Appends add part files to the live version. Nothing here deletes files.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from pyspark.sql import types as T
 
 from feedprep.errors import EmptyInputError, FeedError
 
+log = logging.getLogger("feedprep")
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -80,6 +84,7 @@ def refresh_collection(df: DataFrame, root: str) -> dict:
     )
     rows = int(obs.get["rows"])
     _commit(spark, root, version, "refresh", rows, len(df.columns))
+    log.info("collection %s: version %d holds %d rows, %d columns", root, version, rows, len(df.columns))
     return {"version": version, "rows": rows, "columns": len(df.columns)}
 
 
@@ -94,6 +99,7 @@ def append_collection(df: DataFrame, root: str) -> int:
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(_version_path(root, version))
     rows = int(obs.get["rows"])
     _commit(spark, root, version, "create" if first else "append", rows, len(df.columns))
+    log.info("collection %s: %d rows inserted", root, rows)
     return rows
 
 
@@ -108,4 +114,5 @@ def truncate_collection(spark: SparkSession, root: str) -> int:
     version = (current_version(spark, root) or 0) + 1
     spark.createDataFrame([], live.schema).write.mode("errorifexists").parquet(_version_path(root, version))
     _commit(spark, root, version, "truncate", 0, len(live.columns))
+    log.info("collection %s: %d rows deleted", root, deleted)
     return deleted
