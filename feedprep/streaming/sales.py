@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedprep import schemas
-from feedprep.functions.dates import week_start_ms
+from feedprep.functions.dates import epoch_ms_of, week_start_ms
 from feedprep.operators.columns import drop_nulls
 from feedprep.plans import sales
 from feedprep.session import checkpoint_root, stage
@@ -103,24 +103,37 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
-def _weekly_counts_with_lateness(docs: DataFrame, start: dt.date, max_lateness_weeks: int) -> DataFrame:
+def windowed_weekly_counts(
+    rows: DataFrame,
+    keys: list[str],
+    date_col: str,
+    week_col: str,
+    value_col: str,
+    out_col: str,
+    max_lateness_weeks: int,
+) -> DataFrame:
     """Weekly counts as an event-time aggregation with a watermark.
 
-    Weeks are Monday-aligned 7-day windows over the epoch-ms instant (the
-    epoch began on a Thursday, so windows start 4 days later), labelled by
-    their Sunday with time-zone-free arithmetic. State of a week older than
-    the watermark is evicted; documents arriving later than that are not
-    counted.
+    Weeks are Monday-aligned 7-day windows over the epoch-ms instant in
+    ``date_col`` (the epoch began on a Thursday, so windows start 4 days
+    later), labelled by their Sunday with time-zone-free arithmetic. State
+    of a week older than the watermark is evicted; documents arriving later
+    than that are not counted.
     """
-    rows = docs.where(F.col(sales.P90_DATE) >= F.lit(week_start_ms(start)))
-    rows = drop_nulls(rows, sales.SALES_KEYS).withColumn("__event", F.timestamp_millis(sales.P90_DATE))
-    rows = rows.withWatermark("__event", f"{7 * max_lateness_weeks} days")
-    grouped = rows.groupBy(*sales.SALES_KEYS, F.window("__event", "7 days", startTime="4 days").alias("__w")).agg(
-        F.count(sales.ORDER_NO).alias(sales.ORDER_NO)
+    timed = rows.withColumn("__event", F.timestamp_millis(date_col))
+    timed = timed.withWatermark("__event", f"{7 * max_lateness_weeks} days")
+    grouped = timed.groupBy(*keys, F.window("__event", "7 days", startTime="4 days").alias("__w")).agg(
+        F.count(value_col).alias(out_col)
     )
     end_day = F.floor(F.unix_micros(F.col("__w.end")) / F.lit(86_400_000_000)).cast("int")
-    return grouped.select(
-        *sales.SALES_KEYS, F.date_from_unix_date(end_day - 1).alias(sales.P90_DATE), sales.ORDER_NO
+    return grouped.select(*keys, F.date_from_unix_date(end_day - 1).alias(week_col), out_col)
+
+
+def _weekly_counts_with_lateness(docs: DataFrame, start: dt.date, max_lateness_weeks: int) -> DataFrame:
+    rows = docs.where(F.col(sales.P90_DATE) >= F.lit(week_start_ms(start)))
+    rows = drop_nulls(rows, sales.SALES_KEYS)
+    return windowed_weekly_counts(
+        rows, sales.SALES_KEYS, sales.P90_DATE, sales.P90_DATE, sales.ORDER_NO, sales.ORDER_NO, max_lateness_weeks
     )
 
 
@@ -185,11 +198,22 @@ def stream_active_counts(
     files_per_batch: int | None = None,
     start: dt.date = sales.START,
     available_now: bool = True,
+    max_lateness_weeks: int | None = None,
 ):
-    """Keep the active-order counts per raw keys and week in ``table``."""
+    """Keep the active-order counts per raw keys and week in ``table``
+    (``max_lateness_weeks`` as in :func:`stream_weekly_sales`)."""
     checkpoint_root(spark)
     docs = read_document_stream(spark, source, glob=glob, files_per_batch=files_per_batch)
-    counts = sales.active_order_counts(docs, start)
+    if max_lateness_weeks is None:
+        counts = sales.active_order_counts(docs, start)
+    else:
+        active = docs.where(
+            (F.col(sales.STATUS) == "Active") & (F.col(sales.CREATE_DATE) >= F.lit(epoch_ms_of(start)))
+        )
+        counts = windowed_weekly_counts(
+            drop_nulls(active, sales.ACTIVE_KEYS), sales.ACTIVE_KEYS, sales.CREATE_DATE, "date", sales.ORDER_NO,
+            "quantity", max_lateness_weeks,
+        )
     keys = sales.ACTIVE_KEYS + ["date"]
 
     def write(batch: DataFrame, _batch_id: int) -> None:

@@ -118,3 +118,16 @@ def test_lateness_bound_drops_only_documents_behind_the_watermark(spark):
     got = sorted((r.probability_90_date, r.funnel_so_no) for r in stream_sales.read_weekly_sales_table(spark, table).collect())
     # The March document is more than two weeks behind; the late-May one is not.
     assert got == [(dt.date(2024, 6, 2), 1), (dt.date(2024, 6, 9), 2)]
+
+
+def test_active_stream_with_lateness_bound(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    full, batches = arrivals(spark, root, "funnel_orders")
+    src = tempfile.mkdtemp(prefix="feedprep-test-src-")
+    active, acp = tempfile.mkdtemp() + "/a", tempfile.mkdtemp() + "/acp"
+    for i, b in enumerate(batches):
+        b.write.parquet(f"{src}/part{i}")
+        stream_sales.stream_active_counts(spark, f"{src}/*", active, acp, files_per_batch=1, max_lateness_weeks=10_000)
+    assert as_multiset(stream_sales.read_active_weekly_sales(spark, active).collect()) == as_multiset(
+        sales.active_weekly_sales(full).collect()
+    )
