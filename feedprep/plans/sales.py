@@ -441,6 +441,16 @@ def late_revisions_monthly(orders: DataFrame, late_ms: int = LATE_REVISION_MS) -
     return per.withColumn("share", (F.col("late") / F.col("documents")).cast("double"))
 
 
+def order_revision_counts(orders: DataFrame) -> DataFrame:
+    """How many order numbers (trimmed; blank and ``-`` excluded) have each
+    number of documents: the revision histogram that sizes the order-table
+    upsert. Two aggregations, each with a map-side partial step."""
+    key = F.trim(F.col(ORDER_NO))
+    keyed = orders.where(key.isNotNull() & (key != "") & (key != "-")).select(key.alias("__key"))
+    per_order = keyed.groupBy("__key").agg(F.count(F.lit(1)).alias("documents"))
+    return per_order.groupBy("documents").agg(F.count(F.lit(1)).alias("orders"))
+
+
 def weekly_sales_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     return weekly_sales_by_state(weekly_sales(_orders(spark, root), check_input=False))
 
@@ -449,6 +459,10 @@ def late_revisions_monthly_job(spark: SparkSession, root: str) -> DataFrame:
     return late_revisions_monthly(_orders(spark, root))
 
 
+def order_revision_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return order_revision_counts(_orders(spark, root))
+
+
 def weekly_status_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return weekly_status_counts(_orders(spark, root))
 
@@ -738,3 +752,10 @@ FROM g LEFT JOIN c ON g.channel = c.channel AND g.blk_state = c.blk_state AND g.
     st=_TITLE_STRIP_SQL.format(c="g.blk_state"),
     cl=_TITLE_STRIP_SQL.format(c="g.blk_cluster"),
 )
+
+ORDER_REVISION_COUNTS_SQL = """
+SELECT documents, count(*) AS orders FROM (
+  SELECT trim(funnel_so_no) AS k, count(*) AS documents FROM funnel_orders
+  WHERE trim(funnel_so_no) IS NOT NULL AND trim(funnel_so_no) NOT IN ('', '-') GROUP BY 1)
+GROUP BY documents
+"""
