@@ -123,3 +123,27 @@ def test_feeds_from_workbooks(spark):
     target = tempfile.mkdtemp() + "/coll"
     assert orders.refresh_from_workbooks(spark, f"{root}/export.xlsx", target)["rows"] == 1
     assert [(r["_id"], r["funnel_so_no"]) for r in collection.read_collection(spark, target).collect()] == [("Retail", "Nov")]
+
+
+def test_plan_rows_from_workbooks_feed(spark):
+    from feedprep.plans import paid_media
+
+    root = tempfile.mkdtemp(prefix="feedprep-test-books-")
+    # Made-up agency plan sheet for the test.
+    shared = ["Year", "Month", "Date", "Geo by State", "Geo by City/ Area/ Town", "Campaign", "Product", "Reach",
+              "Impressions", "Spends (RM)", "Channel", "KLCC", "Raya_Sale*", "-", "12.75", "Radio"]
+    header = '<row r="1">' + "".join(f'<c r="{c}1" t="s"><v>{i}</v></c>' for c, i in zip("ABCDEFGHIJK", range(11))) + "</row>"
+    row = (
+        '<row r="2"><c r="A2"><v>2024</v></c><c r="B2" t="inlineStr"><is><t>Jan</t></is></c>'
+        '<c r="C2" s="1"><v>45299</v></c><c r="D2" t="s"><v>11</v></c><c r="F2" t="s"><v>12</v></c>'
+        '<c r="H2" t="s"><v>13</v></c><c r="I2" t="s"><v>14</v></c><c r="J2"><v>100.5</v></c><c r="K2" t="s"><v>15</v></c></row>'
+    )
+    _book(f"{root}/plan.xlsx", {"Plan": header + row}, shared)
+    rows = paid_media.plan_rows_from_workbooks(spark, root)
+    feed = paid_media.paid_media_feed(rows).collect()
+    assert len(feed) == 1
+    r = feed[0]
+    assert (r.date, r.geography_breakdown, r.campaign, r.reach, r.impressions, r.spend, r.media_channel, r.product) == (
+        dt.date(2024, 1, 7), "Kuala LumpurCC", "Raya Sale", 0, 12, 100.5, "Radio", "All Products"
+    )
+    assert rows.first().row_id == 2
