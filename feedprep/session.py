@@ -40,8 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster a missing setting is an error, since a machine-local folder
     would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception as exc:  # sessions without a SparkContext, such as Spark Connect
+        raise FeedError("spark.checkpoint.dir must name a shared folder for job output") from exc
+    root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if sc.master.startswith("local"):
