@@ -67,3 +67,38 @@ def daily_running(df: DataFrame, group: Sequence[str], start: str, end: str, day
     folded = fold_intervals(df, group, start, end)
     days = expand_days(folded, start, end, day_col)
     return days.groupBy(*group, day_col).agg(F.sum("__n").cast("long").alias("running"))
+
+
+def overlap_summary(df: DataFrame, group: Sequence[str], start: str, end: str) -> DataFrame:
+    """Per group: days covered by two or more intervals (``overlap_days``)
+    and the most intervals covering one day (``max_running``).
+
+    A sweep line: each interval adds +1 on its first day and -1 on the day
+    after its last, the changes are summed per group and day (bounded by
+    the calendar, however many intervals share a group), and a running sum
+    over the sorted change days gives the count on each stretch of days up
+    to the next change. No interval is expanded into its days.
+    """
+    folded = fold_intervals(df, group, start, end)
+    changes = folded.select(
+        *group,
+        F.inline(
+            F.array(
+                F.struct(F.col(start).alias("day"), F.col("__n").alias("delta")),
+                F.struct(F.date_add(F.col(end), 1).alias("day"), (-F.col("__n")).alias("delta")),
+            )
+        ),
+    )
+    per_day = changes.groupBy(*group, "day").agg(F.sum("delta").alias("delta"))
+    w = Window.partitionBy(*group).orderBy("day")
+    running = per_day.withColumns(
+        {
+            "running": F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "__next": F.lead("day").over(w),
+        }
+    )
+    span = F.datediff(F.col("__next"), F.col("day"))
+    return running.groupBy(*group).agg(
+        F.coalesce(F.sum(F.when(F.col("running") >= 2, span)), F.lit(0)).cast("long").alias("overlap_days"),
+        F.max("running").cast("long").alias("max_running"),
+    )

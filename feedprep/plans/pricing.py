@@ -23,7 +23,7 @@ from feedprep.functions.dates import (
     week_ending,
 )
 from feedprep.operators.checks import require_columns
-from feedprep.operators.intervals import daily_running, expand_weeks
+from feedprep.operators.intervals import expand_weeks, overlap_summary
 from feedprep.sources.tables import read_table
 
 PRICES = "price_points"
@@ -150,10 +150,7 @@ def weekly_active_offers(feed: DataFrame, open_end: dt.date = OPEN_END) -> DataF
 def offer_overlap_days(feed: DataFrame, open_end: dt.date = OPEN_END) -> DataFrame:
     """Per product: days with two or more promotions running, and the most
     running together on any day."""
-    running = daily_running(valid_offers(feed, open_end), ["product"], "date", "__end")
-    return running.groupBy("product").agg(
-        F.count_if(F.col("running") >= 2).alias("overlap_days"), F.max("running").alias("max_running")
-    )
+    return overlap_summary(valid_offers(feed, open_end), ["product"], "date", "__end")
 
 
 def price_and_offer_panel(prices_feed: DataFrame, offers: DataFrame, open_end: dt.date = OPEN_END) -> DataFrame:

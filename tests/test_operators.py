@@ -120,3 +120,24 @@ def test_duplicate_groups_exact_on_both_join_paths(spark):
     for limit in (10, 0):
         got = sorted((r.kept_id, r.copies) for r in duplicate_groups(df, "id", broadcast_limit=limit).collect())
         assert got == [("a", 3), ("d", 2)]
+
+
+def test_overlap_summary_matches_daily_counts(spark):
+    rnd = random.Random(11)
+    base = dt.date(2024, 1, 1)
+    rows = []
+    for _ in range(80):
+        s = base + dt.timedelta(days=rnd.randint(0, 60))
+        rows.append((rnd.choice(["p", "q", "r"]), s, s + dt.timedelta(days=rnd.randint(0, 20))))
+    rows += rows[:5] + [("solo", base, base)]
+    df = spark.createDataFrame(rows, "g string, s date, e date")
+    daily = Counter()
+    for g, s, e in rows:
+        for k in range((e - s).days + 1):
+            daily[(g, s + dt.timedelta(days=k))] += 1
+    expected = {}
+    for (g, _d), n in daily.items():
+        o, m = expected.get(g, (0, 0))
+        expected[g] = (o + (1 if n >= 2 else 0), max(m, n))
+    got = {r.g: (r.overlap_days, r.max_running) for r in intervals.overlap_summary(df, ["g"], "s", "e").collect()}
+    assert got == expected
