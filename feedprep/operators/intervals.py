@@ -102,3 +102,37 @@ def overlap_summary(df: DataFrame, group: Sequence[str], start: str, end: str) -
         F.coalesce(F.sum(F.when(F.col("running") >= 2, span)), F.lit(0)).cast("long").alias("overlap_days"),
         F.max("running").cast("long").alias("max_running"),
     )
+
+
+def weekly_running(df: DataFrame, group: Sequence[str], start: str, end: str, week_col: str = "week") -> DataFrame:
+    """Per group and Sunday-labelled week: how many intervals touch the week
+    (``running``); weeks touched by none are omitted.
+
+    A sweep line over weeks: +1 at the week of the start, -1 at the week
+    after the week of the end, summed per group and week; a running sum over
+    the change weeks gives each stretch's count, and each stretch with a
+    positive count is expanded into its weeks. Work is bounded by the
+    calendar per group, not by the number of intervals.
+    """
+    folded = fold_intervals(df, group, start, end)
+    first = week_ending(F.col(start))
+    after = F.date_add(week_ending(F.col(end)), 7)
+    changes = folded.select(
+        *group,
+        F.inline(
+            F.array(
+                F.struct(first.alias("__wk"), F.col("__n").alias("delta")),
+                F.struct(after.alias("__wk"), (-F.col("__n")).alias("delta")),
+            )
+        ),
+    )
+    per_week = changes.groupBy(*group, "__wk").agg(F.sum("delta").alias("delta"))
+    w = Window.partitionBy(*group).orderBy("__wk")
+    stretches = per_week.withColumns(
+        {
+            "running": F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "__next": F.lead("__wk").over(w),
+        }
+    ).where((F.col("running") > 0) & F.col("__next").isNotNull())
+    weeks = F.sequence(F.col("__wk"), F.date_sub(F.col("__next"), 7), F.expr("INTERVAL 7 DAYS"))
+    return stretches.select(*group, F.explode(weeks).alias(week_col), F.col("running").cast("long"))

@@ -23,7 +23,7 @@ from feedprep.functions.dates import (
     week_ending,
 )
 from feedprep.operators.checks import require_columns
-from feedprep.operators.intervals import expand_weeks, overlap_summary
+from feedprep.operators.intervals import overlap_summary, weekly_running
 from feedprep.sources.tables import read_table
 
 PRICES = "price_points"
@@ -136,14 +136,12 @@ def valid_offers(feed: DataFrame, open_end: dt.date = OPEN_END) -> DataFrame:
 def weekly_active_offers(feed: DataFrame, open_end: dt.date = OPEN_END) -> DataFrame:
     """Promotions running per product in each Sunday-labelled week: rows
     (repeats count) and distinct offer types."""
-    # Identical offers are folded into one weighted row before each offer
-    # is expanded into the weeks it runs.
-    folded = valid_offers(feed, open_end).groupBy("product", "date", "__end", "offer_type").agg(
-        F.count(F.lit(1)).alias("__n")
-    )
-    weeks = expand_weeks(folded, "date", "__end", "week")
-    return weeks.groupBy("product", "week").agg(
-        F.sum("__n").cast("long").alias("offers"), F.count_distinct("offer_type").alias("offer_types")
+    # A sweep per product and offer type: rows exist only for covered weeks,
+    # so work is bounded by types times calendar weeks, not offers times weeks.
+    running = weekly_running(valid_offers(feed, open_end), ["product", "offer_type"], "date", "__end", "week")
+    return running.groupBy("product", "week").agg(
+        F.sum("running").cast("long").alias("offers"),
+        F.count_if(F.col("offer_type").isNotNull()).alias("offer_types"),
     )
 
 

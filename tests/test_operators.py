@@ -141,3 +141,22 @@ def test_overlap_summary_matches_daily_counts(spark):
         expected[g] = (o + (1 if n >= 2 else 0), max(m, n))
     got = {r.g: (r.overlap_days, r.max_running) for r in intervals.overlap_summary(df, ["g"], "s", "e").collect()}
     assert got == expected
+
+
+def test_weekly_running_matches_week_expansion(spark):
+    rnd = random.Random(5)
+    base = dt.date(2024, 1, 3)
+    rows = []
+    for _ in range(60):
+        s = base + dt.timedelta(days=rnd.randint(0, 80))
+        rows.append((rnd.choice(["p", "q"]), rnd.choice(["a", "b", None]), s, s + dt.timedelta(days=rnd.randint(0, 40))))
+    df = spark.createDataFrame(rows, "g string, t string, s date, e date")
+    brute = Counter()
+    for g, t, s, e in rows:
+        w = s + dt.timedelta(days=6 - s.weekday())
+        last = e + dt.timedelta(days=6 - e.weekday())
+        while w <= last:
+            brute[(g, t, w)] += 1
+            w += dt.timedelta(days=7)
+    got = {(r.g, r.t, r.week): r.running for r in intervals.weekly_running(df, ["g", "t"], "s", "e").collect()}
+    assert got == dict(brute)
