@@ -160,3 +160,11 @@ def test_weekly_running_matches_week_expansion(spark):
             w += dt.timedelta(days=7)
     got = {(r.g, r.t, r.week): r.running for r in intervals.weekly_running(df, ["g", "t"], "s", "e").collect()}
     assert got == dict(brute)
+
+
+def test_expand_days_and_weeks(spark):
+    df = spark.createDataFrame([(1, dt.date(2024, 1, 6), dt.date(2024, 1, 9))], "id long, s date, e date")
+    days = [r.day for r in intervals.expand_days(df, "s", "e").collect()]
+    assert days == [dt.date(2024, 1, 6) + dt.timedelta(days=k) for k in range(4)]
+    weeks = [r.week for r in intervals.expand_weeks(df, "s", "e").collect()]
+    assert weeks == [dt.date(2024, 1, 7), dt.date(2024, 1, 14)]
