@@ -39,10 +39,14 @@ def order_key(c: str = ORDER_NO) -> Column:
 
 
 def _read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The stored table, or None when nothing was ever written there; any
+    other read failure is raised, never mistaken for an empty table."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:

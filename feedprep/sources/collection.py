@@ -41,8 +41,10 @@ def _version_path(root: str, version: int) -> str:
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits")
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:

@@ -44,10 +44,14 @@ def read_document_stream(
 
 
 def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The result table, or None before its first write; other read
+    failures are raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def upsert_by_key(batch: DataFrame, table: str, keys: list[str], partition_col: str, schema: T.StructType) -> None:
