@@ -36,7 +36,7 @@ from feedprep.operators.ranking import latest_values, top_n
 from feedprep.operators.weekly import fill_missing_weeks, weekly_count
 from feedprep.session import work_path
 from feedprep.sources.csv import read_csv, write_csv
-from feedprep.sources.tables import read_table
+from feedprep.sources.tables import read_table, table_path
 
 ORDERS = "funnel_orders"
 START = dt.date(2022, 1, 1)
@@ -508,8 +508,6 @@ def sales_null_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_sales_where_job(spark: SparkSession, root: str) -> DataFrame:
     """Cancelled documents (exact status) with three columns, at the scan."""
-    from feedprep.sources.tables import table_path
-
     return scan_where(
         spark,
         table_path(root, ORDERS),
