@@ -150,3 +150,14 @@ def test_scan_csv_rejects_missing_and_empty(spark):
     write_csv(spark.createDataFrame([], "a string"), path)
     with pytest.raises(EmptyInputError):
         scan_csv(spark, path, spark.createDataFrame([], "a string").schema)
+
+
+def test_work_paths_live_under_the_checkpoint_folder(spark):
+    from feedprep.session import checkpoint_root, work_path
+
+    root = checkpoint_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        assert root == configured.rstrip("/")
+    a, b = work_path(spark, "x"), work_path(spark, "x")
+    assert a != b and a.startswith(root + "/x-") and b.startswith(root + "/x-")
