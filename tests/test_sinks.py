@@ -161,3 +161,13 @@ def test_work_paths_live_under_the_checkpoint_folder(spark):
         assert root == configured.rstrip("/")
     a, b = work_path(spark, "x"), work_path(spark, "x")
     assert a != b and a.startswith(root + "/x-") and b.startswith(root + "/x-")
+
+
+def test_refresh_is_idempotent(spark):
+    root = fresh("idempotent")
+    docs = funnel(spark, [("a", "S1", "Online", 1), ("b", None, None, None), ("b2", None, None, None)])
+    collection.refresh_collection(docs, root)
+    first = sorted(collection.read_collection(spark, root).collect(), key=str)
+    collection.refresh_collection(docs, root)
+    assert sorted(collection.read_collection(spark, root).collect(), key=str) == first == sorted(docs.collect(), key=str)
+    assert collection.current_version(spark, root) == 2
