@@ -168,3 +168,8 @@ def test_expand_days_and_weeks(spark):
     assert days == [dt.date(2024, 1, 6) + dt.timedelta(days=k) for k in range(4)]
     weeks = [r.week for r in intervals.expand_weeks(df, "s", "e").collect()]
     assert weeks == [dt.date(2024, 1, 7), dt.date(2024, 1, 14)]
+
+
+def test_sort_by_date_puts_nulls_last(spark):
+    df = spark.createDataFrame([(dt.date(2024, 1, 3),), (None,), (dt.date(2024, 1, 1),)], "d date")
+    assert [r.d for r in ranking.sort_by_date(df, "d").collect()] == [dt.date(2024, 1, 1), dt.date(2024, 1, 3), None]
