@@ -68,6 +68,26 @@ allow http://theatre.example/fr/55
 allow https://other-things.example/en/221
 allow http://atlas.example/es/83
 allow https://www.handmade.example/en/12
+allow http://village-news.example/en/61
+allow https://parliament.example/en/8
+allow http://football.example/de/5
+allow https://www.city-maps.example/en/2
+allow http://birdsong.example/en/44
+allow https://poets-corner.example/en/7
+allow http://pottery.example/fr/6
+allow https://cinema.example/es/4
+allow http://council-minutes.example/en/301
+allow https://chemistry.example/de/33
+allow http://cats-and-dogs.example/en/9
+allow https://m.cycling.example/fr/3
+allow http://orchestra.example/en/31
+allow https://mountains.example/de/1
+allow http://local-government.example/en/18
+allow https://spanish-grammar.example/es/9
+allow http://castle-tours.example/en/5
+allow https://community-centre.example/en/4
+allow http://painting.example/fr/2
+allow https://planets.example/en/88
 block http://cheap-pills-online.example/en/450
 block https://www.buy-cheap-viagra.example/order/176
 block http://discount-pills.example/fr/680
@@ -85,6 +105,17 @@ block https://replica-watches-cheap.example/shop/9
 block http://xxx-live-cams.example/en/hot
 block https://adult-xxx-videos.example/de/14
 block http://blog.adult-chat.example/en/533
+block http://pills.example/de/8
+block http://cheap.example/en/2
+block http://spam.example/fr/9
+block http://casino.example/en/4
+block http://xxx.example/es/6
+block http://adult.example/en/7
+block http://poker.example/de/1
+block http://fast-loans.example/en/5
+block http://www.warez.example/fr/3
+block http://100-pills.example/de/44
+block http://cheap-smokes.example/en/301
 block http://cheap-handbags.example/en/31
 block http://buy-cheap-followers.example/en/18
 block http://hot-singles-xxx.example/chat
@@ -159,7 +190,7 @@ def train_url_classifier(labelled: DataFrame) -> PipelineModel:
     rows = labelled.select(url_host(F.col("url")).alias("host"), url_part(F.col("url"), 2).alias("path"), "verdict")
     rows = add_sequences(rows, "host", "path").withColumn("label", (F.col("verdict") == BLOCK).cast("double"))
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=SLOTS, binary=True)
-    model = LogisticRegression(regParam=0.002, maxIter=60).fit(hashing.transform(rows))
+    model = LogisticRegression(regParam=0.02, maxIter=60).fit(hashing.transform(rows))
     return PipelineModel([hashing, model])
 
 
