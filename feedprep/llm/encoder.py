@@ -9,6 +9,8 @@ numbers, each distinct part is encoded once, and the ids are gathered.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +24,8 @@ CUT = "\x00"
 UNUSUAL = r"[\x00-\x08\x0b-\x0c\x0e-\x1f\x{7f}-\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{206f}\x{3000}\x{feff}]"
 #: Longest part worth remembering, in characters.
 CACHED_CHARS = 32
+#: Texts encoded at once, and words merged at once: both bound the memory.
+ROWS, MERGED = 4000, 20_000
 
 
 class BatchEncoder:
@@ -32,7 +36,7 @@ class BatchEncoder:
     move forward again.
     """
 
-    def __init__(self, path: str, cache_size: int = 600_000):
+    def __init__(self, path: str, cache_size: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.cache_size = cache_size
@@ -40,24 +44,35 @@ class BatchEncoder:
         self.old: dict[str, bytes] = {}
 
     def _merge(self, parts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.asarray(e.ids, "<u4").tobytes() for e in found]
+        out: list[bytes] = []
+        for i in range(0, len(parts), MERGED):
+            found = self.tokenizer.encode_batch_fast(parts[i : i + MERGED], add_special_tokens=False)
+            out += [np.asarray(e.ids, "<u4").tobytes() for e in found]
+        return out
 
     def _lookup(self, parts: list[str]) -> list[bytes]:
         """Ids of distinct parts, from memory where they are known."""
         if len(self.young) > self.cache_size:
             self.old, self.young = self.young, {}
-        young, old = self.young, self.old
-        known = {p: old[p] for p in parts if p not in young and p in old} if old else {}
-        new = [p for p in parts if p not in young and p not in known]
-        known.update(zip(new, self._merge(new), strict=True))
-        ids = [young[p] if p in young else known[p] for p in parts]
-        young.update((p, i) for p, i in known.items() if len(p) <= CACHED_CHARS)
+        ids = list(map(self.young.get, parts))
+        unknown = [i for i, found in enumerate(ids) if found is None]
+        for i in unknown:
+            ids[i] = self.old.get(parts[i])
+        new = [i for i in unknown if ids[i] is None]
+        for i, found in zip(new, self._merge([parts[i] for i in new]), strict=True):
+            ids[i] = found
+        self.young.update((parts[i], ids[i]) for i in unknown if len(parts[i]) <= CACHED_CHARS)
         return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text starts in it (one more
         entry than texts). A null text has no ids."""
+        found = [self._encode(texts.slice(i, ROWS)) for i in range(0, len(texts), ROWS)]
+        sizes = np.concatenate([[0], *[n for _, n in found]])
+        return np.concatenate([np.empty(0, "<u4"), *[ids for ids, _ in found]]), np.cumsum(sizes, dtype=np.int64)
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one array, and how many each text has."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = pc.match_substring_regex(texts, UNUSUAL)
         cut = pc.replace_substring_regex(texts, r"([ \t\n\r]+)", f"{CUT}\\1")
@@ -75,4 +90,11 @@ class BatchEncoder:
         starts = np.concatenate(([0], np.cumsum(sizes)))[codes]
         taken = np.concatenate(([0], np.cumsum(sizes[codes])))
         out = pool[np.repeat(starts - taken[:-1], sizes[codes]) + np.arange(taken[-1])]
-        return out, taken[at]
+        return out, np.diff(taken[at])
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> BatchEncoder:
+    """The encoder of this Python worker, kept from task to task so that the
+    words of earlier tasks are known."""
+    return BatchEncoder(path)

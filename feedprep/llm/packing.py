@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedprep.llm.encoder import BatchEncoder
+from feedprep.llm.encoder import shared_encoder
 from feedprep.session import stage
 from feedprep.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, tokens: int, end_id: int) -> D
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BatchEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         slot = TaskContext.get().partitionId() * 7919
         for batch in batches:
             ids, at = encoder.encode(batch.column(1))

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedprep.llm.encoder import BatchEncoder
+from feedprep.llm.encoder import shared_encoder
 from feedprep.session import work_path
 from feedprep.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BatchEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         part, shard = TaskContext.get().partitionId(), 0
         ids, sizes, names, held = [], [], [], 0
 
