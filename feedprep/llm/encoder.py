@@ -9,23 +9,25 @@ numbers, each distinct part is encoded once, and the ids are gathered.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Marks the cuts; a text that holds it is encoded in one piece.
-CUT = "\x00"
+#: White space that a text is cut before.
+BLANKS = np.isin(np.arange(256), list(b" \t\n\r"))
 #: Control characters, and white space other than blank, tab and line ends:
 #: regular-expression engines disagree on some of them and others could join
 #: a run of plain white space, so such a text is encoded in one piece.
 UNUSUAL = r"[\x00-\x08\x0b-\x0c\x0e-\x1f\x{7f}-\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{206f}\x{3000}\x{feff}]"
 #: Longest part worth remembering, in characters.
 CACHED_CHARS = 32
-#: Texts encoded at once, and words merged at once: both bound the memory.
-ROWS, MERGED = 4000, 20_000
+#: Bytes of text encoded at once, and parts merged at once: both bound the memory.
+TEXT_BYTES, MERGED = 4_000_000, 5000
 
 
 class BatchEncoder:
@@ -36,7 +38,7 @@ class BatchEncoder:
     move forward again.
     """
 
-    def __init__(self, path: str, cache_size: int = 400_000):
+    def __init__(self, path: str, cache_size: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.cache_size = cache_size
@@ -67,27 +69,37 @@ class BatchEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text starts in it (one more
         entry than texts). A null text has no ids."""
-        found = [self._encode(texts.slice(i, ROWS)) for i in range(0, len(texts), ROWS)]
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        before = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // TEXT_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(before)) + 1).tolist(), len(texts)]
+        found = [self._encode(texts.slice(a, b - a)) for a, b in pairwise(cuts)]
         sizes = np.concatenate([[0], *[n for _, n in found]])
-        return np.concatenate([np.empty(0, "<u4"), *[ids for ids, _ in found]]), np.cumsum(sizes, dtype=np.int64)
+        return np.concatenate([ids for ids, _ in found]), np.cumsum(sizes, dtype=np.int64)
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and how many each text has."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = pc.match_substring_regex(texts, UNUSUAL)
-        cut = pc.replace_substring_regex(texts, r"([ \t\n\r]+)", f"{CUT}\\1")
-        parts = pc.split_pattern(pc.if_else(whole, "", cut), CUT)
-        coded = parts.flatten().dictionary_encode()
+        cut = pa.concat_arrays([pc.if_else(whole, "", texts)])
+        whole = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        _, offsets, data = cut.buffers()
+        ends = np.frombuffer(offsets, np.int64)[: len(cut) + 1]
+        # A part starts at each run of white space and at each text.
+        blank = BLANKS[np.frombuffer(data or b"", np.uint8)[: ends[-1]]]
+        first = blank.copy()
+        first[1:] &= ~blank[:-1]
+        first[ends[:-1][np.diff(ends) > 0]] = True
+        first = np.flatnonzero(first)
+        spans = pa.py_buffer(np.append(first, ends[-1]))
+        coded = pa.Array.from_buffers(pa.large_string(), len(first), [None, spans, data]).dictionary_encode()
         ids = self._lookup(coded.dictionary.to_pylist())
-        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
-            ids.append(self._merge([texts[int(i)].as_py()])[0])
-        sizes = np.array([len(b) // 4 for b in ids], np.int64)
+        # A text encoded in one piece is a single part.
+        at = np.searchsorted(first, ends)
+        codes = np.insert(coded.indices.to_numpy(), at[whole], np.arange(len(ids), len(ids) + len(whole)))
+        at[1:] += np.cumsum(np.bincount(whole, minlength=len(texts)))
+        ids += [self._merge([texts[i].as_py()])[0] for i in whole.tolist()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         pool = np.frombuffer(b"".join(ids), "<u4")
-        codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        at = np.asarray(parts.offsets, dtype=np.int64)
-        # A text encoded in one piece stands as a single empty part.
-        codes[at[:-1][whole.to_numpy(zero_copy_only=False)]] = np.arange(len(coded.dictionary), len(ids))
-        starts = np.concatenate(([0], np.cumsum(sizes)))[codes]
+        starts = (np.cumsum(sizes) - sizes)[codes]
         taken = np.concatenate(([0], np.cumsum(sizes[codes])))
         out = pool[np.repeat(starts - taken[:-1], sizes[codes]) + np.arange(taken[-1])]
         return out, np.diff(taken[at])
@@ -96,5 +108,6 @@ class BatchEncoder:
 @lru_cache(maxsize=1)
 def shared_encoder(path: str) -> BatchEncoder:
     """The encoder of this Python worker, kept from task to task so that the
-    words of earlier tasks are known."""
+    words of earlier tasks are known. A Spark task has one core to work with."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return BatchEncoder(path)
