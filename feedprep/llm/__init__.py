@@ -15,6 +15,7 @@ tables of a folder:
 * ``context_tree``   -- text likelihood under a byte-level context tree
 * ``licences``       -- licence notices recognised from their sentences
 
-``encoder`` is shared by the two tokenising modules. Nothing else in the
+``encoder`` is shared by the two tokenising modules, ``batches`` by all that
+read texts in Python. Nothing else in the
 library imports this package.
 """

@@ -1,0 +1,20 @@
+"""How many texts are handed to Python at once.
+
+By default Spark sends ten thousand rows in one batch, which is right for short
+columns. Whole documents run to megabytes, so here a batch is limited by its
+bytes and an executor's memory doesn't depend on how long texts are.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs`` itself; its session gets the limit unless it has one."""
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_SETTING, "") == "":
+        conf.set(BATCH_SETTING, BATCH_BYTES)
+    return docs
