@@ -15,6 +15,5 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 def in_small_batches(docs: DataFrame) -> DataFrame:
     """``docs`` itself; its session gets the limit unless it has one."""
     conf = docs.sparkSession.conf
-    if conf.get(BATCH_SETTING, "") == "":
-        conf.set(BATCH_SETTING, BATCH_BYTES)
+    conf.set(BATCH_SETTING, conf.get(BATCH_SETTING, BATCH_BYTES))
     return docs
