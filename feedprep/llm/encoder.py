@@ -27,7 +27,7 @@ UNUSUAL = r"[\x00-\x08\x0b-\x0c\x0e-\x1f\x{7f}-\x{a0}\x{1680}\x{180e}\x{2000}-\x
 #: Longest part worth remembering, in characters.
 CACHED_CHARS = 32
 #: Bytes of text encoded at once, and parts merged at once: both bound the memory.
-TEXT_BYTES, MERGED = 4_000_000, 5000
+TEXT_BYTES, MERGED = 2_000_000, 5000
 
 
 class BatchEncoder:
@@ -38,7 +38,7 @@ class BatchEncoder:
     move forward again.
     """
 
-    def __init__(self, path: str, cache_size: int = 300_000):
+    def __init__(self, path: str, cache_size: int = 100_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.cache_size = cache_size
