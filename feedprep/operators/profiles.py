@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedprep.operators.columns import quoted
-from feedprep.session import stage
 
 # log2 of the sketch's bucket count: relative standard error about 0.8%.
 HLL_LG_K = 14
@@ -77,41 +76,36 @@ def null_counts(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(per_col), F.col("__rows").cast("long").alias("rows"))
 
 
-# Largest number of candidate fingerprints shipped to every task; beyond it
-# the candidate filter is a shuffled semi-join.
-BROADCAST_FINGERPRINTS = 2_000_000
+def _exact_text(c: Column, dtype: T.DataType) -> Column:
+    """Text that equal values share and different values don't."""
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)  # -0.0 equals 0.0
+    if isinstance(dtype, T.BinaryType):
+        return F.hex(c)
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    return c.cast("string")
 
 
-def _fingerprint(cols) -> Column:
-    # Two 64-bit hashes over the columns in opposite orders: a 128-bit
-    # fingerprint, used only to find candidates, never to decide equality.
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(*reversed(cols)).alias("h2"))
+def row_digest(df: DataFrame, names: Sequence[str]) -> Column:
+    """SHA-256 of the named columns' values. Each value is written with its
+    length before it and null as ``-``, so no two rows share an encoding."""
+    texts = [_exact_text(quoted(n), df.schema[n].dataType) for n in names]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
 
 
-def duplicate_groups(
-    df: DataFrame, id_col: str, extra: Sequence[Column] = (), broadcast_limit: int = BROADCAST_FINGERPRINTS
-) -> DataFrame:
-    """Groups of rows equal in every column but ``id_col`` (null equals null).
+def duplicate_groups(df: DataFrame, id_col: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Groups of two or more rows equal in every column but ``id_col`` (null
+    equals null): ``kept_id`` (smallest id), ``copies`` and the columns of
+    ``carry``.
 
-    Returns the grouping columns, ``kept_id`` (smallest id) and ``copies``
-    for groups of two or more. Exact, in three steps so that wide rows are
-    not all shuffled: (1) count fingerprints (only the fingerprint crosses
-    the network, folded per task); (2) keep rows whose fingerprint occurs
-    twice or more, with a broadcast semi-join when the candidate count is
-    within ``broadcast_limit`` and a shuffled one beyond it; (3) group the
-    candidates by their full values, so a fingerprint collision can never
-    merge different rows.
+    One pass: rows are grouped by a digest of their values, so only the
+    digest, the id and the carried columns cross the network, folded per task
+    first.
     """
-    names = [c for c in df.columns if c != id_col]
-    others = [quoted(c) for c in names]
-    keyed = df.withColumn("__fp", _fingerprint(others))
-    counts = keyed.groupBy("__fp").agg(F.count(F.lit(1)).alias("__n"))
-    # Staged once, so counting and joining do not both recompute step 1.
-    candidates = stage(counts.where(F.col("__n") >= 2).select("__fp"), "duplicate_fingerprints")
-    n_candidates = candidates.count()
-    side = F.broadcast(candidates) if n_candidates <= broadcast_limit else candidates
-    rows = keyed.join(side, "__fp", "left_semi")
-    grouped = rows.groupBy(*others).agg(
-        F.min(quoted(id_col)).alias("kept_id"), F.count(F.lit(1)).alias("copies"), *extra
+    digest = row_digest(df, [c for c in df.columns if c != id_col]).alias("__digest")
+    narrow = df.select(digest, quoted(id_col).alias("__id"), *[quoted(c) for c in carry])
+    groups = narrow.groupBy("__digest").agg(
+        F.min("__id").alias("kept_id"), F.count(F.lit(1)).alias("copies"), *[F.min(quoted(c)).alias(c) for c in carry]
     )
-    return grouped.where(F.col("copies") >= 2)
+    return groups.where(F.col("copies") >= 2).drop("__digest")

@@ -2,12 +2,10 @@
 documents, the weekly feed refreshed from a batch, and the collection
 jobs (refresh, append, truncate).
 
-Persistent tables are Parquet folders partitioned so a change rewrites only
-what it touches: the order table by a hash bucket of the order key, the
-weekly store by week. Touched partitions are found from the batch (one
-small distinct list), read, merged, checkpointed to the shared checkpoint
-folder as Parquet (so the merge no longer reads the files it replaces)
-and written back with dynamic partition overwrite.
+Both tables take a batch as new files and leave the stored ones alone, so a
+batch costs what it holds and a failed write changes nothing. Readers put the
+batches together (newest document per order, summed counts per week), and a
+``compact_*`` job writes that result to a fresh table once in a while.
 """
 
 from __future__ import annotations
@@ -21,14 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedprep import schemas
+from feedprep.operators.columns import quoted
 from feedprep.plans.sales import ORDER_NO, P90_DATE, SALES_KEYS, START, WEEKLY_SALES_SCHEMA, weekly_sales_counts
-from feedprep.session import checkpoint_root, stage, work_path
+from feedprep.session import work_path
 from feedprep.sources import collection
+from feedprep.sources.snapshots import replace_partition
 from feedprep.sources.tables import read_table
 
 log = logging.getLogger("feedprep")
 
-ORDER_BUCKETS = 64
 _LONG_MIN = -(2**63)
 
 
@@ -49,98 +48,72 @@ def _read_existing(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    # Clustering by the partition column writes one file per partition
-    # instead of one per partition and task.
-    writer = df.repartition(F.col(partition_col)).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+def _recency(modified_col: str, id_col: str) -> Column:
+    """Orders documents of one key: later modified wins (null oldest), then
+    the larger id."""
+    return F.struct(F.coalesce(F.col(modified_col), F.lit(_LONG_MIN)).alias("modified"), F.col(id_col).alias("id"))
+
+
+def latest_per_order(docs: DataFrame, modified_col: str = "funnel_last_modified", id_col: str = "_id") -> DataFrame:
+    """One document per order key, the newest, with all its columns unchanged.
+
+    ``max_by`` has a map-side partial step, so an order with very many
+    revisions is reduced per task before the shuffle.
+    """
+    keyed = docs.select(order_key().alias("__key"), F.struct(*[quoted(c) for c in docs.columns]).alias("__doc"))
+    rank = _recency(f"__doc.{modified_col}", f"__doc.{id_col}")
+    newest = keyed.where(F.col("__key").isNotNull()).groupBy("__key").agg(F.max_by("__doc", rank).alias("__doc"))
+    return newest.select("__doc.*")
 
 
 def upsert_latest_orders(
-    batch: DataFrame,
-    target: str,
-    buckets: int = ORDER_BUCKETS,
-    modified_col: str = "funnel_last_modified",
-    id_col: str = "_id",
+    batch: DataFrame, target: str, modified_col: str = "funnel_last_modified", id_col: str = "_id"
 ) -> dict:
-    """Merge documents into the order table at ``target``: one row per order
-    key, the document with the latest modification time winning (null
-    oldest), ties going to the larger id, and an equal stored row kept.
-
-    Returns the number of keys inserted and updated. Re-running a batch
-    changes nothing. The merge is a grouped ``max_by`` with a map-side
-    partial step, so an order with very many revisions is reduced per task
-    before the shuffle. ``buckets`` sets both the rewrite granularity and the
-    write parallelism; size it so one bucket holds about a gigabyte.
+    """Merge documents into the order table at ``target``.
+
+    The batch's newest document per order is added if it beats what the table
+    holds for that order; of the table only key, time and id are read. Returns
+    the number of orders inserted and updated. Re-running a batch adds nothing.
     """
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    cols = batch.columns
-    keyed = batch.withColumn("__key", order_key()).where(F.col("__key").isNotNull())
-    keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64("__key"), F.lit(buckets)).cast("int"))
-    touched = [r[0] for r in keyed.select("_bucket").distinct().collect()]
-    if not touched:
-        return {"inserted": 0, "updated": 0}
-    stored_schema = T.StructType(list(batch.schema.fields) + [T.StructField("_bucket", T.IntegerType())])
-    rank = F.struct(F.coalesce(F.col(modified_col), F.lit(_LONG_MIN)), F.col(id_col), F.col("__old"))
-    winner = F.max_by(F.struct(*[F.col(c) for c in cols], F.col("__old")), rank).alias("__w")
-    existing = _read_existing(spark, target, stored_schema)
+    fresh = latest_per_order(batch, modified_col, id_col).withColumns({"__key": order_key(), "__rank": _recency(modified_col, id_col)})
+    existing = _read_existing(spark, target, batch.schema)
     if existing is None:
-        # First load: nothing stored is read, so the winners go straight in.
-        fresh = keyed.withColumn("__old", F.lit(False)).groupBy("_bucket", "__key").agg(winner)
-        obs = Observation("orders_insert")
-        out = fresh.select("_bucket", "__w.*").observe(obs, F.count(F.lit(1)).alias("rows"))
-        _overwrite_partitions(out.select(*cols, "_bucket"), target, "_bucket")
-        log.info("orders %s: %d inserted, 0 updated", target, int(obs.get["rows"]))
-        return {"inserted": int(obs.get["rows"]), "updated": 0}
-    stored = existing.where(F.col("_bucket").isin(*touched))
-    stored = stored.withColumn("__key", order_key()).withColumn("__old", F.lit(True))
-    combined = stored.unionByName(keyed.withColumn("__old", F.lit(False)))
-    merged = combined.groupBy("_bucket", "__key").agg(winner, F.max(F.col("__old")).alias("__had_old"))
-    flat = stage(merged.select("_bucket", "__had_old", "__w.*"), "orders_merge")
-    counts = flat.agg(
-        F.count_if(~F.col("__had_old")).alias("inserted"),
-        F.count_if(F.col("__had_old") & ~F.col("__old")).alias("updated"),
-    ).first()
-    _overwrite_partitions(flat.select(*cols, "_bucket"), target, "_bucket")
+        fresh = fresh.withColumn("__held", F.lit(None).cast(fresh.schema["__rank"].dataType))
+    else:
+        held = existing.groupBy(order_key().alias("__key")).agg(F.max(_recency(modified_col, id_col)).alias("__held"))
+        fresh = fresh.join(held, "__key", "left").where(F.col("__held").isNull() | (F.col("__rank") > F.col("__held")))
+    obs = Observation("orders")
+    new = F.col("__held").isNull()
+    counted = fresh.observe(obs, F.count_if(new).alias("inserted"), F.count_if(~new).alias("updated"))
+    counted.select(*[quoted(c) for c in batch.columns]).write.mode("append").parquet(target)
+    counts = {name: int(obs.get[name]) for name in ("inserted", "updated")}
     log.info("orders %s: %d inserted, %d updated", target, counts["inserted"], counts["updated"])
-    return {"inserted": int(counts["inserted"]), "updated": int(counts["updated"])}
+    return counts
 
 
 def read_orders(spark: SparkSession, target: str, schema: T.StructType = schemas.FUNNEL_ORDERS) -> DataFrame:
-    """The order table without its bucket column."""
-    return spark.read.schema(schema).parquet(target).drop("_bucket")
+    """The order table: one row per order, its newest document."""
+    return latest_per_order(spark.read.schema(schema).parquet(target))
+
 
+def compact_orders(spark: SparkSession, target: str, into: str, schema: T.StructType = schemas.FUNNEL_ORDERS) -> None:
+    """Write the order table without outdated documents to a new folder."""
+    read_orders(spark, target, schema).write.parquet(into)
 
-WEEKLY_STORE_SCHEMA = T.StructType(
-    [f for f in WEEKLY_SALES_SCHEMA.fields if f.name != P90_DATE]
-    + [T.StructField("batch_id", T.StringType()), T.StructField(P90_DATE, T.DateType())]
-)
+
+WEEKLY_STORE_SCHEMA = T.StructType([*WEEKLY_SALES_SCHEMA.fields, T.StructField("batch_id", T.StringType())])
 
 
 def merge_weekly_batch(batch: DataFrame, store: str, batch_id: str, start: dt.date = START) -> int:
-    """Fold a batch of documents into the stored weekly feed at ``store``.
+    """Fold a batch of documents into the stored weekly feed at ``store``;
+    returns the number of keys and weeks that it touches.
 
-    The store keeps each batch's counts per key and week, partitioned by
-    week. Only the weeks the batch touches are rewritten, and a batch's own
-    rows are replaced rather than added to, so re-running a batch changes
-    nothing. Returns the number of weeks rewritten.
+    The store keeps each batch's counts in a partition of their own. Running a
+    batch again replaces that partition whole, also when it has fewer documents
+    than before or none.
     """
-    spark = batch.sparkSession
-    checkpoint_root(spark)
-    counts = stage(weekly_sales_counts(batch, start).withColumn("batch_id", F.lit(batch_id)), "weekly_batch")
-    weeks = [r[0] for r in counts.select(P90_DATE).distinct().collect()]
-    if not weeks:
-        return 0
-    fresh = counts.select(*WEEKLY_STORE_SCHEMA.fieldNames())
-    existing = _read_existing(spark, store, WEEKLY_STORE_SCHEMA)
-    if existing is None:
-        _overwrite_partitions(fresh, store, P90_DATE)
-        return len(weeks)
-    kept = existing.where(F.col(P90_DATE).isin(*weeks) & (F.col("batch_id") != batch_id))
-    merged = stage(kept.unionByName(fresh), "weekly_merge")
-    _overwrite_partitions(merged, store, P90_DATE)
-    return len(weeks)
+    return replace_partition(weekly_sales_counts(batch, start), store, {"batch_id": batch_id})
 
 
 def read_weekly_store(spark: SparkSession, store: str) -> DataFrame:
@@ -150,6 +123,12 @@ def read_weekly_store(spark: SparkSession, store: str) -> DataFrame:
     return summed.where(F.col(ORDER_NO) > 0).select(*WEEKLY_SALES_SCHEMA.fieldNames())
 
 
+def compact_weekly_store(spark: SparkSession, store: str, into: str, batch_id: str = "compacted") -> None:
+    """Sum the batches of a store into one, in a new store. The batches must
+    be finished: a later re-run of one would count its documents again."""
+    replace_partition(read_weekly_store(spark, store), into, {"batch_id": batch_id})
+
+
 def upsert_sales_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge every funnel document into a new order table and return it."""
     target = work_path(spark, "orders")

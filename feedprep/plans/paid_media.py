@@ -282,8 +282,7 @@ def campaign_weekly_spend_job(spark: SparkSession, root: str) -> DataFrame:
 def weekly_media_efficiency_job(spark: SparkSession, root: str) -> DataFrame:
     from feedprep.plans import sales
 
-    feed = sales.weekly_sales(read_table(spark, root, "funnel_orders"), check_input=False)
-    orders = sales.national_weekly_orders(feed)
+    orders = sales.national_weekly_orders(read_table(spark, root, "funnel_orders"))
     return weekly_media_efficiency(_feed(spark, root), orders)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from feedprep.errors import EmptyInputError, MissingColumnsError
 from feedprep.plans import earned_media, events, paid_media, pricing, sales
 from feedprep.plans.audits import required_column_report
-from feedprep.session import work_path
+from feedprep.session import stage, work_path
 from feedprep.sources.snapshots import read_snapshot, write_snapshot
 from feedprep.sources.tables import read_table
 
@@ -72,8 +72,8 @@ def weekly_model_panel(
     weeks = spark.range(1).select(
         F.explode(F.sequence(F.lit(first_week), F.lit(last_week), F.expr("INTERVAL 7 DAYS"))).alias("week")
     )
-    orders = sales.national_weekly_orders(sales.weekly_sales(t["funnel_orders"], check_input=False))
-    active = sales.active_weekly_sales(t["funnel_orders"], sort=False).groupBy(F.col("date").alias("week")).agg(
+    orders = sales.national_weekly_orders(t["funnel_orders"])
+    active = sales.active_order_counts(t["funnel_orders"]).groupBy(F.col("date").alias("week")).agg(
         F.sum("quantity").alias("active_orders")
     )
     media = paid_media.weekly_paid_media(paid_media.paid_media_feed(t["paid_media_rows"], sort=False))
@@ -108,11 +108,11 @@ def weekly_model_panel(
 def build_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Every published feed, built from the raw inputs under ``root``."""
     orders = read_table(spark, root, "funnel_orders")
-    media = paid_media.paid_media_feed(read_table(spark, root, "paid_media_rows"))
+    media = paid_media.paid_media_feed(read_table(spark, root, "paid_media_rows"), sort=False)
     wide = earned_media.earned_media_wide(read_table(spark, root, "coverage_rows"))
     return {
         "weekly_sales": sales.weekly_sales(orders),
-        "active_weekly_sales": sales.active_weekly_sales(orders),
+        "active_weekly_sales": sales.active_weekly_sales(orders, sort=False),
         "paid_media_feed": media,
         "publish_paid_media": paid_media.publish_paid_media(media),
         "event_feed": events.event_feed(events.event_calendar_dates(read_table(spark, root, "calendar_rows"))),
@@ -129,7 +129,8 @@ def publish_all_feeds(
     """Check every feed's required columns, then publish each feed under
     ``out/<feed>`` with the version and run stamp, then write the manifest.
 
-    A missing column stops the run before anything is written. Each feed is
+    A missing column or an empty flagship feed stops the run before anything
+    is published. Each feed is
     one Spark write job whose files appear only at job commit, so a failed
     feed leaves no partial snapshot. Row counts are observed while writing.
     """
@@ -139,6 +140,9 @@ def publish_all_feeds(
         feed, missing = next(iter(problems.items()))
         raise MissingColumnsError(feed, list(missing))
     feeds = build_feeds(spark, root)
+    feeds["weekly_sales"] = stage(feeds["weekly_sales"], "weekly_sales_ready")
+    if feeds["weekly_sales"].isEmpty():
+        raise EmptyInputError("weekly_sales: the feed is empty")
 
     def publish_one(name: str) -> tuple[str, int, int]:
         rows = write_snapshot(feeds[name], f"{out}/{name}", version, run_at)
@@ -149,8 +153,6 @@ def publish_all_feeds(
     # cluster busy while small feeds finish.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         manifest = list(pool.map(publish_one, feeds))
-    if dict((n, r) for n, r, _ in manifest)["weekly_sales"] == 0:
-        raise EmptyInputError("weekly_sales: the feed is empty")
     write_snapshot(spark.createDataFrame(manifest, MANIFEST_SCHEMA), f"{out}/_manifest", version, run_at)
     return read_snapshot(spark, f"{out}/_manifest", MANIFEST_SCHEMA, version, run_at)
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,7 @@ from feedprep.operators.columns import drop_nulls, quoted
 from feedprep.operators.profiles import approx_distinct, duplicate_groups, null_counts
 from feedprep.operators.ranking import latest_values, top_n
 from feedprep.operators.weekly import fill_missing_weeks, weekly_count
-from feedprep.session import work_path
+from feedprep.session import stage, work_path
 from feedprep.sources.csv import read_csv, write_csv
 from feedprep.sources.tables import read_table, table_path
 
@@ -177,15 +177,16 @@ def active_weekly_sales(
 
 
 def write_weekly_sales(feed: DataFrame, path: str) -> int:
-    """Write the feed as a headed CSV folder; fail when it holds no rows.
+    """Write the feed as a headed CSV folder; returns its rows.
 
-    The row count is observed during the write itself.
+    A feed without rows fails before the folder is touched, so the last good
+    one stays.
     """
-    obs = Observation("weekly_sales")
-    write_csv(feed.observe(obs, F.count(F.lit(1)).alias("rows")), path, mode="overwrite")
-    rows = int(obs.get["rows"])
+    ready = stage(feed, "weekly_sales_ready")
+    rows = ready.count()
     if rows == 0:
         raise EmptyInputError("weekly_sales: the feed is empty")
+    write_csv(ready, path, mode="overwrite")
     return rows
 
 
@@ -211,19 +212,27 @@ def active_weekly_sales_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def national_weekly_orders(feed: DataFrame) -> DataFrame:
-    """Sum of the flagship counts per week label."""
-    return feed.groupBy(F.col(P90_DATE).alias("week")).agg(F.sum(ORDER_NO).cast("long").alias("orders"))
+def orders_by(orders: DataFrame, keys: list[str], start: dt.date = START) -> DataFrame:
+    """The flagship feed's orders summed by some of its columns, counted in
+    one step: the feed's own finer groups would hardly shrink the data."""
+    rows = drop_nulls(orders.where(F.col(P90_DATE) >= F.lit(week_start_ms(start))), SALES_KEYS)
+    week = rows.withColumn(P90_DATE, week_ending_from_epoch_ms(P90_DATE))
+    return week.groupBy(*keys).agg(F.count(ORDER_NO).alias("orders")).where(F.col("orders") > 0)
 
 
-def rolling_weekly_sales(feed: DataFrame) -> DataFrame:
+def national_weekly_orders(orders: DataFrame) -> DataFrame:
+    """Counted orders of the flagship feed per week label."""
+    return orders_by(orders, [P90_DATE]).withColumnRenamed(P90_DATE, "week")
+
+
+def rolling_weekly_sales(orders: DataFrame) -> DataFrame:
     """National weekly orders with a trailing four-week total.
 
     Each week's orders are sent to itself and the three following weeks and
     summed there, then kept for weeks present in the feed: a small shuffle
     of weekly totals instead of a window over one unpartitioned series.
     """
-    weekly = national_weekly_orders(feed)
+    weekly = national_weekly_orders(orders)
     spread = weekly.select(
         F.explode(F.array(*[F.date_add("week", 7 * k) for k in range(4)])).alias("week"), "orders"
     )
@@ -231,32 +240,32 @@ def rolling_weekly_sales(feed: DataFrame) -> DataFrame:
     return weekly.join(trailing, "week", "left").select("week", "orders", "orders_4wk")
 
 
-def sales_yoy_weekly(feed: DataFrame) -> DataFrame:
+def sales_yoy_weekly(orders: DataFrame) -> DataFrame:
     """Weekly orders against the same week 52 weeks (364 days) earlier."""
-    weekly = national_weekly_orders(feed)
+    weekly = national_weekly_orders(orders)
     prior = weekly.select(F.date_add("week", 364).alias("week"), F.col("orders").alias("orders_prior"))
     joined = weekly.join(prior, "week", "left")
     ratio = F.when(F.col("orders_prior") != 0, F.col("orders") / F.col("orders_prior"))
     return joined.select("week", "orders", "orders_prior", ratio.cast("double").alias("ratio"))
 
 
-def top_clusters(feed: DataFrame, n: int = 10) -> DataFrame:
+def top_clusters(orders: DataFrame, n: int = 10) -> DataFrame:
     """Clusters with the most counted orders; ties by cluster byte order."""
-    per = feed.groupBy(F.col("blk_cluster").alias("cluster")).agg(F.sum(ORDER_NO).cast("long").alias("orders"))
+    per = orders_by(orders, ["blk_cluster"]).withColumnRenamed("blk_cluster", "cluster")
     ranked = top_n(per, [F.col("orders").desc(), F.col("cluster").asc()], n)
     return ranked.select("rank", "cluster", "orders")
 
 
 def rolling_weekly_sales_job(spark: SparkSession, root: str) -> DataFrame:
-    return rolling_weekly_sales(weekly_sales(_orders(spark, root), check_input=False))
+    return rolling_weekly_sales(_orders(spark, root))
 
 
 def sales_yoy_weekly_job(spark: SparkSession, root: str) -> DataFrame:
-    return sales_yoy_weekly(weekly_sales(_orders(spark, root), check_input=False))
+    return sales_yoy_weekly(_orders(spark, root))
 
 
 def top_clusters_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_clusters(weekly_sales(_orders(spark, root), check_input=False))
+    return top_clusters(_orders(spark, root))
 
 
 def normalized_status(c: str = STATUS):
@@ -361,7 +370,7 @@ def sales_quarantine(orders: DataFrame) -> DataFrame:
 
 def duplicate_sales_documents(orders: DataFrame) -> DataFrame:
     """Documents inserted more than once: equal in all fields but ``_id``."""
-    groups = duplicate_groups(orders, "_id")
+    groups = duplicate_groups(orders, "_id", [ORDER_NO])
     return groups.select("kept_id", "copies", F.col(ORDER_NO).alias("so_no"))
 
 
@@ -418,12 +427,11 @@ def csv_round_trip(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     return read_csv(df.sparkSession, path, schema)
 
 
-def weekly_sales_by_state(feed: DataFrame) -> DataFrame:
+def weekly_sales_by_state(orders: DataFrame) -> DataFrame:
     """Weekly orders of the flagship feed per state label (exact text), the
     regional split of the sales input."""
-    return feed.groupBy(F.col(P90_DATE).alias("week"), F.col("blk_state").alias("state")).agg(
-        F.sum(ORDER_NO).cast("long").alias("orders")
-    )
+    counts = orders_by(orders, [P90_DATE, "blk_state"])
+    return counts.select(F.col(P90_DATE).alias("week"), F.col("blk_state").alias("state"), "orders")
 
 
 LATE_REVISION_MS = 90 * 86_400_000
@@ -452,7 +460,7 @@ def order_revision_counts(orders: DataFrame) -> DataFrame:
 
 
 def weekly_sales_by_state_job(spark: SparkSession, root: str) -> DataFrame:
-    return weekly_sales_by_state(weekly_sales(_orders(spark, root), check_input=False))
+    return weekly_sales_by_state(_orders(spark, root))
 
 
 def late_revisions_monthly_job(spark: SparkSession, root: str) -> DataFrame:

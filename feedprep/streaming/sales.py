@@ -1,12 +1,8 @@
 """Streaming sales feeds and the streamed landing of funnel documents.
 
-The weekly counts are a streaming aggregation whose state (one row per key
-and week) lives in the checkpoint; each micro-batch's changed counts are
-written into a result table partitioned by week, replacing those keys'
-rows. A replayed micro-batch writes the same rows again, so the result is
-exactly-once. There is no watermark: a late document for an old week must
-still be counted, so state grows with the number of key-week groups (not
-with the number of documents).
+Every micro-batch is counted on its own and stored under its number, so no
+state is kept between batches, however late a document is. A batch that is
+replayed after a failure replaces its own counts; readers sum the batches.
 """
 
 from __future__ import annotations
@@ -14,17 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedprep import schemas
-from feedprep.functions.dates import epoch_ms_of, week_start_ms
-from feedprep.operators.columns import drop_nulls
-from feedprep.plans import sales
-from feedprep.session import checkpoint_root, stage
-
-ORDER_BUCKETS = 64
+from feedprep.plans import orders, sales
+from feedprep.sources.snapshots import replace_partition
 
 
 def read_document_stream(
@@ -54,29 +46,6 @@ def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame |
         raise
 
 
-def upsert_by_key(batch: DataFrame, table: str, keys: list[str], partition_col: str, schema: T.StructType) -> None:
-    """Replace the rows of ``table`` whose key appears in ``batch``.
-
-    Only the partitions holding the batch's keys are read and rewritten; the
-    merged rows are staged as a Parquet copy first so the write never reads
-    the files it replaces.
-    """
-    spark = batch.sparkSession
-    parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not parts:
-        return
-    current = _exists(spark, table, schema)
-    merged = batch.select(*schema.fieldNames())
-    if current is not None:
-        kept = current.where(F.col(partition_col).isin(*parts)).join(
-            batch.select(*keys), keys, "left_anti"
-        )
-        # Staged, so the write below does not read the files it replaces.
-        merged = stage(kept.select(*schema.fieldNames()).unionByName(merged), "stream_merge")
-    merged = merged.repartition(F.col(partition_col))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table)
-
-
 def _once(fn):
     """Wrap a micro-batch writer so the batch is computed once even though
     the writer runs several actions on it (the batch of a stateful query
@@ -101,83 +70,32 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
-COUNT_SCHEMA = T.StructType(
-    [f for f in sales.WEEKLY_SALES_SCHEMA.fields if f.name != sales.P90_DATE]
-    + [T.StructField(sales.P90_DATE, T.DateType())]
-)
-
-
-def windowed_weekly_counts(
-    rows: DataFrame,
-    keys: list[str],
-    date_col: str,
-    week_col: str,
-    value_col: str,
-    out_col: str,
-    max_lateness_weeks: int,
-) -> DataFrame:
-    """Weekly counts as an event-time aggregation with a watermark.
-
-    Weeks are Monday-aligned 7-day windows over the epoch-ms instant in
-    ``date_col`` (the epoch began on a Thursday, so windows start 4 days
-    later), labelled by their Sunday with time-zone-free arithmetic. State
-    of a week older than the watermark is evicted; documents arriving later
-    than that are not counted.
-    """
-    timed = rows.withColumn("__event", F.timestamp_millis(date_col))
-    timed = timed.withWatermark("__event", f"{7 * max_lateness_weeks} days")
-    grouped = timed.groupBy(*keys, F.window("__event", "7 days", startTime="4 days").alias("__w")).agg(
-        F.count(value_col).alias(out_col)
-    )
-    end_day = F.floor(F.unix_micros(F.col("__w.end")) / F.lit(86_400_000_000)).cast("int")
-    return grouped.select(*keys, F.date_from_unix_date(end_day - 1).alias(week_col), out_col)
-
-
-def _weekly_counts_with_lateness(docs: DataFrame, start: dt.date, max_lateness_weeks: int) -> DataFrame:
-    rows = docs.where(F.col(sales.P90_DATE) >= F.lit(week_start_ms(start)))
-    rows = drop_nulls(rows, sales.SALES_KEYS)
-    return windowed_weekly_counts(
-        rows, sales.SALES_KEYS, sales.P90_DATE, sales.P90_DATE, sales.ORDER_NO, sales.ORDER_NO, max_lateness_weeks
-    )
-
-
 def stream_weekly_sales(
     spark: SparkSession,
     source: str,
-    table: str,
+    store: str,
     checkpoint: str,
     glob: str | None = None,
     files_per_batch: int | None = None,
     start: dt.date = sales.START,
     available_now: bool = True,
-    max_lateness_weeks: int | None = None,
 ):
-    """Keep the flagship weekly counts in ``table`` as documents arrive.
+    """Keep the flagship weekly counts in ``store`` as documents arrive.
 
     With ``available_now`` the query processes what has arrived and stops;
-    running it again later resumes from the checkpoint. By default every
-    late document is counted, so state holds one row per key and week ever
-    seen; ``max_lateness_weeks`` bounds the state with a watermark instead,
-    and documents later than that are not counted.
+    running it again later resumes from the checkpoint.
     """
-    checkpoint_root(spark)
     docs = read_document_stream(spark, source, glob=glob, files_per_batch=files_per_batch)
-    if max_lateness_weeks is None:
-        counts = sales.weekly_sales_counts(docs, start)
-    else:
-        counts = _weekly_counts_with_lateness(docs, start, max_lateness_weeks)
-    keys = sales.SALES_KEYS + [sales.P90_DATE]
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(batch, table, keys, sales.P90_DATE, COUNT_SCHEMA)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        orders.merge_weekly_batch(batch, store, str(batch_id), start)
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(_once(write)), checkpoint, available_now)
+    return _run(docs.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def read_weekly_sales_table(spark: SparkSession, table: str) -> DataFrame:
+def read_weekly_sales_table(spark: SparkSession, store: str) -> DataFrame:
     """The streamed flagship feed: non-zero counts in the feed's columns."""
-    rows = spark.read.schema(COUNT_SCHEMA).parquet(table)
-    return rows.where(F.col(sales.ORDER_NO) > 0).select(*sales.WEEKLY_SALES_SCHEMA.fieldNames())
+    return orders.read_weekly_store(spark, store)
 
 
 ACTIVE_COUNT_SCHEMA = T.StructType(
@@ -189,6 +107,7 @@ ACTIVE_COUNT_SCHEMA = T.StructType(
         T.StructField("funn_monthcontractperiod", T.DoubleType()),
         T.StructField("quantity", T.LongType()),
         T.StructField("date", T.DateType()),
+        T.StructField("batch_id", T.StringType()),
     ]
 )
 
@@ -196,63 +115,58 @@ ACTIVE_COUNT_SCHEMA = T.StructType(
 def stream_active_counts(
     spark: SparkSession,
     source: str,
-    table: str,
+    store: str,
     checkpoint: str,
     glob: str | None = None,
     files_per_batch: int | None = None,
     start: dt.date = sales.START,
     available_now: bool = True,
-    max_lateness_weeks: int | None = None,
 ):
-    """Keep the active-order counts per raw keys and week in ``table``
-    (``max_lateness_weeks`` as in :func:`stream_weekly_sales`)."""
-    checkpoint_root(spark)
+    """Keep the active-order counts per raw keys and week in ``store``."""
     docs = read_document_stream(spark, source, glob=glob, files_per_batch=files_per_batch)
-    if max_lateness_weeks is None:
-        counts = sales.active_order_counts(docs, start)
-    else:
-        active = docs.where(
-            (F.col(sales.STATUS) == "Active") & (F.col(sales.CREATE_DATE) >= F.lit(epoch_ms_of(start)))
-        )
-        counts = windowed_weekly_counts(
-            drop_nulls(active, sales.ACTIVE_KEYS), sales.ACTIVE_KEYS, sales.CREATE_DATE, "date", sales.ORDER_NO,
-            "quantity", max_lateness_weeks,
-        )
-    keys = sales.ACTIVE_KEYS + ["date"]
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(batch, table, keys, "date", ACTIVE_COUNT_SCHEMA)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace_partition(sales.active_order_counts(batch, start), store, {"batch_id": str(batch_id)})
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(_once(write)), checkpoint, available_now)
+    return _run(docs.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def read_active_weekly_sales(spark: SparkSession, table: str) -> DataFrame:
+def read_active_weekly_sales(spark: SparkSession, store: str) -> DataFrame:
     """The active-orders feed from the streamed counts: gaps filled, labels
     cleaned, contracts named, ordered by week."""
-    counts = spark.read.schema(ACTIVE_COUNT_SCHEMA).parquet(table)
+    batches = spark.read.schema(ACTIVE_COUNT_SCHEMA).parquet(store)
+    counts = batches.groupBy(*sales.ACTIVE_KEYS, "date").agg(F.sum("quantity").alias("quantity"))
     return sales.finish_active_weekly_sales(counts)
 
 
-def ingest_batch(batch: DataFrame, collection: str, buckets: int = ORDER_BUCKETS) -> None:
+def arrival_month(c: str = "_id") -> Column:
+    """The month of creation that a document id carries in its first eight
+    hex digits (seconds since 1970), as yyyy-MM. A replayed document falls in
+    the same month, whatever its other columns say."""
+    seconds = F.conv(F.substring(c, 1, 8), 16, 10).cast("long")
+    month = F.date_from_unix_date((F.coalesce(seconds, F.lit(0)) / 86_400).cast("int"))
+    return F.date_format(month, "yyyy-MM")
+
+
+def ingest_batch(batch: DataFrame, collection: str) -> None:
     """Append the batch's documents whose ``_id`` the collection lacks.
 
-    Documents are de-duplicated by ``_id`` within the batch and checked
-    against only the collection partitions (hash buckets of ``_id``) the
-    batch touches, so a replayed file or batch lands nothing twice.
+    Documents are de-duplicated by ``_id`` within the batch and compared only
+    with the ids of the months that the batch touches, so a replayed file or
+    batch lands nothing twice and the cost follows the batch.
     """
     spark = batch.sparkSession
-    docs = batch.dropDuplicates(["_id"]).withColumn(
-        "_bucket", F.pmod(F.xxhash64("_id"), F.lit(buckets)).cast("int")
-    )
-    touched = [r[0] for r in docs.select("_bucket").distinct().collect()]
+    docs = batch.dropDuplicates(["_id"]).withColumn("_month", arrival_month())
+    touched = [r[0] for r in docs.select("_month").distinct().collect()]
     if not touched:
         return
-    schema = T.StructType(list(batch.schema.fields) + [T.StructField("_bucket", T.IntegerType())])
+    schema = T.StructType([*batch.schema.fields, T.StructField("_month", T.StringType())])
     current = _exists(spark, collection, schema)
     if current is not None:
-        present = current.where(F.col("_bucket").isin(*touched)).select("_id", "_bucket")
-        docs = docs.join(present, ["_id", "_bucket"], "left_anti")
-    docs.repartition(F.col("_bucket")).write.mode("append").partitionBy("_bucket").parquet(collection)
+        docs = docs.join(current.where(F.col("_month").isin(*touched)).select("_id"), "_id", "left_anti")
+    # One file per month where it is small, several where it is large.
+    docs = docs.select(*schema.fieldNames()).hint("rebalance", F.col("_month"))
+    docs.write.mode("append").partitionBy("_month").parquet(collection)
 
 
 def stream_into_collection(
@@ -265,7 +179,6 @@ def stream_into_collection(
     available_now: bool = True,
 ):
     """Land streamed funnel documents in ``collection`` exactly once per id."""
-    checkpoint_root(spark)
     docs = read_document_stream(spark, source, glob=glob, files_per_batch=files_per_batch)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
@@ -275,4 +188,4 @@ def stream_into_collection(
 
 
 def read_ingested(spark: SparkSession, collection: str) -> DataFrame:
-    return spark.read.schema(schemas.FUNNEL_ORDERS).parquet(collection).drop("_bucket")
+    return spark.read.schema(schemas.FUNNEL_ORDERS).parquet(collection).drop("_month")

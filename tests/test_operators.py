@@ -111,15 +111,18 @@ def test_merge_periods_and_overlaps_match_brute_force(spark):
     assert running == dict(brute)
 
 
-def test_duplicate_groups_exact_on_both_join_paths(spark):
+def test_duplicate_groups_compare_values_exactly(spark):
     from feedprep.operators.profiles import duplicate_groups
 
-    rows = [("a", "x", None, 1), ("b", "x", None, 1), ("c", "x", "", 1), ("d", None, "x", 1), ("e", "x", None, 1),
-            ("f", None, "x", 1), ("g", "y", "z", 2)]
-    df = spark.createDataFrame(rows, "id string, p string, q string, n long")
-    for limit in (10, 0):
-        got = sorted((r.kept_id, r.copies) for r in duplicate_groups(df, "id", broadcast_limit=limit).collect())
-        assert got == [("a", 3), ("d", 2)]
+    rows = [
+        ("a", "x", None, 0.0), ("b", "x", None, 0.0), ("e", "x", None, -0.0),
+        ("c", "x", "", 0.0), ("d", None, "x", 0.0), ("f", None, "x", 0.0), ("g", "y", "z", 2.0),
+        # Joined without their lengths, these two would read the same.
+        ("h", "1:a", "b", 1.0), ("i", "1", "a1:b", 1.0),
+    ]
+    df = spark.createDataFrame(rows, "id string, p string, `q.r` string, n double")
+    got = sorted((r.kept_id, r.copies, r["q.r"]) for r in duplicate_groups(df, "id", ["q.r"]).collect())
+    assert got == [("a", 3, None), ("d", 2, "x")]
 
 
 def test_overlap_summary_matches_daily_counts(spark):

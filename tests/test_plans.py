@@ -49,19 +49,14 @@ def _exchanges(p: str) -> list[str]:
     return [line for line in p.splitlines() if "Exchange hashpartitioning" in line]
 
 
-def test_upsert_aggregates_partially_before_its_shuffle(spark, sf001):
-    from pyspark.sql import functions as F
+def test_newest_order_aggregates_partially_before_its_shuffle(spark, sf001):
+    from feedprep.plans.orders import latest_per_order
 
-    from feedprep.plans.orders import order_key
-
-    docs = read_table(spark, sf001, "funnel_orders").withColumn("__key", order_key())
-    rank = F.struct(F.coalesce("funnel_last_modified", F.lit(0)), F.col("_id"))
-    merged = docs.groupBy("__key").agg(F.max_by(F.struct(*docs.columns), rank))
-    p = plan(merged)
+    p = plan(latest_per_order(read_table(spark, sf001, "funnel_orders")))
     assert "partial_max_by" in p and len(_exchanges(p)) == 1
 
 
-def test_duplicate_detection_shuffles_fingerprints_first(spark, sf001):
+def test_duplicate_detection_scans_once_and_shuffles_digests(spark, sf001):
     p = plan(sales.duplicate_sales_documents(read_table(spark, sf001, "funnel_orders")))
-    assert "LeftSemi" in p and "BroadcastExchange" in p
-    assert "partial_count" in p
+    assert p.count("FileScan") == 1 and len(_exchanges(p)) == 1
+    assert "partial_count" in p and "funn_remarks" not in _exchanges(p)[0]

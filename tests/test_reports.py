@@ -104,7 +104,7 @@ def test_model_panel_adds_up(spark, sf001):
     panel = {r.week: r for r in publish.weekly_model_panel(spark, sf001).collect()}
     assert len(panel) == 147 and min(panel) == dt.date(2022, 1, 2) and max(panel) == dt.date(2024, 10, 20)
     orders = read_table(spark, sf001, "funnel_orders")
-    weekly = {r.week: r.orders for r in sales.national_weekly_orders(sales.weekly_sales(orders)).collect()}
+    weekly = {r.week: r.orders for r in sales.national_weekly_orders(orders).collect()}
     assert all(panel[w].orders == weekly.get(w, 0) for w in panel)
     offers = Counter()
     for r in pricing.weekly_active_offers(pricing.offers_feed(read_table(spark, sf001, "promo_offers"))).collect():

@@ -4,6 +4,8 @@ order upsert and the incremental weekly store."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import tempfile
 
 import pytest
@@ -92,21 +94,86 @@ def test_upsert_latest_wins_whatever_the_batching(spark):
     ]
     batch = funnel(spark, rows)
     target_one = fresh("orders1")
-    counts = orders.upsert_latest_orders(batch, target_one, buckets=4)
+    counts = orders.upsert_latest_orders(batch, target_one)
     assert counts == {"inserted": 2, "updated": 0}
     one = sorted(orders.read_orders(spark, target_one).collect())
     assert [(r._id, r.funnel_so_no) for r in one] == [("b", "S1"), ("e", "S2")]
     # Same documents in two batches, newest first, then a re-run.
     target_two = fresh("orders2")
-    orders.upsert_latest_orders(funnel(spark, rows[1:2] + rows[4:5]), target_two, buckets=4)
-    assert orders.upsert_latest_orders(funnel(spark, rows[:1] + rows[2:4]), target_two, buckets=4) == {
+    orders.upsert_latest_orders(funnel(spark, rows[1:2] + rows[4:5]), target_two)
+    assert orders.upsert_latest_orders(funnel(spark, rows[:1] + rows[2:4]), target_two) == {
         "inserted": 0,
         "updated": 0,
     }
-    assert orders.upsert_latest_orders(batch, target_two, buckets=4) == {"inserted": 0, "updated": 0}
+    assert orders.upsert_latest_orders(batch, target_two) == {"inserted": 0, "updated": 0}
     assert sorted(orders.read_orders(spark, target_two).collect()) == one
 
 
+def test_upsert_leaves_stored_files_alone(spark):
+    target = fresh("orders-files")
+    orders.upsert_latest_orders(funnel(spark, [("a", "S1", "Online", 5), ("b", "S2", "Online", 5)]), target)
+    before = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{target}/*.parquet")}
+    newer = funnel(spark, [("c", "S1", "Retail", 9), ("d", "S3", "Retail", 1)])
+    assert orders.upsert_latest_orders(newer, target) == {"inserted": 1, "updated": 1}
+    assert before.items() <= {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{target}/*.parquet")}.items()
+    found = sorted(orders.read_orders(spark, target).collect())
+    assert [(r._id, r.funnel_so_no) for r in found] == [("b", "S2"), ("c", "S1"), ("d", "S3")]
+    orders.compact_orders(spark, target, fresh("orders-compact") + "/new")
+
+
+def test_smaller_rerun_replaces_the_whole_batch(spark):
+    def docs(*days):
+        out = funnel(spark, [(str(i), f"S{i}", "Online", 1) for i in range(len(days))]).toPandas()
+        out["probability_90_date"] = [epoch_ms_of(d) for d in days]
+        return spark.createDataFrame(out.astype(object).where(out.notna(), None), schemas.FUNNEL_ORDERS)
+
+    store = fresh("weekly-rerun")
+    weeks = [dt.date(2022, 3, 1), dt.date(2022, 3, 9), dt.date(2022, 3, 16)]
+    orders.merge_weekly_batch(docs(*weeks), store, "run-1")
+    orders.merge_weekly_batch(docs(weeks[0]), store, "run-2")
+    orders.merge_weekly_batch(docs(weeks[1]), store, "run-1")
+    found = {r.probability_90_date: r.funnel_so_no for r in orders.read_weekly_store(spark, store).collect()}
+    assert found == {dt.date(2022, 3, 6): 1, dt.date(2022, 3, 13): 1}
+    orders.merge_weekly_batch(docs(weeks[1]).limit(0), store, "run-1")
+    assert orders.read_weekly_store(spark, store).count() == 1
+    into = fresh("weekly-compact")
+    orders.compact_weekly_store(spark, store, into)
+    assert orders.read_weekly_store(spark, into).collect() == orders.read_weekly_store(spark, store).collect()
+
+
+def test_failed_load_does_not_block_later_ones(spark):
+    root = fresh("failed-load")
+    docs = funnel(spark, [("a", "S1", "Online", 1), ("b", "S2", "Online", 1)])
+    collection.refresh_collection(docs, root)
+    # Made up for the test: a load that fails on its second row.
+    broken = docs.withColumn("channel", F.when(F.col("_id") == "b", F.raise_error(F.lit("broken row"))).otherwise(F.col("channel")))
+    with pytest.raises(Exception, match="broken row"):
+        collection.refresh_collection(broken, root)
+    assert collection.read_collection(spark, root).count() == 2
+    assert collection.refresh_collection(docs.limit(1), root)["rows"] == 1
+    with pytest.raises(Exception, match="broken row"):
+        collection.refresh_collection(broken, root)
+    assert collection.truncate_collection(spark, root) == 1
+
+
+def test_empty_feed_keeps_the_last_csv(spark):
+    path = fresh("last-csv")
+    feed = spark.createDataFrame([("a", 1)], "channel string, n long")
+    assert sales.write_weekly_sales(feed, path) == 1
+    with pytest.raises(EmptyInputError):
+        sales.write_weekly_sales(feed.limit(0), path)
+    assert read_csv(spark, path, feed.schema).collect() == feed.collect()
+
+
+def test_empty_snapshot_rerun_replaces_the_old_rows(spark):
+    root = fresh("snap-empty")
+    df = spark.createDataFrame([(1,), (2,)], "n bigint")
+    write_snapshot(df, root, "001", "2024-10-22 10:15:00")
+    write_snapshot(df, root, "002", "2024-10-22 10:15:00")
+    assert write_snapshot(df.limit(0), root, "002", "2024-10-22 10:15:00") == 0
+    assert [r.version for r in read_snapshot(spark, root, df.schema).collect()] == ["001", "001"]
+
+
 def test_incremental_store_equals_full_feed(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/funnel_orders.parquet")
     store = fresh("weekly")

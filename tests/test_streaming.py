@@ -3,6 +3,7 @@ replayed batch give the batch result, with nothing counted twice."""
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
@@ -83,51 +84,20 @@ def test_weekly_stream_stopped_mid_way_resumes(spark, data_dir):
     )
 
 
-def test_weekly_stream_with_lateness_bound(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    full, batches = arrivals(spark, root, "funnel_orders")
-    src = tempfile.mkdtemp(prefix="feedprep-test-src-")
-    table, cp = tempfile.mkdtemp() + "/t", tempfile.mkdtemp() + "/cp"
-    for i, b in enumerate(batches):
-        b.write.parquet(f"{src}/part{i}")
-        # A bound far beyond the data's span drops nothing.
-        stream_sales.stream_weekly_sales(spark, f"{src}/*", table, cp, files_per_batch=1, max_lateness_weeks=10_000)
-    assert as_multiset(stream_sales.read_weekly_sales_table(spark, table).collect()) == as_multiset(
-        sales.weekly_sales(full).collect()
-    )
-
-
-def test_lateness_bound_drops_only_documents_behind_the_watermark(spark):
-    import datetime as dt
-
+def test_ingest_reads_only_the_months_of_the_batch(spark):
     from feedprep import schemas
-    from feedprep.functions.dates import epoch_ms_of
 
-    def doc(i, day):
-        ms = epoch_ms_of(day)
-        return (f"id{i}", f"S{i}", "Online", "ST", "CL", "PKG", 24.0, "Active", ms, ms, ms, None)
-
-    src = tempfile.mkdtemp(prefix="feedprep-test-src-")
-    table, cp = tempfile.mkdtemp() + "/t", tempfile.mkdtemp() + "/cp"
-    recent = [doc(1, dt.datetime(2024, 6, 3)), doc(2, dt.datetime(2024, 6, 4))]
-    late = [doc(3, dt.datetime(2024, 3, 4)), doc(4, dt.datetime(2024, 5, 29))]
-    spark.createDataFrame(recent, schemas.FUNNEL_ORDERS).coalesce(1).write.parquet(f"{src}/a")
-    stream_sales.stream_weekly_sales(spark, f"{src}/*", table, cp, files_per_batch=1, max_lateness_weeks=2)
-    spark.createDataFrame(late, schemas.FUNNEL_ORDERS).coalesce(1).write.parquet(f"{src}/b")
-    stream_sales.stream_weekly_sales(spark, f"{src}/*", table, cp, files_per_batch=1, max_lateness_weeks=2)
-    got = sorted((r.probability_90_date, r.funnel_so_no) for r in stream_sales.read_weekly_sales_table(spark, table).collect())
-    # The March document is more than two weeks behind; the late-May one is not.
-    assert got == [(dt.date(2024, 6, 2), 1), (dt.date(2024, 6, 9), 2)]
-
-
-def test_active_stream_with_lateness_bound(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    full, batches = arrivals(spark, root, "funnel_orders")
-    src = tempfile.mkdtemp(prefix="feedprep-test-src-")
-    active, acp = tempfile.mkdtemp() + "/a", tempfile.mkdtemp() + "/acp"
-    for i, b in enumerate(batches):
-        b.write.parquet(f"{src}/part{i}")
-        stream_sales.stream_active_counts(spark, f"{src}/*", active, acp, files_per_batch=1, max_lateness_weeks=10_000)
-    assert as_multiset(stream_sales.read_active_weekly_sales(spark, active).collect()) == as_multiset(
-        sales.active_weekly_sales(full).collect()
-    )
+    def doc(seconds: int, n: int):
+        return (f"{seconds:08x}{n:016x}", f"S{n}", "Online", "ST", "CL", "PKG", 24.0, "Active", None, None, None, None)
+
+    coll = tempfile.mkdtemp(prefix="feedprep-test-coll-") + "/c"
+    january, june = 1704067200, 1717200000
+    first = spark.createDataFrame([doc(january, 1), doc(june, 2)], schemas.FUNNEL_ORDERS)
+    stream_sales.ingest_batch(first, coll)
+    # A damaged month that the next batch has no part in isn't read.
+    for path in glob.glob(f"{coll}/_month=2024-01/*"):
+        with open(path, "wb") as f:
+            f.write(b"made up for the test: not a Parquet file")
+    stream_sales.ingest_batch(spark.createDataFrame([doc(june, 2), doc(june, 3)], schemas.FUNNEL_ORDERS), coll)
+    stored = spark.read.parquet(f"{coll}/_month=2024-06")
+    assert sorted(r.funnel_so_no for r in stored.collect()) == ["S2", "S3"]
