@@ -22,9 +22,20 @@ from feedprep.operators.columns import add_constants
 from feedprep.operators.ranking import top_n
 from feedprep.operators.reshape import unpivot_metrics
 from feedprep.plans.events import sheet_report
-from feedprep.session import work_path
+from feedprep.session import stage, work_path
 from feedprep.sources.csv import read_csv, write_csv
 from feedprep.sources.tables import read_table
+from feedprep.sources.workbooks import (
+    NUMBER,
+    TEXT,
+    cast_to_schema,
+    scan_typed_sheets,
+    scan_workbooks,
+    typed_sheet_rows,
+    workbook_files,
+    workbook_rejects,
+    workbook_rows,
+)
 
 log = logging.getLogger("feedprep")
 
@@ -198,6 +209,32 @@ def earned_media_long_job(spark: SparkSession, root: str, run_at: str = "2024-10
     return read_csv(spark, path, LONG_SCHEMA)
 
 
+COVERAGE_KINDS = {f.name: TEXT for f in schemas.COVERAGE_ROWS.fields if f.name not in ("row_id", "_sheet")} | {
+    "no": NUMBER,
+    "ad_value": NUMBER,
+    "pr_value": NUMBER,
+    "audience": NUMBER,
+}
+ORIGIN = [T.StructField("file_id", T.LongType()), T.StructField("_sheet", T.StringType()), T.StructField("sheet_row", T.LongType())]
+SHEET_LONG_SCHEMA = T.StructType(ORIGIN + [f for f in LONG_SCHEMA.fields if f.name != "row_id"])
+
+
+def earned_media_from_workbooks_job(spark: SparkSession, root: str, run_at: str = "2024-10-22 101500") -> DataFrame:
+    """The long feed built from the monthly sheets of the press-coverage
+    workbooks, published as a run-stamped headed CSV and read back. Each row
+    says which file, sheet and sheet row it came from."""
+    files = workbook_files(spark, root, "coverage")
+    decoded = stage(scan_typed_sheets(files, COVERAGE_KINDS, WIDE_SHEETS), "coverage")
+    clips = typed_sheet_rows(decoded, "press coverage").withColumn("no", F.col("no").cast("long"))
+    clips, undated = audit_nulls(add_constants(clips.withColumn("date", parse_iso_timestamp("date")), CONSTANTS), "date", "undated_clips")
+    metrics = ["ad_value", "pr_value", "audience"]
+    ids = [c for c in SHEET_LONG_SCHEMA.fieldNames() if c not in ("metric_name", "metric_value")]
+    path = work_path(spark, "earned_media_from_workbooks_" + run_at.replace(" ", "_"))
+    write_csv(unpivot_metrics(clips.select(*ids, *metrics), ids, metrics), path)
+    warn_nulls(undated, "date", "press coverage")
+    return read_csv(spark, path, SHEET_LONG_SCHEMA)
+
+
 def coverage_date_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return coverage_date_audit(_wide(spark, root))
 
@@ -308,8 +345,6 @@ def coverage_rows_from_workbooks(spark: SparkSession, path: str, sheets: tuple[s
     """Press clips decoded from the monthly sheets of the workbooks under
     ``path``, aligned by header name (a metric a sheet lacks is null) and
     typed like the coverage table; missing sheets are logged and skipped."""
-    from feedprep.sources.workbooks import cast_to_schema, scan_workbooks, workbook_rejects, workbook_rows
-
     columns = [f.name for f in schemas.COVERAGE_ROWS.fields if f.name != "_sheet"]
     decoded = scan_workbooks(spark, path, columns, sheets, ["date"])
     for r in workbook_rejects(decoded).collect():

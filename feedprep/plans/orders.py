@@ -14,17 +14,19 @@ import datetime as dt
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedprep import schemas
+from feedprep.functions.dates import epoch_ms_of, from_epoch_ms, to_epoch_ms
 from feedprep.operators.columns import quoted
-from feedprep.plans.sales import ORDER_NO, P90_DATE, SALES_KEYS, START, WEEKLY_SALES_SCHEMA, weekly_sales_counts
-from feedprep.session import work_path
+from feedprep.plans.sales import ORDER_NO, P90_DATE, SALES_KEYS, START, WEEKLY_SALES_SCHEMA, normalized_status, weekly_sales_counts
+from feedprep.session import stage, work_path
 from feedprep.sources import collection
 from feedprep.sources.snapshots import replace_partition
 from feedprep.sources.tables import read_table
+from feedprep.sources.workbooks import DATE, NUMBER, TEXT, scan_typed_sheets, typed_sheet_rows, workbook_files
 
 log = logging.getLogger("feedprep")
 
@@ -152,16 +154,89 @@ def document_store_sync_job(spark: SparkSession, root: str) -> DataFrame:
     return read_documents(spark, store, schemas.FUNNEL_ORDERS)
 
 
-def refresh_from_workbooks(spark: SparkSession, path: str, target: str, sheet: str | None = None) -> dict:
-    """Replace the sales collection with the rows of the funnel export
-    workbooks under ``path`` (first or named sheet), typed like the
-    collection; an empty export fails before the collection is touched."""
-    from feedprep.sources.workbooks import cast_to_schema, scan_workbooks, workbook_rows
+def order_status_history(docs: DataFrame) -> DataFrame:
+    """Each order's statuses in time, one row per stretch of equal status
+    (white space and case ignored): so_no, step, status, valid_from, valid_to
+    (null for the current one) and documents.
 
-    columns = schemas.FUNNEL_ORDERS.fieldNames()
-    decoded = scan_workbooks(spark, path, columns, None if sheet is None else [sheet])
-    rows = cast_to_schema(workbook_rows(decoded), schemas.FUNNEL_ORDERS).select(*columns)
-    return collection.refresh_collection(rows, target)
+    Both windows hold the revisions of one order.
+    """
+    revision = Window.partitionBy("so_no").orderBy(F.col("modified").asc_nulls_first(), "id")
+    rows = docs.select(
+        order_key().alias("so_no"),
+        normalized_status().alias("status"),
+        F.col("funnel_last_modified").alias("modified"),
+        F.col("_id").alias("id"),
+    ).where(F.col("so_no").isNotNull())
+    changed = F.coalesce(~F.lag("status").over(revision).eqNullSafe(F.col("status")), F.lit(True)) | (F.row_number().over(revision) == 1)
+    steps = rows.withColumn("changed", changed).withColumn("step", F.sum(F.col("changed").cast("long")).over(revision))
+    # Within a stretch, a null time comes first if there is one.
+    first = F.min(F.struct(F.col("modified").isNotNull().alias("known"), "modified")).alias("first")
+    stretches = steps.groupBy("so_no", "step", "status").agg(first, F.count("*").alias("documents"))
+    start = from_epoch_ms("first.modified")
+    return stretches.select(
+        "so_no",
+        "step",
+        "status",
+        start.alias("valid_from"),
+        F.lead(start).over(Window.partitionBy("so_no").orderBy("step")).alias("valid_to"),
+        "documents",
+    )
+
+
+#: Reports before this time are compared with today's.
+KNOWN_UNTIL = dt.datetime(2024, 6, 1)
+
+
+def sales_restatement(docs: DataFrame, known_until: dt.datetime = KNOWN_UNTIL) -> DataFrame:
+    """What later revisions changed in weeks already reported: the flagship
+    counts as known at ``known_until`` against today's, where they differ."""
+    modified = F.col("funnel_last_modified")
+    known = docs.where(modified.isNull() | (modified < epoch_ms_of(known_until)))
+
+    def counted(version: DataFrame, then: bool) -> DataFrame:
+        counts = weekly_sales_counts(latest_per_order(version)).where(F.col(P90_DATE) < F.lit(known_until.date()))
+        n, none = F.col(ORDER_NO), F.lit(0).cast("long")
+        return counts.select(*SALES_KEYS, P90_DATE, (n if then else none).alias("orders_then"), (none if then else n).alias("orders_now"))
+
+    both = counted(known, True).unionByName(counted(docs, False)).groupBy(*SALES_KEYS, P90_DATE)
+    sums = both.agg(F.sum("orders_then").alias("orders_then"), F.sum("orders_now").alias("orders_now"))
+    return sums.where("orders_then <> orders_now")
+
+
+def order_status_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return order_status_history(read_table(spark, root, "funnel_orders"))
+
+
+def sales_restatement_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales_restatement(read_table(spark, root, "funnel_orders"))
+
+
+EXPORT_KINDS = {f.name: TEXT for f in schemas.FUNNEL_ORDERS.fields if f.name != "_id"} | {
+    "funn_monthcontractperiod": NUMBER,
+    "funnel_create_date": DATE,
+    "probability_90_date": DATE,
+    "funnel_last_modified": DATE,
+}
+
+
+def refresh_from_workbooks(files: DataFrame, target: str) -> dict:
+    """Replace the sales collection with the funnel exports in ``files``
+    (file_id, content), the first sheet of each workbook.
+
+    Date cells become epoch milliseconds. Unreadable files and cells of the
+    wrong type are logged; without any row the collection stays untouched.
+    """
+    rows = typed_sheet_rows(stage(scan_typed_sheets(files, EXPORT_KINDS), "sales_export"), "sales export")
+    columns = [to_epoch_ms(c).alias(c) if kind == DATE else F.col(c) for c, kind in EXPORT_KINDS.items()]
+    return collection.refresh_collection(rows.select("file_id", "sheet_row", *columns), target)
+
+
+def refresh_sales_from_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the intake folder's funnel exports into a sales collection."""
+    target = work_path(spark, "sales_collection")
+    refresh_from_workbooks(workbook_files(spark, root, "sales"), target)
+    return collection.read_collection(spark, target)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -178,3 +253,38 @@ WHERE rn = 1
 """
 
 DOCUMENT_STORE_SYNC_SQL = "SELECT * FROM funnel_orders"
+
+ORDER_STATUS_HISTORY_SQL = """
+WITH d AS (
+  SELECT trim(funnel_so_no) AS so_no, lower(regexp_replace(funn_status, '^\\s+|\\s+$', '', 'g')) AS status,
+         funnel_last_modified AS m,
+         row_number() OVER (PARTITION BY trim(funnel_so_no) ORDER BY funnel_last_modified NULLS FIRST, _id) AS rn
+  FROM funnel_orders WHERE trim(funnel_so_no) NOT IN ('', '-')),
+c AS (SELECT a.*, b.so_no IS NULL OR a.status IS DISTINCT FROM b.status AS changed
+      FROM d a LEFT JOIN d b ON a.so_no = b.so_no AND a.rn = b.rn + 1),
+s AS (SELECT *, sum(CASE WHEN changed THEN 1 ELSE 0 END) OVER (PARTITION BY so_no ORDER BY rn) AS step FROM c),
+g AS (SELECT so_no, step, status, epoch_ms(arg_min(coalesce(m, -1), rn)) AS t, arg_min(m IS NULL, rn) AS unknown,
+             count(*) AS documents FROM s GROUP BY so_no, step, status)
+SELECT so_no, CAST(step AS BIGINT) AS step, status, CASE WHEN NOT unknown THEN t END AS valid_from,
+       lead(CASE WHEN NOT unknown THEN t END) OVER (PARTITION BY so_no ORDER BY step) AS valid_to, documents
+FROM g
+"""
+
+_NEWEST_COUNTS_SQL = """
+SELECT channel, funnel_fact_package, blk_state, blk_cluster, funn_monthcontractperiod,
+       CAST(date_trunc('week', epoch_ms(probability_90_date)) AS DATE) + 6 AS wk, count(*) AS n
+FROM (SELECT *, row_number() OVER (PARTITION BY trim(funnel_so_no)
+                                   ORDER BY funnel_last_modified DESC NULLS LAST, _id DESC) AS rn
+      FROM funnel_orders WHERE trim(funnel_so_no) NOT IN ('', '-') AND {known})
+WHERE rn = 1 AND channel IS NOT NULL AND funnel_fact_package IS NOT NULL AND blk_state IS NOT NULL
+  AND blk_cluster IS NOT NULL AND funn_monthcontractperiod IS NOT NULL AND probability_90_date IS NOT NULL
+GROUP BY ALL HAVING wk >= DATE '2022-01-01' AND wk < DATE '2024-06-01'
+"""
+SALES_RESTATEMENT_SQL = f"""
+SELECT channel, funnel_fact_package, blk_state, blk_cluster, funn_monthcontractperiod, wk AS probability_90_date,
+       CAST(sum(a) AS BIGINT) AS orders_then, CAST(sum(b) AS BIGINT) AS orders_now
+FROM (SELECT * EXCLUDE n, n AS a, 0 AS b
+      FROM ({_NEWEST_COUNTS_SQL.format(known="(funnel_last_modified IS NULL OR funnel_last_modified < 1717200000000)")})
+      UNION ALL SELECT * EXCLUDE n, 0 AS a, n AS b FROM ({_NEWEST_COUNTS_SQL.format(known="true")}))
+GROUP BY ALL HAVING sum(a) <> sum(b)
+"""

@@ -25,9 +25,21 @@ from feedprep.functions.text import (
 from feedprep.operators.checks import require_columns
 from feedprep.operators.columns import drop_columns, fill_default
 from feedprep.operators.ranking import top_n_per_group
-from feedprep.session import work_path
+from feedprep.schemas import PAID_MEDIA_ROWS
+from feedprep.session import stage, work_path
 from feedprep.sources.csv import read_csv, write_csv
 from feedprep.sources.tables import read_table
+from feedprep.sources.workbooks import (
+    DATE,
+    NUMBER,
+    TEXT,
+    cast_to_schema,
+    scan_typed_sheets,
+    scan_workbooks,
+    typed_sheet_rows,
+    workbook_files,
+    workbook_rows,
+)
 
 ROWS = "paid_media_rows"
 REQUIRED = [
@@ -217,14 +229,23 @@ def plan_rows_from_workbooks(spark: SparkSession, path: str, sheet: str | None =
     sheet, or the named one), headers normalised to the table's names
     (``Spends (RM)`` is ``spends_rm``) and typed like the plan table. A
     sheet without its own row id numbers rows by their sheet row."""
-    from feedprep.schemas import PAID_MEDIA_ROWS
-    from feedprep.sources.workbooks import cast_to_schema, scan_workbooks, workbook_rows
-
     decoded = scan_workbooks(spark, path, PAID_MEDIA_ROWS.fieldNames(), None if sheet is None else [sheet], ["date"])
     typed = cast_to_schema(workbook_rows(decoded), PAID_MEDIA_ROWS)
     return typed.withColumn("row_id", F.coalesce(F.col("row_id"), F.col("_row")))
 
 
+PLAN_KINDS = {f.name: TEXT for f in PAID_MEDIA_ROWS.fields if f.name != "row_id"} | {"date": DATE, "spends_rm": NUMBER}
+
+
+def paid_media_from_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
+    """The feed built from the first sheets of the agency's plan workbooks,
+    published as a headed CSV and returned in date order."""
+    decoded = stage(scan_typed_sheets(workbook_files(spark, root, "media plan"), PLAN_KINDS), "media_plan")
+    path = work_path(spark, "paid_media_from_workbooks")
+    write_csv(paid_media_feed(typed_sheet_rows(decoded, "media plan")), path)
+    return read_csv(spark, path, FEED_SCHEMA).orderBy("date")
+
+
 def _feed(spark: SparkSession, root: str) -> DataFrame:
     return paid_media_feed(_rows(spark, root), sort=False)
 

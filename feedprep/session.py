@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedprep.errors import FeedError
 
@@ -32,6 +32,21 @@ def build_session(master: str | None = None, app_name: str = "feedprep") -> Spar
     )
 
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def limit_batch_bytes(df: DataFrame) -> DataFrame:
+    """``df`` itself, whose long values are about to be handed to Python.
+
+    By default Spark sends ten thousand rows in one batch, which is right for
+    short columns. Whole documents and files run to megabytes, so the session
+    gets a limit in bytes, unless it has one.
+    """
+    conf = df.sparkSession.conf
+    conf.set(BATCH_SETTING, conf.get(BATCH_SETTING, BATCH_BYTES))
+    return df
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

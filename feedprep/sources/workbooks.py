@@ -23,21 +23,34 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import logging
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedprep.session import limit_batch_bytes
+from feedprep.sources.tables import read_table
+
+log = logging.getLogger("feedprep")
+
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that show dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+#: What a column's cells hold. Text columns take any cell as its text.
+TEXT, NUMBER, DATE = "text", "number", "date"
+_KINDS = {TEXT: (pa.string(), "string"), NUMBER: (pa.float64(), "double"), DATE: (pa.timestamp("us"), "timestamp_ntz")}
+#: Rows decoded before they are passed on.
+FRAME_ROWS = 5000
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
@@ -120,17 +133,33 @@ class _Workbook:
             return _date_text(v.text, self.epoch)
         return _number_text(v.text)
 
-    def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
+    def typed(self, c, kind: str):
+        """The cell's value as ``kind``; a filled cell of another kind raises."""
+        text = self.cell(c)
+        if text is None or kind == TEXT:
+            return text
+        is_date = int(c.get("s", "0")) in self.date_styles
+        if c.get("t", "n") != "n" or is_date != (kind == DATE):
+            raise ValueError(text)
+        number = float(c.find(f"{_NS}v").text)
+        return self.epoch + dt.timedelta(milliseconds=round(number * 86_400_000)) if is_date else number
+
+    def cells(self, sheet: str) -> Iterator[tuple[int, dict]]:
+        """Number and cells (by column) of each row, read as it is needed."""
         with self.zip.open(self.sheets[sheet]) as f:
             for _, el in ET.iterparse(f):
                 if el.tag == f"{_NS}row":
-                    values = {}
+                    found = {}
                     for pos, c in enumerate(el.findall(f"{_NS}c")):
                         ref = c.get("r")
-                        values[_column_index(ref) if ref else pos] = self.cell(c)
-                    yield int(el.get("r", "0")), values
+                        found[_column_index(ref) if ref else pos] = c
+                    yield int(el.get("r", "0")), found
                     el.clear()
 
+    def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
+        for number, found in self.cells(sheet):
+            yield number, {i: self.cell(c) for i, c in found.items()}
+
 
 def _decode_file(path: str, content: bytes, columns, sheets, required, normalize) -> list[dict]:
     out = []
@@ -248,3 +277,87 @@ def cast_to_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
         for f in schema.fields
     ]
     return rows.select(*provenance, *typed)
+
+
+def _typed_rows(content: bytes, kinds: dict[str, str], sheets: Sequence[str] | None) -> Iterator[dict]:
+    try:
+        book = _Workbook(content)
+    except Exception as exc:  # a file that is not a readable workbook
+        yield {"_error": f"unreadable workbook: {exc}"}
+        return
+    for sheet in list(book.sheets)[:1] if sheets is None else sheets:
+        if sheet not in book.sheets:
+            yield {"_sheet": sheet, "_error": "sheet not found"}
+            continue
+        header = None
+        try:
+            for number, cells in book.cells(sheet):
+                if header is None:
+                    header = {i: normalize_header(book.cell(c) or "") for i, c in cells.items()}
+                    continue
+                row = {"_sheet": sheet, "sheet_row": number, "_rejects": []}
+                for i, c in cells.items():
+                    if (name := header.get(i)) in kinds:
+                        try:
+                            row[name] = book.typed(c, kinds[name])
+                        except ValueError:
+                            row["_rejects"].append({"column": name, "text": book.cell(c)})
+                yield row
+        except Exception as exc:  # a damaged sheet is reported, the others kept
+            yield {"_sheet": sheet, "_error": f"unreadable sheet: {exc}"}
+
+
+def scan_typed_sheets(files: DataFrame, kinds: dict[str, str], sheets: Sequence[str] | None = None) -> DataFrame:
+    """Typed rows of the workbooks in ``files`` (file_id; content, the bytes
+    of an .xlsx file), from the named sheets or each workbook's first.
+
+    ``kinds`` says for each wanted column what its cells hold. Columns are
+    found by their normalised header, in any order. There is one row per sheet
+    row below the headers, with file_id, _sheet and sheet_row, the columns
+    (empty and absent cells null) and ``_rejects``, the filled cells of another
+    kind (null in their column). A file or sheet that can't be read is one row
+    with ``_error``. Rows leave the decoder a few thousand at a time.
+    """
+    reject = pa.list_(pa.struct([("column", pa.string()), ("text", pa.string())]))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields = [("file_id", batch.schema.field(0).type), ("_sheet", pa.string()), ("sheet_row", pa.int64())]
+            fields += [(name, _KINDS[kind][0]) for name, kind in kinds.items()]
+            schema = pa.schema([*fields, ("_rejects", reject), ("_error", pa.string())])
+            for i in range(len(batch)):
+                rows = _typed_rows(batch.column(1)[i].as_py() or b"", kinds, sheets)
+                file_id = batch.column(0)[i].as_py()
+                while part := [{"file_id": file_id, **row} for row in islice(rows, FRAME_ROWS)]:
+                    yield pa.RecordBatch.from_pylist(part, schema)
+
+    id_type = files.schema["file_id"].dataType.simpleString()
+    columns = "".join(f"`{name}` {_KINDS[kind][1]}, " for name, kind in kinds.items())
+    return limit_batch_bytes(files).select("file_id", "content").mapInArrow(
+        decode,
+        f"file_id {id_type}, _sheet string, sheet_row long, {columns}_rejects array<struct<column:string,text:string>>, _error string",
+    )
+
+
+def typed_sheet_rows(decoded: DataFrame, what: str, shown: int = 20) -> DataFrame:
+    """The rows of a written ``scan_typed_sheets`` result, after logging what
+    it left out: files and sheets that can't be read, and rejected cells."""
+    for found in (skipped_sheets(decoded), rejected_cells(decoded)):
+        for row in found.limit(shown).collect():
+            log.warning("%s: left out %s", what, row.asDict())
+        log.info("%s: %d left out of %s", what, found.count(), found.columns)
+    return decoded.where(F.col("_error").isNull()).drop("_error", "_rejects")
+
+
+def skipped_sheets(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("_error").isNotNull()).select("file_id", "_sheet", F.col("_error").alias("reason"))
+
+
+def rejected_cells(decoded: DataFrame) -> DataFrame:
+    return decoded.select("file_id", "_sheet", "sheet_row", F.inline("_rejects"))
+
+
+def workbook_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """The intake folder's workbooks of one kind: file_id and content."""
+    files = read_table(spark, root, "workbook_files").where(F.col("kind") == kind)
+    return files.select("file_id", F.unbase64("content").alias("content"))

@@ -8,7 +8,19 @@ import datetime as dt
 import tempfile
 import zipfile
 
-from feedprep.sources.workbooks import normalize_header, scan_workbooks, workbook_rejects, workbook_rows
+import pytest
+
+from feedprep.errors import EmptyInputError
+from feedprep.sources.workbooks import (
+    normalize_header,
+    rejected_cells,
+    scan_typed_sheets,
+    scan_workbooks,
+    skipped_sheets,
+    workbook_files,
+    workbook_rejects,
+    workbook_rows,
+)
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -90,8 +102,7 @@ def test_normalize_header():
 
 
 def test_feeds_from_workbooks(spark):
-    from feedprep.plans import earned_media, events, orders
-    from feedprep.sources import collection
+    from feedprep.plans import earned_media, events
 
     root = tempfile.mkdtemp(prefix="feedprep-test-books-")
     shared = ["Row ID", "Date", "Business Unit", "Title", "AD Value", "_id", "Funnel SO No", "5 - 7 Jan", "Retail", "Nov"]
@@ -118,11 +129,59 @@ def test_feeds_from_workbooks(spark):
     long = {r.metric_name: r.metric_value for r in earned_media.earned_media_long(wide).collect()}
     assert long == {"ad_value": 12.5, "pr_value": None, "audience": None}
 
-    sales_sheet = '<row r="1">' + cell("A1", 5) + cell("B1", 6) + "</row>" + '<row r="2">' + cell("A2", 8) + cell("B2", 9) + "</row>"
-    _book(f"{root}/export.xlsx", {"Sheet1": sales_sheet}, shared)
+
+def test_sales_export_from_workbooks(spark):
+    from feedprep.plans import orders
+    from feedprep.sources import collection
+
+    root = tempfile.mkdtemp(prefix="feedprep-test-books-")
+    shared = ["Funnel SO No", " Channel", "Funnel Create Date", "Funn Monthcontractperiod", "S1", " Online ", "TBC", "24 months", "Total"]
+
+    def cell(ref, i):
+        return f'<c r="{ref}" t="s"><v>{i}</v></c>'
+
+    export = '<row r="1">' + cell("A1", 2) + cell("B1", 0) + cell("C1", 1) + cell("D1", 3) + "</row>"
+    export += '<row r="2"><c r="A2" s="1"><v>44562.5</v></c>' + cell("B2", 4) + cell("C2", 5) + '<c r="D2"><v>24</v></c></row>'
+    # Made up for the test: text where a date and a number belong.
+    export += '<row r="3">' + cell("A3", 6) + cell("B3", 4) + cell("D3", 7) + "</row>"
+    _book(f"{root}/a.xlsx", {"Export": export, "Pivot": '<row r="1">' + cell("A1", 8) + "</row>"}, shared)
+    with open(f"{root}/a.xlsx", "rb") as f:
+        files = [(1, f.read()), (2, b"PK made up for the test"), (3, None)]
+    files = spark.createDataFrame(files, "file_id long, content binary")
     target = tempfile.mkdtemp() + "/coll"
-    assert orders.refresh_from_workbooks(spark, f"{root}/export.xlsx", target)["rows"] == 1
-    assert [(r["_id"], r["funnel_so_no"]) for r in collection.read_collection(spark, target).collect()] == [("Retail", "Nov")]
+    assert orders.refresh_from_workbooks(files, target)["rows"] == 2
+    found = collection.read_collection(spark, target).orderBy("sheet_row")
+    columns = ["file_id", "sheet_row", "funnel_so_no", "channel", "funnel_create_date", "funn_monthcontractperiod", "blk_state"]
+    assert [tuple(r) for r in found.select(columns).collect()] == [
+        (1, 2, "S1", " Online ", 1640995200000 + 43_200_000, 24.0, None),
+        (1, 3, "S1", None, None, None, None),
+    ]
+    decoded = scan_typed_sheets(files, orders.EXPORT_KINDS)
+    assert sorted(tuple(r) for r in rejected_cells(decoded).collect()) == [
+        (1, "Export", 3, "funn_monthcontractperiod", "24 months"),
+        (1, "Export", 3, "funnel_create_date", "TBC"),
+    ]
+    assert sorted(r.file_id for r in skipped_sheets(decoded).collect()) == [2, 3]
+    with pytest.raises(EmptyInputError):
+        orders.refresh_from_workbooks(files.where("file_id > 1"), target)
+    assert collection.read_collection(spark, target).count() == 2
+
+
+@pytest.mark.parametrize("module, job", [("paid_media", "paid_media"), ("earned_media", "earned_media")])
+def test_feeds_from_the_intake_folder(spark, sf001, module, job):
+    """Every sheet row of the readable workbooks is in the feed."""
+    from importlib import import_module
+
+    plan = import_module(f"feedprep.plans.{module}")
+    feed = getattr(plan, f"{job}_from_workbooks_job")(spark, sf001)
+    if module == "paid_media":
+        decoded = scan_typed_sheets(workbook_files(spark, sf001, "media plan"), plan.PLAN_KINDS)
+        assert feed.columns == plan.FEED_SCHEMA.fieldNames()
+        assert feed.count() == decoded.where("date IS NOT NULL").count() > 0
+    else:
+        decoded = scan_typed_sheets(workbook_files(spark, sf001, "coverage"), plan.COVERAGE_KINDS, plan.WIDE_SHEETS)
+        assert feed.count() == 3 * decoded.where("_error IS NULL").count() > 0
+        assert feed.select("file_id", "_sheet", "sheet_row", "metric_name").distinct().count() == feed.count()
 
 
 def test_plan_rows_from_workbooks_feed(spark):
