@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedprep.llm.batches import in_small_batches
+from feedprep.session import limit_batch_bytes
 from feedprep.sources.tables import read_table
 
 CHARS_PER_EDIT = 20
@@ -160,7 +160,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     empty texts match nothing; items under ``LEAST_CHARS`` normalised
     characters are not searched. Repeated documents are each reported.
     """
-    docs = in_small_batches(docs).select("doc_id", "text")
+    docs = limit_batch_bytes(docs).select("doc_id", "text")
     found = None
     for ids, items in item_blocks(benchmark):
         hits = docs.select("doc_id", F.explode(matches_column(F.col("text"), items)).alias("m"))
@@ -175,7 +175,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found, unchanged."""
     for _, items in item_blocks(benchmark):
-        docs = in_small_batches(docs).where(F.size(matches_column(F.col("text"), items)) == 0)
+        docs = limit_batch_bytes(docs).where(F.size(matches_column(F.col("text"), items)) == 0)
     return docs
 
 

@@ -31,8 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedprep.llm.batches import in_small_batches
-from feedprep.session import stage
+from feedprep.session import limit_batch_bytes, stage
 from feedprep.sources.tables import read_table
 
 #: Longest context in bytes.
@@ -243,7 +242,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     With nothing to learn from, all bits are equally likely; an empty table
     gives an empty result.
     """
-    docs = in_small_batches(docs).select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("string").alias("text"))
+    docs = limit_batch_bytes(docs).select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("string").alias("text"))
     words = stage(count_words(docs), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     words = stage(score_words(words, fit_tree(words), total, distinct), "scored-words")

@@ -31,8 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedprep.llm.batches import in_small_batches
-from feedprep.session import stage
+from feedprep.session import limit_batch_bytes, stage
 from feedprep.sources.tables import read_table
 
 SEED = 42
@@ -72,7 +71,7 @@ def add_fingerprint(docs: DataFrame, name: str, words_per_shingle: int = 3) -> D
         found = [fingerprint(t, words_per_shingle) for t in texts.to_pylist()]
         return pa.array(np.array(found, np.uint64).view(np.int64))
 
-    return in_small_batches(docs).withColumn(name, simhash(F.col("text").cast("string")))
+    return limit_batch_bytes(docs).withColumn(name, simhash(F.col("text").cast("string")))
 
 
 def linked_in_sets(values: np.ndarray, sets: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:

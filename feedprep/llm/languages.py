@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedprep.llm.batches import in_small_batches
-from feedprep.session import stage
+from feedprep.session import limit_batch_bytes, stage
 from feedprep.sources.tables import read_table
 
 #: Texts of each language that training looks at, about.
@@ -108,7 +107,7 @@ class LanguageModel:
 def train(labelled: DataFrame, sample: int = SAMPLE, clusters: int = CLUSTERS) -> LanguageModel:
     """Fit the model on ``labelled`` (doc_id, text, lang; rows with a null in
     any of them are skipped)."""
-    labelled = in_small_batches(labelled).select("doc_id", F.col("text").cast("string"), "lang").dropna()
+    labelled = limit_batch_bytes(labelled).select("doc_id", F.col("text").cast("string"), "lang").dropna()
     rates = labelled.groupBy("lang").count().select("lang", (F.lit(float(sample)) / F.col("count")).alias("rate"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     chosen = stage(labelled.join(rates, "lang").where(place < F.col("rate")).select("lang", "text"), "sample")
@@ -158,7 +157,7 @@ def add_language(docs: DataFrame, model: LanguageModel, name: str = "language")
             kinds = [pa.string(), pa.float64(), pa.bool_()]
             yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], PREDICTION.names)
 
-    return in_small_batches(docs).withColumn(name, predict(F.col("text").cast("string")))
+    return limit_batch_bytes(docs).withColumn(name, predict(F.col("text").cast("string")))
 
 
 def identify_languages_job(spark: SparkSession, root: str) -> DataFrame:

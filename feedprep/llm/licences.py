@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedprep.llm.batches import in_small_batches
+from feedprep.session import limit_batch_bytes
 from feedprep.sources.tables import read_table
 
 #: Known sentences of public licences and of notices that name them.
@@ -186,7 +186,7 @@ def add_licences(docs: DataFrame, name: str = "licences") -> DataFrame:
     Null, empty and unlicensed texts have an empty array. Repeated rows are
     treated alike, and an empty table stays empty.
     """
-    return in_small_batches(docs).withColumn(name, licences_in(F.col("text").cast("string")))
+    return limit_batch_bytes(docs).withColumn(name, licences_in(F.col("text").cast("string")))
 
 
 def find_licences_job(spark: SparkSession, root: str) -> DataFrame:

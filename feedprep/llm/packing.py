@@ -31,9 +31,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedprep.llm.batches import in_small_batches
 from feedprep.llm.encoder import shared_encoder
-from feedprep.session import stage
+from feedprep.session import limit_batch_bytes, stage
 from feedprep.sources.tables import read_table
 
 #: Pieces packed together in one task.
@@ -98,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, tokens: int, end_id: int) -> D
             slot += len(row)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return in_small_batches(docs).select("doc_id", F.col("text").cast("string")).mapInArrow(
+    return limit_batch_bytes(docs).select("doc_id", F.col("text").cast("string")).mapInArrow(
         cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, slot long"
     )
 

@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedprep.llm.batches import in_small_batches
-from feedprep.session import stage
+from feedprep.session import limit_batch_bytes, stage
 from feedprep.sources.tables import read_table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
@@ -135,7 +134,7 @@ def judge(docs: DataFrame) -> DataFrame:
     rejected as too short; null languages and sources are groups of their own.
     Repeated rows are judged alike. An empty table gives an empty result.
     """
-    counted = in_small_batches(docs).select(F.struct("*").alias("doc"), count_texts(F.col("text").cast("string")).alias("counts"))
+    counted = limit_batch_bytes(docs).select(F.struct("*").alias("doc"), count_texts(F.col("text").cast("string")).alias("counts"))
     keys = counted.select(F.col("doc.lang").alias("lang"), F.col("doc.source").alias("source"), "counts")
     # Written out, the limits have a known size: Spark broadcasts them where
     # they are small and joins by shuffle where there are very many groups.

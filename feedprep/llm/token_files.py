@@ -29,9 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedprep.llm.batches import in_small_batches
 from feedprep.llm.encoder import shared_encoder
-from feedprep.session import work_path
+from feedprep.session import limit_batch_bytes, work_path
 from feedprep.sources.tables import read_table
 
 #: Ids gathered in a shard before it is written.
@@ -165,7 +164,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             yield row()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    ordered = in_small_batches(docs).select("doc_id", F.col("text").cast("string"))
+    ordered = limit_batch_bytes(docs).select("doc_id", F.col("text").cast("string"))
     order = ["doc_id", F.xxhash64("text")]
     ordered.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         shards,
