@@ -21,12 +21,6 @@ def build_session(master: str | None = None, app_name: str = "feedprep") -> Spar
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Stream state (one row per key and week) kept on local disk rather
-        # than in executor memory.
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
