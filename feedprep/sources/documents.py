@@ -8,12 +8,21 @@ a field still load with every column; writes keep explicit nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedprep.operators.columns import quoted
+
+log = logging.getLogger("feedprep")
+
 
 def read_documents(
-    spark: SparkSession, location: str, schema: StructType, fmt: str = "json", options: dict | None = None
+    spark: SparkSession, location: str | list[str], schema: StructType, fmt: str = "json", options: dict | None = None
 ) -> DataFrame:
     """Every document of the store, typed by ``schema``."""
     return spark.read.format(fmt).options(**(options or {})).schema(schema).load(location)
@@ -26,3 +35,57 @@ def write_documents(
     opts = {"ignoreNullFields": "false"} if fmt == "json" else {}
     opts.update(options or {})
     df.write.format(fmt).mode(mode).options(**opts).save(location)
+
+
+def _finished_runs(spark: SparkSession, location: str) -> list[str]:
+    """Folders of all finished writes, oldest first."""
+    try:
+        runs = spark.read.schema("folder string").json(f"{location}/_commits")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+    return [r["folder"] for r in runs.orderBy("folder").collect()]
+
+
+def write_back(batch: DataFrame, location: str, key: str = "_id") -> dict:
+    """Write documents to a JSON store that may hold older states of them.
+
+    A stored document with the same ``key`` is replaced whole, others stay.
+    Returns how many were replaced and added, so a repeated run adds nothing.
+    Of documents that share a key within the batch, one is written.
+
+    Each run adds a folder of its own, which readers see once it is listed as
+    finished: a failed write leaves the store as it was, and of the stored
+    documents only the keys are read.
+    """
+    spark, location = batch.sparkSession, location.rstrip("/")
+    runs = _finished_runs(spark, location)
+    fresh = batch.dropDuplicates([key])
+    if runs:
+        keys = StructType([batch.schema[key]])
+        held = read_documents(spark, [f"{location}/{r}" for r in runs], keys).distinct().withColumn("__held", F.lit(True))
+        fresh = fresh.join(held, key, "left")
+    else:
+        fresh = fresh.withColumn("__held", F.lit(None).cast("boolean"))
+    obs = Observation("documents")
+    held = F.col("__held").isNotNull()
+    counted = fresh.observe(obs, F.count_if(held).alias("replaced"), F.count_if(~held).alias("added"))
+    folder = f"run-{len(runs) + 1:06d}-{uuid.uuid4().hex[:12]}"
+    write_documents(counted.select(*[quoted(c) for c in batch.columns]), f"{location}/{folder}")
+    counts = {name: int(obs.get[name]) for name in ("replaced", "added")}
+    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").json(f"{location}/_commits")
+    log.info("documents %s: %d replaced, %d added", location, counts["replaced"], counts["added"])
+    return counts
+
+
+def read_written_back(spark: SparkSession, location: str, schema: StructType, key: str = "_id") -> DataFrame:
+    """The newest state of every document that ``write_back`` has stored."""
+    location = location.rstrip("/")
+    runs = _finished_runs(spark, location)
+    if not runs:
+        return spark.createDataFrame([], schema)
+    docs = read_documents(spark, [f"{location}/{r}" for r in runs], schema)
+    run = F.regexp_extract("_metadata.file_path", r"/run-(\d+)-[0-9a-f]+/[^/]*$", 1).cast("long")
+    states = docs.select(quoted(key).alias("key"), F.struct(*[quoted(c) for c in docs.columns]).alias("doc"), run.alias("run"))
+    return states.groupBy("key").agg(F.max_by("doc", "run").alias("doc")).select("doc.*")

@@ -238,3 +238,20 @@ def test_refresh_is_idempotent(spark):
     collection.refresh_collection(docs, root)
     assert sorted(collection.read_collection(spark, root).collect(), key=str) == first == sorted(docs.collect(), key=str)
     assert collection.current_version(spark, root) == 2
+
+
+def test_write_back_replaces_and_adds(spark, tmp_path):
+    from feedprep.sources.documents import read_written_back, write_back
+
+    store, schema = str(tmp_path / "store"), "_id string, note string, n double"
+    old = spark.createDataFrame([("a", " old ", 1.0), ("b", None, None)], schema)
+    new = spark.createDataFrame([("a", None, 2.5), ("c", "x\r\n\"y\"", None)], schema)
+    assert read_written_back(spark, store, old.schema).count() == 0
+    assert write_back(old, store) == {"replaced": 0, "added": 2}
+    assert write_back(new, store) == {"replaced": 1, "added": 1}
+    assert write_back(new, store) == {"replaced": 2, "added": 0}
+    # A write that fails half way leaves the store as it was.
+    with pytest.raises(Exception, match="broken"):
+        write_back(new.withColumn("note", F.raise_error(F.lit("broken")).cast("string")), store)
+    found = {tuple(r) for r in read_written_back(spark, store, old.schema).collect()}
+    assert found == {("a", None, 2.5), ("b", None, None), ("c", "x\r\n\"y\"", None)}
