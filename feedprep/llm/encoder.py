@@ -10,8 +10,9 @@ numbers, each distinct part is encoded once, and the ids are gathered.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ UNUSUAL = r"[\x00-\x08\x0b-\x0c\x0e-\x1f\x{7f}-\x{a0}\x{1680}\x{180e}\x{2000}-\x
 CACHED_CHARS = 32
 #: Bytes of text encoded at once, and parts merged at once: both bound the memory.
 TEXT_BYTES, MERGED = 2_000_000, 5000
+#: Parts handed to the tokenizer as one text, a special token between them.
+JOINED = 16
 
 
 class BatchEncoder:
@@ -41,17 +44,49 @@ class BatchEncoder:
     def __init__(self, path: str, cache_size: int = 100_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        marks = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.mark, self.mark_id = next(iter(marks.items()), (None, None))
+        #: Characters with which a special token could begin inside a part.
+        self.mark_starts = re.compile(f"[{re.escape(''.join({m[0] for m in marks}))}]") if marks else None
         self.cache_size = cache_size
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
     def _merge(self, parts: list[str]) -> list[bytes]:
+        """Ids of parts, each encoded as a text of its own."""
         out: list[bytes] = []
         for i in range(0, len(parts), MERGED):
             found = self.tokenizer.encode_batch_fast(parts[i : i + MERGED], add_special_tokens=False)
             out += [np.asarray(e.ids, "<u4").tobytes() for e in found]
         return out
 
+    def _merge_joined(self, parts: list[str]) -> list[bytes]:
+        """The same ids as from ``_merge``, with less work per part: the
+        tokenizer splits a text at special tokens before anything else, so
+        many parts go in as one text and their ids come apart at the token.
+
+        A part in which a special token could begin, or whose first character
+        could combine with the one before it, is encoded on its own.
+        """
+        if not self.mark:
+            return self._merge(parts)
+        plain = [p[:1].isascii() and not self.mark_starts.search(p) for p in parts]
+        joined = [p for p, is_plain in zip(parts, plain, strict=True) if is_plain]
+        found: list[bytes] = []
+        for i in range(0, len(joined), MERGED):
+            some = joined[i : i + MERGED]
+            # Each text ends with the token, so every part has one behind it.
+            texts = [self.mark.join([*some[j : j + JOINED], ""]) for j in range(0, len(some), JOINED)]
+            self.tokenizer.encode_special_tokens = False
+            ids = np.array(list(chain.from_iterable(e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))), "<u4")
+            self.tokenizer.encode_special_tokens = True
+            ends = np.flatnonzero(ids == self.mark_id) * 4
+            raw = ids.tobytes()
+            found += [raw[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist(), strict=True)]
+        rest = iter(self._merge([p for p, is_plain in zip(parts, plain, strict=True) if not is_plain]))
+        ready = iter(found)
+        return [next(ready if is_plain else rest) for is_plain in plain]
+
     def _lookup(self, parts: list[str]) -> list[bytes]:
         """Ids of distinct parts, from memory where they are known."""
         if len(self.young) > self.cache_size:
@@ -61,7 +96,7 @@ class BatchEncoder:
         for i in unknown:
             ids[i] = self.old.get(parts[i])
         new = [i for i in unknown if ids[i] is None]
-        for i, found in zip(new, self._merge([parts[i] for i in new]), strict=True):
+        for i, found in zip(new, self._merge_joined([parts[i] for i in new]), strict=True):
             ids[i] = found
         self.young.update((parts[i], ids[i]) for i in unknown if len(parts[i]) <= CACHED_CHARS)
         return ids
