@@ -1,19 +1,17 @@
 """Likelihood of texts under a byte-level context tree.
 
 How many bits a model needs for a text tells ordinary prose from noise. The
-model here is context-tree weighting. A word is read byte by byte, each byte as
+model here is context-tree weighting. A text is read byte by byte, each byte as
 eight binary decisions, and each decision is predicted from the bytes before it
-in the word: at every context length from none to ``DEPTH`` bytes a
-Krichevsky-Trofimov estimate counts what followed that context, and the
-estimates of all lengths are mixed with the weights that the training text
-itself gives them. The sum over a text is its code length.
-
-Contexts end at the start of a word, so a word's probability is the same
-wherever it stands. That makes the work follow the vocabulary instead of the
-text: distinct words are counted over the whole corpus, scored once, and texts
-add up the scores of their words. Frequent words are looked up in a table whose
-size has a bound (a word that makes up at least one in ``FREQUENT`` tokens can
-only occur that many times); rare words are joined by shuffle.
+in the text, across the ends of words: at every context length from none to
+``DEPTH`` bytes a Krichevsky-Trofimov estimate counts what followed that
+context, and the estimates of all lengths are mixed with the weights that the
+training text itself gives them. The sum over a text is its code length.
+
+A byte and the ``DEPTH`` bytes before it, its window, settle its probability.
+So distinct windows are counted over the whole corpus and scored once, and
+texts add up the scores of their windows. Windows that are used often are looked
+up in a table of at most ``FREQUENT`` rows; the others are joined by shuffle.
 
 A unigram model of whole words is returned beside it as a baseline.
 """
@@ -39,11 +37,16 @@ DEPTH = 5
 #: Sequences of ``DEPTH`` + 1 bytes that the tree is built from at most; with
 #: more of them, the rarest only count for shorter contexts.
 TREE_SEQUENCES = 3_000_000
+#: Rows of the tables of frequent words and windows at most.
 FREQUENT = 1 << 20
 #: Closes each text; it never occurs in a word.
 END = b"\n"
 #: Distinct words a task counts before it passes them on.
 HELD_WORDS = 300_000
+#: Windows a task holds before it adds up equal ones, or passes them on.
+HELD_WINDOWS = 4_000_000
+#: Bytes whose windows are built at once.
+PIECE = 1 << 21
 SMOOTHING = 0.1
 
 
@@ -78,18 +81,64 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("learn", F.col("text").cast("string")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def byte_sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each word and the blank after it, the byte with the
-    ``DEPTH`` bytes before it as one number; and the number of its word."""
+def byte_windows(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each byte of each text (its words with one blank between them, and
+    the end), the byte with the ``DEPTH`` bytes before it as one number; and
+    the number of its text. Blanks stand before a text. Long input comes in
+    pieces."""
     pad = b" " * DEPTH
-    raw = np.frombuffer(b"".join([pad + w + b" " for w in words]), np.uint8).astype(np.int64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    word = np.repeat(np.arange(len(words)), sizes)
-    at = np.arange(len(word)) + DEPTH * (word + 1)
-    codes = np.zeros(len(word), np.int64)
-    for back in range(DEPTH, -1, -1):
-        codes = codes << 8 | raw[at - back]
-    return codes, word
+    streams = [pad + b" ".join(words[:-1]) + words[-1] for words in texts]
+    raw = np.frombuffer(b"".join(streams), np.uint8)
+    sizes = np.fromiter(map(len, streams), np.int64, len(streams))
+    text = np.repeat(np.arange(len(streams), dtype=np.int32), sizes)
+    inside = np.ones(len(raw), bool)
+    inside[((np.cumsum(sizes) - sizes)[:, None] + np.arange(DEPTH)).ravel()] = False
+    for start in range(DEPTH, len(raw), PIECE):
+        end = min(start + PIECE, len(raw))
+        codes = np.zeros(end - start, np.int64)
+        for back in range(DEPTH, -1, -1):
+            codes <<= 8
+            codes |= raw[start - back : end - back]
+        yield codes[inside[start:end]], text[start:end][inside[start:end]]
+
+
+def add_equal(codes: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """Distinct ``codes`` with the sums of their counts."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.diff(codes, prepend=-1))
+    return [codes[first], *(np.add.reduceat(n[order], first) if len(first) else n for n in counts)]
+
+
+def count_windows(docs: DataFrame) -> DataFrame:
+    """Every distinct window of ``docs`` (learn, text) as ``code``, with
+    ``uses``, its count in all rows, and ``n``, that in the rows to learn from."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
+
+        def merged() -> list[np.ndarray]:
+            return add_equal(*(np.concatenate(c) for c in zip(*held, strict=True)))
+
+        def rows(found: list[np.ndarray]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["code", "uses", "n"])
+
+        for batch in batches:
+            learn = np.array(batch.column(0).to_pylist(), bool)
+            texts = [split_words(t or b"") for t in batch.column(1).cast(pa.large_binary()).to_pylist()]
+            for codes, text in byte_windows(texts):
+                for known in (False, True):
+                    found, uses = np.unique(codes[learn[text] == known], return_counts=True)
+                    held.append([found, uses, uses * known])
+                if sum(len(h[0]) for h in held) > HELD_WINDOWS:
+                    held = [merged()]
+                    if len(held[0][0]) > HELD_WINDOWS // 2:
+                        yield rows(held.pop())
+        if held:
+            yield rows(merged())
+
+    found = docs.select("learn", F.col("text").cast("string")).mapInArrow(count, "code long, uses long, n long")
+    return found.groupBy("code").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n"))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -181,25 +230,10 @@ class ContextTree:
             total += np.log10(np.where(codes >> (7 - bit) & 1, chance, 1 - chance))
         return total
 
-    def log10_words(self, words: list[bytes]) -> np.ndarray:
-        """Log probability of each word with the blank that closes it."""
-        codes, word = byte_sequences(words)
-        distinct, at = np.unique(codes, return_inverse=True)
-        return np.bincount(word, self.log10_bytes(distinct)[at], len(words))
-
 
-def fit_tree(words: DataFrame) -> ContextTree:
-    """The context tree of a table of words with their counts ``n``."""
-
-    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, word = byte_sequences(batch.column(0).to_pylist())
-            distinct, at = np.unique(codes, return_inverse=True)
-            n = np.bincount(at, batch.column(1).to_numpy()[word], len(distinct))
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n.astype(np.int64))], ["code", "n"])
-
-    counts = words.where("n > 0").select("word", "n").mapInArrow(sequences, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    counts = stage(counts, "sequences")
+def fit_tree(windows: DataFrame) -> ContextTree:
+    """The context tree of a table of windows with their counts ``n``."""
+    counts = windows.where("n > 0")
     least, kept = 0, 0
     for row in counts.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy("size", ascending=False).collect():
         kept += row["count"]
@@ -214,19 +248,27 @@ def fit_tree(words: DataFrame) -> ContextTree:
     return ContextTree.fit(tables)
 
 
-def score_words(words: DataFrame, tree: ContextTree, total: int, distinct: int) -> DataFrame:
-    """``words`` (word, n) with base, the unigram log10 probability, and tree,
-    that of the context tree."""
-    shared = words.sparkSession.sparkContext.broadcast(tree)
+def score_windows(windows: DataFrame) -> DataFrame:
+    """``windows`` (code, uses, n) with score, the log10 probability of the last
+    byte of each after the others."""
+    shared = windows.sparkSession.sparkContext.broadcast(fit_tree(windows))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.column(1).to_numpy()
-            base = np.log10((n + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
-            found = shared.value.log10_words(batch.column(0).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(base), pa.array(found)], ["word", "n", "base", "tree"])
+            found = shared.value.log10_bytes(batch.column(0).to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found)], ["code", "uses", "score"])
+
+    return windows.select("code", "uses").mapInArrow(score, "code long, uses long, score double")
 
-    return words.select("word", "n").mapInArrow(score, "word binary, n long, base double, tree double")
+
+def least_frequent(windows: DataFrame) -> int:
+    """The least number of uses with which at most ``FREQUENT`` windows occur."""
+    kept = 0
+    for row in windows.groupBy(F.floor(F.log2("uses")).alias("size")).count().orderBy("size", ascending=False).collect():
+        kept += row["count"]
+        if kept > FREQUENT:
+            return 2 ** (row["size"] + 1)
+    return 1
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -245,59 +287,80 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     docs = limit_batch_bytes(docs).select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("string").alias("text"))
     words = stage(count_words(docs), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    words = stage(score_words(words, fit_tree(words), total, distinct), "scored-words")
+    words = words.withColumn("base", F.log10((F.col("n") + SMOOTHING) / (total + SMOOTHING * (distinct + 1))))
     often = (F.col("n") > 0) & (F.col("n") * FREQUENT >= total)
     table = words.where(often).toArrow().to_pydict()
-    frequent = dict(zip(table["word"], zip(table["n"], table["base"], table["tree"], strict=True), strict=True))
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    frequent_words = dict(zip(table["word"], zip(table["n"], table["base"], strict=True), strict=True))
+    windows = stage(score_windows(stage(count_windows(docs), "windows")), "scored-windows")
+    used_often = F.col("uses") >= least_frequent(windows)
+    found = windows.where(used_often).orderBy("code").select("code", "score").toArrow()
+    # The last row stands for codes beyond all others.
+    codes, scores = np.append(found["code"].to_numpy(), -1), np.append(found["score"].to_numpy(), 0.0)
+    shared = docs.sparkSession.sparkContext.broadcast((frequent_words, codes, scores))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, row = shared.value, TaskContext.get().partitionId() << 33
+        (known, codes, scores), row = shared.value, TaskContext.get().partitionId() << 33
         rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
         for batch in batches:
+            texts = [split_words(t or b"") for t in batch.column(2).cast(pa.large_binary()).to_pylist()]
             sums, rare = [], []
-            for text in batch.column(2).cast(pa.large_binary()).to_pylist():
-                found = split_words(text or b"")
-                base = tree = 0.0
-                counted, others = 0, []
+            for found in texts:
+                base, counted, others = 0.0, 0, []
                 for word, times in Counter(found).items():
                     if hit := known.get(word):
                         counted += times
                         base += times * hit[1]
-                        tree += times * hit[2]
                     else:
                         others.append({"word": word, "times": times})
-                sums.append((len(found), counted, base, tree, sum(map(len, found)) + len(found)))
+                sums.append((len(found), counted, base))
                 rare.append(others)
-            columns = [pa.array(c) for c in zip(*sums, strict=True)] if sums else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())]
+            tree, n_bytes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+            rare_codes, rare_sizes = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
+            for wanted, text in byte_windows(texts):
+                at = np.searchsorted(codes[:-1], wanted)
+                hit = codes[at] == wanted
+                tree += np.bincount(text, np.where(hit, scores[at], 0), len(texts))
+                n_bytes += np.bincount(text, minlength=len(texts))
+                rare_codes.append(wanted[~hit])
+                rare_sizes += np.bincount(text[~hit], minlength=len(texts))
+            columns = [pa.array(c, t) for c, t in zip(zip(*sums, strict=True), (pa.int64(), pa.int64(), pa.float64()), strict=True)]
+            ends = np.append(0, np.cumsum(rare_sizes)).astype(np.int32)
+            columns += [pa.array(tree), pa.array(n_bytes), pa.array(rare, rare_type), pa.ListArray.from_arrays(ends, np.concatenate(rare_codes))]
             rows = pa.array(np.arange(row, row + len(batch)))
             row += len(batch)
-            yield pa.RecordBatch.from_arrays([rows, batch.column(0), batch.column(1), *columns, pa.array(rare, rare_type)], names)
+            if len(batch):
+                yield pa.RecordBatch.from_arrays([rows, batch.column(0), batch.column(1), *columns], names)
 
-    names = ["row", "doc_id", "learn", "n_tokens", "n_known", "base", "tree", "n_bytes", "rare"]
+    names = ["row", "doc_id", "learn", "n_tokens", "n_known", "base", "tree", "n_bytes", "rare_words", "rare_windows"]
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.mapInArrow(
         add_up,
         f"row long, doc_id {kind}, learn boolean, n_tokens long, n_known long, base double, tree double, n_bytes long, "
-        "rare array<struct<word:binary,times:long>>",
+        "rare_words array<struct<word:binary,times:long>>, rare_windows array<long>",
     )
     texts = stage(texts, "texts")
-    uses = texts.select("row", F.explode("rare").alias("use")).select("row", "use.word", "use.times")
-    rest = (
+    uses = texts.select("row", F.explode("rare_words").alias("use")).select("row", "use.word", "use.times")
+    more_words = (
         uses.join(words.where(~often), "word")
         .groupBy("row")
         .agg(
             F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
             F.sum(F.col("times") * F.col("base")).alias("more_base"),
-            F.sum(F.col("times") * F.col("tree")).alias("more_tree"),
         )
     )
+    more_windows = (
+        texts.select("row", F.explode("rare_windows").alias("code"))
+        .join(windows.where(~used_often), "code")
+        .groupBy("row")
+        .agg(F.sum("score").alias("more_tree"))
+    )
 
     def both(first: str, second: str) -> Column:
         return F.col(first) + F.coalesce(second, F.lit(0))
 
     score = both("tree", "more_tree")
-    return texts.drop("rare").join(rest, "row", "left").select(
+    texts = texts.drop("rare_words", "rare_windows").join(more_words, "row", "left").join(more_windows, "row", "left")
+    return texts.select(
         "doc_id",
         "learn",
         "n_tokens",

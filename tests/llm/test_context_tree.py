@@ -10,12 +10,21 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from feedprep.llm import context_tree
-from feedprep.llm.context_tree import DEPTH, ContextTree, byte_sequences, depth_mask, score_texts
+from feedprep.llm.context_tree import DEPTH, ContextTree, byte_windows, depth_mask, score_texts, split_words
 
 
-def tree_of(words):
-    codes, word = byte_sequences(list(words))
-    n = np.array(list(words.values()), float)[word]
+def windows_of(text):
+    """Each byte of a text with the bytes before it, one by one."""
+    stream = b" " * DEPTH + b" ".join(text.lower().split()) + b"\n"
+    return [int.from_bytes(stream[i - DEPTH : i + 1], "big") for i in range(DEPTH, len(stream))]
+
+
+def tree_of(texts):
+    counts = Counter()
+    for text, n in texts.items():
+        for code in windows_of(text):
+            counts[code] += n
+    codes, n = np.array(list(counts)), np.array(list(counts.values()), float)
     tables = []
     for depth in range(DEPTH + 1):
         keys, at = np.unique(codes & depth_mask(depth), return_inverse=True)
@@ -23,11 +32,11 @@ def tree_of(words):
     return ContextTree.fit(tables)
 
 
-def plain_chance(words, context, known):
+def plain_chance(texts, context, known):
     """Mixed probability that the next bit is one, by the textbook recursion."""
     seen = []
-    for word, n in words.items():
-        text = b" " * DEPTH + word + b" "
+    for text, n in texts.items():
+        text = b" " * DEPTH + text + b"\n"
         for i in range(DEPTH, len(text)):
             bits = f"{text[i]:08b}"
             if bits.startswith(known):
@@ -59,16 +68,16 @@ def plain_chance(words, context, known):
 
 
 def test_weights_match_the_recursion():
-    words = {b"aba": 3, b"abb": 1, b"b": 2, b"\n": 2}
-    tree = tree_of(words)
-    for context, byte in ((b"    a", "b"), (b"   ab", "a"), (b"     ", "b"), (b"   ab", "c"), (b"  abz", "a")):
+    texts = {b"aba": 3, b"abb b": 1, b"b aba": 2, b"": 2}
+    tree = tree_of(texts)
+    for context, byte in ((b"    a", "b"), (b"   ab", "a"), (b"     ", "b"), (b"   ab", "c"), (b"  abz", "a"), (b"  abb", " "), (b"   b ", "a"), (b" abb ", "b")):
         code = int.from_bytes(context + byte.encode(), "big")
         bits, want = f"{ord(byte):08b}", 0.0
         for i, bit in enumerate(bits):
-            if not any(f"{c:08b}".startswith(bits[:i]) for w in words for c in w + b" "):
+            if not any(f"{c:08b}".startswith(bits[:i]) for t in texts for c in t + b"\n"):
                 want += math.log10(0.5)
                 continue
-            one = plain_chance(words, context, bits[:i])
+            one = plain_chance(texts, context, bits[:i])
             want += math.log10(one if bit == "1" else 1 - one)
         assert abs(tree.log10_bytes(np.array([code]))[0] - want) < 1e-5
 
@@ -92,16 +101,31 @@ def test_texts_match_plain_sums(make_docs, monkeypatch):
     words = {t: [*(t or "").encode().lower().split(), b"\n"] for _, t in pairs}
     counts = Counter(w for i, t in pairs if i is not None and zlib.crc32(str(i).encode()) % 10 for w in words[t])
     total, distinct = sum(counts.values()), len(counts)
-    tree = tree_of(counts)
+    learnt = Counter((t or "").encode() for i, t in pairs if i is not None and zlib.crc32(str(i).encode()) % 10)
+    tree = tree_of(learnt)
     want = []
     for i, t in pairs:
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words[t])
-        score = float(tree.log10_words(words[t]).sum())
+        score = float(tree.log10_bytes(np.array(windows_of((t or "").encode()))).sum())
         want.append((i, len(words[t]), sum(counts[w] > 0 for w in words[t]), total, round(base, 3), round(score, 2)))
     rows = [(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3), round(r.score, 2)) for r in got]
     assert sorted(rows, key=str) == sorted(want, key=str)
 
 
+def test_windows_in_pieces(monkeypatch):
+    monkeypatch.setattr(context_tree, "PIECE", 7)
+    texts = [b"Some words  of a text", b"", b"a", b"more words"]
+    found = [(t, c) for codes, text in byte_windows([split_words(t) for t in texts]) for c, t in zip(codes, text, strict=True)]
+    assert found == [(i, c) for i, t in enumerate(texts) for c in windows_of(t)]
+
+
+def test_order_of_words_counts(make_docs):
+    learnt = [(i, "one two three four five six") for i in range(20)]
+    rows = score_texts(make_docs([*learnt, (98, "one two three four five six"), (99, "six three one five two four")]), F.col("doc_id") < 50).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert score[98] > score[99] + 1
+
+
 def test_nothing_to_learn_from(make_docs):
     assert score_texts(make_docs([]), F.lit(True)).collect() == []
     row = score_texts(make_docs([(1, "ab")]), F.lit(False)).first()
