@@ -21,7 +21,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +33,6 @@ from feedprep.sources.tables import read_table
 
 #: Longest context in bytes.
 DEPTH = 5
-#: Sequences of ``DEPTH`` + 1 bytes that the tree is built from at most; with
-#: more of them, the rarest only count for shorter contexts.
-TREE_SEQUENCES = 3_000_000
 #: Rows of the tables of frequent words and windows at most.
 FREQUENT = 1 << 20
 #: Closes each text; it never occurs in a word.
@@ -141,124 +137,88 @@ def count_windows(docs: DataFrame) -> DataFrame:
     return found.groupBy("code").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n"))
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
+def log_gamma(x: Column) -> Column:
     """Stirling's series, shifted to where it is exact enough."""
+    x = x.cast("double")
     y = x + 6
-    series = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3)
-    return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
-
-
-def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log probability that Krichevsky-Trofimov gives to a sequence of bits."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
-
-
-def decision(codes: np.ndarray, bit: int) -> np.ndarray:
-    """The context and the bits of the last byte that are known before
-    decision ``bit``, as one number."""
-    return codes >> 8 << 8 | 1 << bit | (codes & 255) >> (8 - bit)
-
-
-def depth_mask(depth: int) -> int:
-    return (1 << 8 * (depth + 1)) - 1
-
-
-@dataclass
-class ContextTree:
-    """For every decision and context length, the known contexts and their
-    mixed probability of a one."""
-
-    levels: list[list[tuple[np.ndarray, np.ndarray]]] = field(default_factory=list)
-
-    @classmethod
-    def fit(cls, counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """``counts`` has, for each context length, byte sequences and how
-        often they occur. Contexts for different decisions form trees of their
-        own, which are weighted one at a time."""
-        return cls([cls._weigh(counts, bit) for bit in range(8)])
-
-    @staticmethod
-    def _weigh(counts: list[tuple[np.ndarray, np.ndarray]], bit: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        nodes, zeros, ones = [], [], []
-        for codes, n in counts:
-            keys, at = np.unique(decision(codes, bit), return_inverse=True)
-            one = np.bincount(at, n * (codes >> (7 - bit) & 1), len(keys))
-            nodes.append(keys)
-            ones.append(one)
-            zeros.append(np.maximum(np.bincount(at, n, len(keys)) - one, 0))
-        # From the longest contexts up: how well a context codes its bits
-        # itself, against how well its longer contexts do.
-        parents, stays = [], [np.ones(len(nodes[-1]))]
-        coded = log_estimate(zeros[-1], ones[-1])
-        for depth in range(len(nodes) - 2, -1, -1):
-            size = len(nodes[depth])
-            up = np.searchsorted(nodes[depth], nodes[depth + 1] & depth_mask(depth))
-            parents.insert(0, up)
-            # What no longer context was kept for is coded apart.
-            rest = [np.maximum(own[depth] - np.bincount(up, own[depth + 1], size), 0) for own in (zeros, ones)]
-            longer = np.bincount(up, coded, size) + log_estimate(*rest)
-            itself = log_estimate(zeros[depth], ones[depth])
-            coded = np.logaddexp(itself, longer) - math.log(2)
-            stays.insert(0, np.exp(itself - math.log(2) - coded))
-        # Down again: mix the estimates along each path. The weight that is
-        # left where a path ends goes to its last context.
-        mixed, left, out = np.zeros(len(nodes[0])), np.ones(len(nodes[0])), []
-        for depth, keys in enumerate(nodes):
-            if depth:
-                mixed, left = mixed[parents[depth - 1]], left[parents[depth - 1]]
-            estimate = (ones[depth] + 0.5) / (zeros[depth] + ones[depth] + 1)
-            out.append((keys, (mixed + left * estimate).astype(np.float32)))
-            mixed, left = mixed + left * stays[depth] * estimate, left * (1 - stays[depth])
-        return out
-
-    def log10_bytes(self, codes: np.ndarray) -> np.ndarray:
-        """Log probability of the last byte of each sequence after the others."""
-        total = np.zeros(len(codes))
-        for bit, levels in enumerate(self.levels):
-            chance = np.full(len(codes), 0.5)
-            open_ = np.arange(len(codes))
-            nodes = decision(codes, bit)
-            for depth in range(len(levels) - 1, -1, -1):
-                keys, ones = levels[depth]
-                if not len(keys) or not len(open_):
-                    continue
-                wanted = nodes[open_] & depth_mask(depth)
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                known = keys[at] == wanted
-                chance[open_[known]] = ones[at[known]]
-                open_ = open_[~known]
-            total += np.log10(np.where(codes >> (7 - bit) & 1, chance, 1 - chance))
-        return total
-
-
-def fit_tree(windows: DataFrame) -> ContextTree:
-    """The context tree of a table of windows with their counts ``n``."""
-    counts = windows.where("n > 0")
-    least, kept = 0, 0
-    for row in counts.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy("size", ascending=False).collect():
-        kept += row["count"]
-        if kept > TREE_SEQUENCES:
-            least = 2 ** (row["size"] + 1)
-            break
-    tables = []
-    for depth in range(DEPTH + 1):
-        level = counts.groupBy(F.col("code").bitwiseAND(F.lit(depth_mask(depth))).alias("code")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        found = level.toArrow()
-        tables.append((found["code"].to_numpy(), found["n"].to_numpy().astype(float)))
-    return ContextTree.fit(tables)
+    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
+    return series - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
+
+
+def log_estimate() -> Column:
+    """Log probability that Krichevsky-Trofimov gives to the bits of a node."""
+    zeros, ones = F.col("zeros"), F.col("ones")
+    return F.when(zeros + ones == 0, 0.0).otherwise(log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi))
+
+
+def shorter(depth: int) -> Column:
+    """The node of a context's last ``depth`` bytes, for the same decision."""
+    return F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+
+
+def split_bits(windows: DataFrame) -> DataFrame:
+    """The eight decisions of each window. A ``node`` is a context and the bits
+    of the next byte that are known before the decision, as one number."""
+    bits = windows.withColumn("bit", F.explode(F.array(*map(F.lit, range(8)))))
+    return bits.select(
+        "code",
+        "n",
+        F.expr("shiftleft(shiftright(code, 8), 8) | shiftleft(1L, bit) | shiftright(code & 255, 8 - bit)").alias("node"),
+        F.expr("shiftright(code, 7 - bit) & 1").alias("one"),
+    )
+
+
+def weigh_nodes(bits: DataFrame) -> list[DataFrame]:
+    """For each context length, its nodes with their counts of zeros and ones
+    and ``itself`` and ``longer``: the log probabilities of these bits as the
+    context codes them itself, and as its longer contexts do."""
+    ones = F.sum(F.col("n") * F.col("one"))
+    level = bits.groupBy("node").agg((F.sum("n") - ones).alias("zeros"), ones.alias("ones"))
+    level = level.select("*", log_estimate().alias("itself"), log_estimate().alias("longer"))
+    levels = [stage(level, f"contexts-{DEPTH}")]
+    for depth in range(DEPTH - 1, -1, -1):
+        more, less = F.greatest("itself", "longer"), F.least("itself", "longer")
+        # Half of the weight each. The longest contexts have equal parts.
+        coded = more + F.log1p(F.exp(less - more)) - math.log(2)
+        sums = [F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum(coded).alias("longer")]
+        level = levels[0].groupBy(shorter(depth).alias("node")).agg(*sums)
+        levels.insert(0, stage(level.select("node", "zeros", "ones", log_estimate().alias("itself"), "longer"), f"contexts-{depth}"))
+    return levels
+
+
+def mix_estimates(levels: list[DataFrame]) -> DataFrame:
+    """The nodes of the longest contexts with ``chance``, their probability of a
+    one: the estimates along each path, mixed. The weight that is left where
+    the known part of a path ends goes to its last context."""
+    above = None
+    for depth, level in enumerate(levels):
+        if above is None:
+            level = level.select("*", F.lit(0.0).alias("mixed"), F.lit(1.0).alias("left"), F.lit(0.5).alias("last"))
+        else:
+            level = level.withColumn("above", shorter(depth - 1)).join(above, "above")
+        n = F.col("zeros") + F.col("ones")
+        estimate = (F.col("ones") + 0.5) / (n + 1)
+        stay = 1 / (1 + F.exp(F.col("longer") - F.col("itself")))
+        above = level.select(
+            F.col("node").alias("above"),
+            (F.col("mixed") + F.col("left") * stay * estimate).alias("mixed"),
+            (F.col("left") * (1 - stay)).alias("left"),
+            F.when(n > 0, F.col("mixed") + F.col("left") * estimate).otherwise(F.col("last")).alias("last"),
+        )
+    return above.select(F.col("above").alias("node"), F.col("last").alias("chance"))
 
 
 def score_windows(windows: DataFrame) -> DataFrame:
     """``windows`` (code, uses, n) with score, the log10 probability of the last
-    byte of each after the others."""
-    shared = windows.sparkSession.sparkContext.broadcast(fit_tree(windows))
+    byte of each after the others.
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = shared.value.log10_bytes(batch.column(0).to_numpy())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found)], ["code", "uses", "score"])
-
-    return windows.select("code", "uses").mapInArrow(score, "code long, uses long, score double")
+    Windows that nothing was learned from (``n`` is 0) are nodes without counts,
+    which leave all weights as they are. So every window finds its own node.
+    """
+    bits = split_bits(windows)
+    chance = F.when(F.col("one") == 1, F.col("chance")).otherwise(1 - F.col("chance"))
+    scores = bits.join(mix_estimates(weigh_nodes(bits)), "node").groupBy("code").agg(F.sum(F.log10(chance)).alias("score"))
+    return windows.select("code", "uses").join(scores, "code")
 
 
 def least_frequent(windows: DataFrame) -> int:

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from feedprep.llm import context_tree
-from feedprep.llm.context_tree import DEPTH, ContextTree, byte_windows, depth_mask, score_texts, split_words
+from feedprep.llm.context_tree import DEPTH, byte_windows, score_texts, score_windows, split_words
 
 
 def windows_of(text):
@@ -19,17 +19,15 @@ def windows_of(text):
     return [int.from_bytes(stream[i - DEPTH : i + 1], "big") for i in range(DEPTH, len(stream))]
 
 
-def tree_of(texts):
-    counts = Counter()
+def log10_bytes(spark, texts, wanted):
+    """The score of each wanted window after learning from counted texts."""
+    counts = Counter(dict.fromkeys(wanted, 0))
     for text, n in texts.items():
         for code in windows_of(text):
             counts[code] += n
-    codes, n = np.array(list(counts)), np.array(list(counts.values()), float)
-    tables = []
-    for depth in range(DEPTH + 1):
-        keys, at = np.unique(codes & depth_mask(depth), return_inverse=True)
-        tables.append((keys, np.bincount(at, n)))
-    return ContextTree.fit(tables)
+    found = score_windows(spark.createDataFrame([(c, 1, n) for c, n in counts.items()], "code long, uses long, n long"))
+    scores = {r.code: r.score for r in found.collect()}
+    return np.array([scores[c] for c in wanted])
 
 
 def plain_chance(texts, context, known):
@@ -67,11 +65,11 @@ def plain_chance(texts, context, known):
             return chance
 
 
-def test_weights_match_the_recursion():
+def test_weights_match_the_recursion(spark):
     texts = {b"aba": 3, b"abb b": 1, b"b aba": 2, b"": 2}
-    tree = tree_of(texts)
-    for context, byte in ((b"    a", "b"), (b"   ab", "a"), (b"     ", "b"), (b"   ab", "c"), (b"  abz", "a"), (b"  abb", " "), (b"   b ", "a"), (b" abb ", "b")):
-        code = int.from_bytes(context + byte.encode(), "big")
+    cases = ((b"    a", "b"), (b"   ab", "a"), (b"     ", "b"), (b"   ab", "c"), (b"  abz", "a"), (b"  abb", " "), (b"   b ", "a"), (b" abb ", "b"))
+    scores = log10_bytes(spark, texts, [int.from_bytes(c + b.encode(), "big") for c, b in cases])
+    for (context, byte), score in zip(cases, scores, strict=True):
         bits, want = f"{ord(byte):08b}", 0.0
         for i, bit in enumerate(bits):
             if not any(f"{c:08b}".startswith(bits[:i]) for t in texts for c in t + b"\n"):
@@ -79,17 +77,17 @@ def test_weights_match_the_recursion():
                 continue
             one = plain_chance(texts, context, bits[:i])
             want += math.log10(one if bit == "1" else 1 - one)
-        assert abs(tree.log10_bytes(np.array([code]))[0] - want) < 1e-5
+        assert abs(score - want) < 1e-5
 
 
-def test_chances_of_all_bytes_sum_to_one():
-    tree = tree_of({b"some": 5, b"same": 3, b"more": 1})
-    for context in (b"     ", b"  som", b"zzzzz"):
-        codes = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)])
-        assert abs((10 ** tree.log10_bytes(codes)).sum() - 1) < 1e-5
+def test_chances_of_all_bytes_sum_to_one(spark):
+    contexts = (b"     ", b"  som", b"zzzzz")
+    codes = [int.from_bytes(context + bytes([b]), "big") for context in contexts for b in range(256)]
+    scores = log10_bytes(spark, {b"some": 5, b"same": 3, b"more": 1}, codes)
+    assert np.allclose((10**scores).reshape(3, 256).sum(axis=1), 1, rtol=0, atol=1e-5)
 
 
-def test_texts_match_plain_sums(make_docs, monkeypatch):
+def test_texts_match_plain_sums(spark, make_docs, monkeypatch):
     monkeypatch.setattr(context_tree, "FREQUENT", 20)  # most words are rare here
     rng = np.random.default_rng(0)
     vocab = ["The", "a", "é", "wörd", *["".join(rng.choice(list("abcde"), 5)) for _ in range(60)]]
@@ -102,11 +100,13 @@ def test_texts_match_plain_sums(make_docs, monkeypatch):
     counts = Counter(w for i, t in pairs if i is not None and zlib.crc32(str(i).encode()) % 10 for w in words[t])
     total, distinct = sum(counts.values()), len(counts)
     learnt = Counter((t or "").encode() for i, t in pairs if i is not None and zlib.crc32(str(i).encode()) % 10)
-    tree = tree_of(learnt)
+    codes = {t: windows_of((t or "").encode()) for _, t in pairs}
+    distinct_codes = sorted({c for found in codes.values() for c in found})
+    chances = dict(zip(distinct_codes, log10_bytes(spark, learnt, distinct_codes), strict=True))
     want = []
     for i, t in pairs:
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words[t])
-        score = float(tree.log10_bytes(np.array(windows_of((t or "").encode()))).sum())
+        score = float(sum(chances[c] for c in codes[t]))
         want.append((i, len(words[t]), sum(counts[w] > 0 for w in words[t]), total, round(base, 3), round(score, 2)))
     rows = [(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3), round(r.score, 2)) for r in got]
     assert sorted(rows, key=str) == sorted(want, key=str)
@@ -119,6 +119,14 @@ def test_windows_in_pieces(monkeypatch):
     assert found == [(i, c) for i, t in enumerate(texts) for c in windows_of(t)]
 
 
+def test_rare_windows_of_a_large_table_count(spark):
+    # Only the longest contexts tell which half of the bytes follows.
+    context, byte = F.expr("id div 128"), F.expr("id % 128 + 128 * (id div 32768 % 2)")
+    windows = spark.range(3_100_000).select((context * (1 << 32) + byte).alias("code"), F.lit(1).alias("uses"), F.lit(1).alias("n"))
+    least = score_windows(windows).agg(F.min("score")).first()[0]
+    assert least > math.log10(1 / 150)
+
+
 def test_order_of_words_counts(make_docs):
     learnt = [(i, "one two three four five six") for i in range(20)]
     rows = score_texts(make_docs([*learnt, (98, "one two three four five six"), (99, "six three one five two four")]), F.col("doc_id") < 50).collect()
