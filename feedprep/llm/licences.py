@@ -86,6 +86,118 @@ SENTENCES = {
     "isc-grant": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ],
+    "gpl2-notice": [
+        "Licensed under the GNU General Public License, version 2.",
+        "Released under the GNU General Public License, version 2.",
+        "This project is licensed under the GNU General Public License, version 2.",
+        "This work is licensed under the GNU General Public License, version 2.",
+        "SPDX-License-Identifier: GPL-2.0",
+        "SPDX-License-Identifier: GPL-2.0-only",
+        "SPDX-License-Identifier: GPL-2.0-or-later",
+    ],
+    "gpl2-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+        "you can redistribute it and/or modify it under the terms of version 2 of the GNU General Public License as published by the Free Software Foundation.",
+    ],
+    "lgpl21-notice": [
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "Released under the GNU Lesser General Public License, version 2.1.",
+        "This project is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "SPDX-License-Identifier: LGPL-2.1",
+        "SPDX-License-Identifier: LGPL-2.1-only",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ],
+    "lgpl21-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "lgpl3-notice": [
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "Released under the GNU Lesser General Public License, version 3.",
+        "This project is licensed under the GNU Lesser General Public License, version 3.",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "SPDX-License-Identifier: LGPL-3.0",
+        "SPDX-License-Identifier: LGPL-3.0-only",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ],
+    "lgpl3-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "agpl3-notice": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "Released under the GNU Affero General Public License, version 3.",
+        "This project is licensed under the GNU Affero General Public License, version 3.",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
+    "agpl3-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "gpl-grant": [
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;",
+    ],
+    "lgpl-grant": [
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation;",
+    ],
+    "agpl-grant": [
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation;",
+    ],
+    "version-2": [
+        "either version 2 of the License, or (at your option) any later version.",
+    ],
+    "version-2.1": [
+        "either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "version-3": [
+        "either version 3 of the License, or (at your option) any later version.",
+    ],
+    "mpl-notice": [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "Released under the Mozilla Public License, version 2.0.",
+        "This project is licensed under the Mozilla Public License, version 2.0.",
+        "This work is licensed under the Mozilla Public License, version 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+        "Licensed under the Mozilla Public License 2.0.",
+    ],
+    "mpl-header": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    ],
+    "mpl-copy": [
+        "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ],
+    "by-sa-notice": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
+    ],
+    "by-sa3-notice": [
+        "Licensed under CC BY-SA 3.0.",
+        "This work is licensed under CC BY-SA 3.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+        "SPDX-License-Identifier: CC-BY-SA-3.0",
+    ],
+    "cc0-notice": [
+        "Licensed under CC0 1.0.",
+        "Released under CC0 1.0.",
+        "This work is licensed under CC0 1.0.",
+        "This work is licensed under CC0 1.0 Universal.",
+        "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and related or neighboring rights to this work.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
+    "bsd2-notice": [
+        "SPDX-License-Identifier: BSD-2-Clause",
+    ],
+    "bsd3-notice": [
+        "SPDX-License-Identifier: BSD-3-Clause",
+    ],
+    "isc-notice": [
+        "SPDX-License-Identifier: ISC",
+    ],
 }
 
 
@@ -102,18 +214,40 @@ RULES = (
     LicenceRule("MIT", ("mit-grant", "mit-condition")),
     LicenceRule("Apache-2.0", ("apache-header", "apache-compliance")),
     LicenceRule("GPL-3.0", ("gpl-free-software", "gpl3-terms")),
+    LicenceRule("GPL-2.0", ("gpl-grant", "version-2")),
+    LicenceRule("GPL-3.0", ("gpl-grant", "version-3")),
+    LicenceRule("LGPL-2.1", ("lgpl-grant", "version-2.1")),
+    LicenceRule("LGPL-3.0", ("lgpl-grant", "version-3")),
+    LicenceRule("AGPL-3.0", ("agpl-grant", "version-3")),
+    LicenceRule("MPL-2.0", ("mpl-header", "mpl-copy")),
     LicenceRule("ISC", ("isc-grant",)),
     LicenceRule("MIT", ("mit-notice",)),
     LicenceRule("Apache-2.0", ("apache-notice",)),
     LicenceRule("GPL-3.0", ("gpl3-notice",)),
     LicenceRule("CC-BY-NC-4.0", ("by-nc-notice",)),
     LicenceRule("CC-BY-4.0", ("by-notice",)),
+    LicenceRule("GPL-2.0", ("gpl2-terms",)),
+    LicenceRule("LGPL-2.1", ("lgpl21-terms",)),
+    LicenceRule("LGPL-3.0", ("lgpl3-terms",)),
+    LicenceRule("AGPL-3.0", ("agpl3-terms",)),
+    LicenceRule("GPL-2.0", ("gpl2-notice",)),
+    LicenceRule("LGPL-2.1", ("lgpl21-notice",)),
+    LicenceRule("LGPL-3.0", ("lgpl3-notice",)),
+    LicenceRule("AGPL-3.0", ("agpl3-notice",)),
+    LicenceRule("MPL-2.0", ("mpl-notice",)),
+    LicenceRule("CC-BY-SA-4.0", ("by-sa-notice",)),
+    LicenceRule("CC-BY-SA-3.0", ("by-sa3-notice",)),
+    LicenceRule("CC0-1.0", ("cc0-notice",)),
+    LicenceRule("BSD-2-Clause", ("bsd2-notice",)),
+    LicenceRule("BSD-3-Clause", ("bsd3-notice",)),
+    LicenceRule("ISC", ("isc-notice",)),
 )
 #: Unknown sentences that may stand between two sentences of a rule.
 GAP = 6
 
 #: Where a sentence ends: closing punctuation before white space, or an empty line.
-END = re.compile(r"(?<=[.:;!?])\s+|\n[^\S\n]*\n")
+#: The colon of an SPDX line ends none.
+END = re.compile(r"(?<=[.:;!?])(?<!SPDX-License-Identifier:)\s+|\n[^\S\n]*\n")
 WORDS = re.compile(r"[^\W_]+")
 LIST_MARK = re.compile(r"^(?:\d|[a-z]) (?=\w{4})")
 

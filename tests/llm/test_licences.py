@@ -18,6 +18,28 @@ def test_full_texts_and_notices():
     assert found("Text. LICENSED UNDER CC BY-NC 4.0! Text. Licensed under the Apache License, Version 2.0.") == ["CC-BY-NC-4.0", "Apache-2.0"]
 
 
+def test_headers_of_further_licences():
+    header = """/*
+ * This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {}General Public License
+ * as published by the Free Software Foundation{} either version {}
+ * of the License, or (at your option) any later version.
+ */"""
+    assert found(header.format("program", "", ";", "2")) == ["GPL-2.0"]
+    assert found(header.format("program", "", ",", "2")) == ["GPL-2.0"]
+    assert found(header.format("library", "Lesser ", ";", "2.1")) == ["LGPL-2.1"]
+    assert found(header.format("library", "Lesser ", ",", "3")) == ["LGPL-3.0"]
+    assert found(header.format("program", "Affero ", ",", "3")) == ["AGPL-3.0"]
+    assert found(header.format("program", "", ",", "3")) == ["GPL-3.0"]
+    mozilla = """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    assert found(mozilla) == ["MPL-2.0"]
+    assert found("Text. This work is licensed under CC BY-SA 4.0. Text. Released under CC0 1.0.") == ["CC-BY-SA-4.0", "CC0-1.0"]
+    for licence in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0"):
+        assert found(f"# SPDX-License-Identifier: {licence}\nimport os") == [licence]
+
+
 def test_order_and_gaps_matter():
     grant, condition = SENTENCES["mit-grant"][0], SENTENCES["mit-condition"][0]
     assert found(f"{condition} {grant}") == []
