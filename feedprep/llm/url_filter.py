@@ -15,11 +15,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedprep.session import work_path
 from feedprep.sources.tables import read_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -186,12 +187,17 @@ def add_sequences(urls: DataFrame, host: str, path: str) -> DataFrame:
 
 def train_url_classifier(labelled: DataFrame) -> PipelineModel:
     """Fit on ``labelled`` (url, verdict). Its probability column holds the
-    chance that a URL is to be blocked."""
+    chance that a URL is to be blocked.
+
+    The fitted model is written and read back: a fresh one carries a summary of
+    its training, and with it the session, which can't be sent to executors.
+    """
     rows = labelled.select(url_host(F.col("url")).alias("host"), url_part(F.col("url"), 2).alias("path"), "verdict")
     rows = add_sequences(rows, "host", "path").withColumn("label", (F.col("verdict") == BLOCK).cast("double"))
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=SLOTS, binary=True)
-    model = LogisticRegression(regParam=0.02, maxIter=60).fit(hashing.transform(rows))
-    return PipelineModel([hashing, model])
+    path = work_path(labelled.sparkSession, "url-model")
+    LogisticRegression(regParam=0.02, maxIter=60).fit(hashing.transform(rows)).save(path)
+    return PipelineModel([hashing, LogisticRegressionModel.load(path)])
 
 
 def labelled_urls(spark: SparkSession, table: str = LABELLED_URLS) -> DataFrame:

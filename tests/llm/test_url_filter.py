@@ -6,6 +6,8 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from feedprep.llm.url_filter import RULES, judge_urls, labelled_urls, train_url_classifier
 
@@ -39,6 +41,14 @@ def test_rules(spark, model):
     assert judge_urls(pages.limit(0), model).collect() == []
 
 
+def test_session_that_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    pages = spark.createDataFrame([(1, "http://poems.example.org/de/9")], "page_id long, url string")
+    assert [r.verdict for r in judge_urls(pages, train_url_classifier(labelled_urls(spark))).collect()] == ["allow"]
+
+
 def test_classifier_on_unseen_urls(spark, model):
     bad = ["http://cheap-meds.example.org/en/3", "https://casino-royal-bonus.example.org/x", "http://pills24.example.org/de/9"]
     good = ["http://city-council.example.org/en/3", "https://bird-watching.example.org/notes", "http://poems.example.org/de/9"]
