@@ -109,8 +109,9 @@ def train(labelled: DataFrame, sample: int = SAMPLE, clusters: int = CLUSTERS) -
     any of them are skipped)."""
     labelled = limit_batch_bytes(labelled).select("doc_id", F.col("text").cast("string"), "lang").dropna()
     rates = labelled.groupBy("lang").count().select("lang", (F.lit(float(sample)) / F.col("count")).alias("rate"))
+    # One row per language, so the texts stay where they are.
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = stage(labelled.join(rates, "lang").where(place < F.col("rate")).select("lang", "text"), "sample")
+    chosen = stage(labelled.join(F.broadcast(rates), "lang").where(place < F.col("rate")).select("lang", "text"), "sample")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
