@@ -14,6 +14,9 @@ tables of a folder:
 * ``url_filter``     -- URL rules backed by a trained classifier
 * ``context_tree``   -- text likelihood under a byte-level context tree
 * ``licences``       -- licence notices recognised from their sentences
+* ``vector_search``  -- exact search for the largest inner products
+* ``filter_audit``   -- what text filters remove together, in every order
+* ``source_audit``   -- how the sources of a language differ in their words
 
 ``encoder`` is shared by the two tokenising modules. Nothing else in the
 library imports this package.
