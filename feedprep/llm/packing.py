@@ -23,6 +23,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -103,34 +104,67 @@ def token_pieces(docs: DataFrame, tokenizer: str, tokens: int, end_id: int) -> D
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and the offset in it of each piece.
+    """The sequence and the offset in it of each piece, placed longest first.
+
+    Of equally good sequences the one opened first is taken.
+    """
+    place = place_by_dot_product if capacity.rule == "dot" else place_by_norm
+    order = np.argsort(-lengths, kind="stable")
+    bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    values, counts = np.unique(-lengths, return_counts=True)
+    bins[order], offsets[order] = place(-values, counts, capacity.limits(), np.asarray(capacity.weights))
+    return bins, offsets
+
+
+def place_by_dot_product(values: np.ndarray, counts: np.ndarray, limits: np.ndarray, weights: np.ndarray) -> tuple[list[int], list[int]]:
+    """Each piece goes where its needs and the room left have the largest
+    weighted dot product. Placing it lowers that product, so the sequences
+    wait in a heap and are weighed again one by one."""
+    room, bins, offsets = np.empty((0, 3), np.int64), [], []
+    for length, count in zip(values.tolist(), counts.tolist(), strict=True):
+        need = np.array([length, 1, length * length])
+        weight = weights * need / limits / limits
+        fits = np.flatnonzero((room >= need).all(axis=1))
+        waiting = list(zip((-(room[fits] @ weight)).tolist(), fits.tolist(), strict=True))
+        heapify(waiting)
+        fresh = []
+        for _ in range(count):
+            if waiting:
+                at = heappop(waiting)[1]
+            else:
+                at = len(room) + len(fresh)
+                fresh.append(limits.copy())
+            left = room[at] if at < len(room) else fresh[at - len(room)]
+            bins.append(at)
+            offsets.append(int(limits[0] - left[0]))
+            left -= need
+            if (left >= need).all():
+                heappush(waiting, (-float(left @ weight), at))
+        room = np.concatenate((room, np.array(fresh, np.int64).reshape(-1, 3)))
+    return bins, offsets
+
+
+def place_by_norm(values: np.ndarray, counts: np.ndarray, limits: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece goes where it leaves the smallest weighted residual norm.
 
     Pieces of one length are interchangeable, and a sequence that has just
     taken one is left with a smaller residual, so it stays the best choice:
     all pieces of a length are placed in one pass over the open sequences.
     """
-    limits = capacity.limits()
-    weights = np.asarray(capacity.weights)
-    order = np.argsort(-lengths, kind="stable")
-    values, counts = np.unique(-lengths, return_counts=True)
-    bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    bins, offsets = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     room = np.empty((0, 3), np.int64)  # of the sequences still open
     number = np.empty(0, np.int64)
-    opened = done = 0
-    for length, count in zip(-values, counts, strict=True):
+    opened = 0
+    for length, count in zip(values, counts, strict=True):
         need = np.array([length, 1, length * length])
         fits = np.flatnonzero((room >= need).all(axis=1))
-        left = room[fits] / limits
-        if capacity.rule == "dot":
-            score = -(weights * left * (need / limits)).sum(axis=1)
-        else:
-            score = (weights * (left - need / limits) ** 2).sum(axis=1)
+        score = (weights * ((room[fits] - need) / limits) ** 2).sum(axis=1)
         fits = fits[np.argsort(score, kind="stable")]
         takes = (room[fits] // need).min(axis=1)
         takes = np.minimum(takes, np.maximum(0, count - (np.cumsum(takes) - takes)))
         each = int((limits // need).min())
-        fresh = -(-(count - int(takes.sum())) // each)
         rest = count - int(takes.sum())
+        fresh = -(-rest // each)
         room = np.concatenate((room, np.tile(limits, (fresh, 1))))
         number = np.concatenate((number, np.arange(opened, opened + fresh)))
         opened += fresh
@@ -138,14 +172,12 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
         takes = np.concatenate((takes, np.minimum(each, rest - each * np.arange(fresh))))
         into = np.repeat(fits, takes)
         nth = np.arange(count) - np.repeat(np.cumsum(takes) - takes, takes)
-        chosen = order[done : done + count]
-        bins[chosen] = number[into]
-        offsets[chosen] = limits[0] - room[into, 0] + nth * length
+        bins.append(number[into])
+        offsets.append(limits[0] - room[into, 0] + nth * length)
         room[fits] -= takes[:, None] * need
-        done += count
         is_open = (room > 0).all(axis=1)
         room, number = room[is_open], number[is_open]
-    return bins, offsets
+    return np.concatenate(bins), np.concatenate(offsets)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity | None = None, end_id: int = 2) -> DataFrame:

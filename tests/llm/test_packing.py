@@ -53,6 +53,37 @@ def test_all_capacities_hold(rule):
     assert ((offsets >= 0) & (offsets + lengths <= 100)).all()
 
 
+def one_by_one(lengths, capacity):
+    """Every piece, longest first, weighed against every open sequence."""
+    limits, weights, rooms, places = capacity.limits(), capacity.weights, [], {}
+    for piece in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+        need = [lengths[piece], 1, lengths[piece] ** 2]
+        scores = []
+        for at, room in enumerate(rooms):
+            if all(r >= n for r, n in zip(room, need, strict=True)):
+                parts = zip(weights, room, need, limits, strict=True)
+                if capacity.rule == "dot":
+                    scores.append((round(-sum(w * r * n / m / m for w, r, n, m in parts), 12), at))
+                else:
+                    scores.append((round(sum(w * ((r - n) / m) ** 2 for w, r, n, m in parts), 12), at))
+        if not scores:
+            rooms.append(limits.tolist())
+        at = min(scores)[1] if scores else len(rooms) - 1
+        places[piece] = at, int(limits[0] - rooms[at][0])
+        rooms[at] = [r - n for r, n in zip(rooms[at], need, strict=True)]
+    return [places[i] for i in range(len(lengths))]
+
+
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+def test_same_places_as_one_by_one(rule):
+    for seed in range(60):
+        rng = np.random.default_rng(seed)
+        lengths = rng.integers(1, 33, rng.integers(1, 60))
+        capacity = Capacity(32, [None, 5][seed % 2], 1024, (1.0, 0.31, 0.17), rule)
+        bins, offsets = best_fit(lengths, capacity)
+        assert list(zip(bins.tolist(), offsets.tolist(), strict=True)) == one_by_one(lengths.tolist(), capacity)
+
+
 def test_close_to_the_fewest_sequences():
     lengths = np.random.default_rng(2).integers(1, 1025, 20_000)
     bins, _ = best_fit(lengths, Capacity())
