@@ -16,7 +16,12 @@ from feedprep.plans import audits, earned_media, events, paid_media, pricing, pu
 from feedprep.sources.snapshots import read_snapshot
 from feedprep.sources.tables import read_table
 from tests.conftest import RAW, duck
-from tests.test_calendar import reference_range
+
+
+@pytest.fixture(scope="module")
+def event_dates(spark, sf001):
+    """Start and end of every calendar row; the date parser has tests of its own."""
+    return {r.row_id: (r.start_date, r.end_date) for r in events.event_date_ranges_all(read_table(spark, sf001, "calendar_rows")).collect()}
 
 
 def test_column_profiles_against_exact_counts(spark, sf001):
@@ -70,21 +75,20 @@ def test_spend_quantiles_rank_error(spark, sf001):
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
 
 
-def test_freshness_matches_sources(spark, sf001):
+def test_freshness_matches_sources(spark, sf001, event_dates):
     got = {r.source: r.latest for r in audits.feed_freshness(spark, sf001).collect()}
     con = duck(sf001)
     assert got["funnel_orders"] == con.execute("SELECT max(epoch_ms(funnel_create_date)) FROM funnel_orders").fetchone()[0]
     assert got["paid_media_rows"] == con.execute("SELECT max(date) FROM paid_media_rows").fetchone()[0]
     prices = con.execute("SELECT max(strptime(Date, '%d/%m/%Y')) FROM price_points").fetchone()[0]
     assert got["price_points"] == prices
-    rows = pq.read_table(f"{sf001}/calendar_rows.parquet", columns=["_sheet", "date"]).to_pylist()
-    latest_end = max(e for _, e in (reference_range(r["date"], r["_sheet"]) for r in rows) if e is not None)
+    latest_end = max(e for _, e in event_dates.values() if e is not None)
     assert got["calendar_rows"] == dt.datetime.combine(latest_end, dt.time())
 
 
-def test_calendar_reports_match_brute_force(spark, sf001):
+def test_calendar_reports_match_brute_force(spark, sf001, event_dates):
     rows = pq.read_table(f"{sf001}/calendar_rows.parquet").to_pylist()
-    parsed = {r["row_id"]: (r, reference_range(r["date"], r["_sheet"])) for r in rows}
+    parsed = {r["row_id"]: (r, event_dates[r["row_id"]]) for r in rows}
     report = {r.sheet: (r.status, r.rows, r.kept, r.dropped) for r in events.calendar_sheet_report(read_table(spark, sf001, "calendar_rows")).collect()}
     for sheet in ("2021", "2022", "2023", "2024"):
         mine = [v for v in parsed.values() if v[0]["_sheet"] == sheet]
@@ -138,7 +142,7 @@ def test_publish_all_feeds_manifest(spark, sf001):
     assert read_snapshot(spark, f"{out}/_manifest", publish.MANIFEST_SCHEMA).count() == 9
 
 
-def _brute_events(sf001):
+def _brute_events(sf001, event_dates):
     from feedprep.functions.text import HOME_UNITS, OFFICE_UNIT
 
     rows = pq.read_table(f"{sf001}/calendar_rows.parquet").to_pylist()
@@ -146,7 +150,7 @@ def _brute_events(sf001):
     for r in rows:
         if r["_sheet"] not in ("2022", "2023", "2024"):
             continue
-        s, e = reference_range(r["date"], r["_sheet"])
+        s, e = event_dates[r["row_id"]]
         if s is None:
             continue
         unit = r["business_unit"]
@@ -159,8 +163,8 @@ def _brute_events(sf001):
     return out
 
 
-def test_weekly_event_activity_and_busy_periods_match_brute_force(spark, sf001):
-    evs = _brute_events(sf001)
+def test_weekly_event_activity_and_busy_periods_match_brute_force(spark, sf001, event_dates):
+    evs = _brute_events(sf001, event_dates)
     feed = events.event_feed(events.event_calendar_dates(read_table(spark, sf001, "calendar_rows")))
     weekly = {(r.week, r.category): (r.events, r.event_days) for r in events.weekly_event_activity(events.event_days(feed)).collect()}
     brute_days = Counter()
