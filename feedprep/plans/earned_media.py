@@ -23,7 +23,7 @@ from feedprep.operators.ranking import top_n
 from feedprep.operators.reshape import unpivot_metrics
 from feedprep.plans.events import sheet_report
 from feedprep.session import stage, work_path
-from feedprep.sources.csv import read_csv, write_csv
+from feedprep.sources.csv import read_csv, scan_csv, write_csv
 from feedprep.sources.tables import read_table
 from feedprep.sources.workbooks import (
     NUMBER,
@@ -209,6 +209,30 @@ def earned_media_long_job(spark: SparkSession, root: str, run_at: str = "2024-10
     return read_csv(spark, path, LONG_SCHEMA)
 
 
+def wide_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Stacked clips from a headed CSV: ids and metrics typed, empty cells null.
+
+    A missing or empty file, a missing column and a number that can't be read
+    are errors. Text stays as it is, ``NA`` included.
+    """
+    cells = scan_csv(spark, path)
+    require_columns(cells, ["row_id", *REQUIRED], "earned media CSV")
+    types = {c: "long" if c in ("row_id", "no") else "string" for c in ["row_id", *REQUIRED]}
+    kinds = {c: types.get(c, "string" if c.startswith("_") else "double") for c in cells.columns}
+    return cells.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).cast(kind).alias(c) for c, kind in kinds.items()])
+
+
+def earned_media_from_csv_job(spark: SparkSession, root: str, run_at: str = "2024-10-22 101500") -> DataFrame:
+    """The long feed in two steps, as teams hand it over: the stacked clips are
+    written as an interim CSV, and the feed is built from that file alone and
+    published as a run-stamped CSV."""
+    interim = work_path(spark, "interim_earned_media")
+    write_csv(earned_media_wide(_rows(spark, root)), interim)
+    path = work_path(spark, "earned_media_from_csv_" + run_at.replace(" ", "_"))
+    write_earned_media_long(wide_from_csv(spark, interim), path)
+    return read_csv(spark, path, LONG_SCHEMA)
+
+
 COVERAGE_KINDS = {f.name: TEXT for f in schemas.COVERAGE_ROWS.fields if f.name not in ("row_id", "_sheet")} | {
     "no": NUMBER,
     "ad_value": NUMBER,
@@ -290,6 +314,13 @@ SELECT row_id, no, channel, date, title, category, product, media_name, link_url
        metric_name, metric_value FROM ({_LONG_SQL})
 """
 
+# An empty cell of a CSV is a missing value.
+EARNED_MEDIA_FROM_CSV_SQL = f"""
+SELECT row_id, no, nullif(channel, '') AS channel, date, nullif(title, '') AS title, nullif(category, '') AS category,
+       nullif(product, '') AS product, nullif(media_name, '') AS media_name, nullif(link_url, '') AS link_url,
+       nullif(sentiment, '') AS sentiment, brand, company, metric_name, metric_value FROM ({_LONG_SQL})
+"""
+
 COVERAGE_DATE_AUDIT_SQL = f"""
 SELECT _sheet AS sheet, count(*) AS clips, count_if(date IS NULL OR trim(date) = '') AS missing_dates
 FROM ({_WIDE_SQL}) GROUP BY _sheet

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from feedprep.plans import audits, earned_media, events, modelling, orders, paid_media, pricing, publish, sales
+from feedprep.plans import audits, earned_media, events, modelling, orders, paid_media, pricing, publish, sales, stories
 from tests.conftest import as_multiset, duck
 
-MODULES = [sales, paid_media, events, earned_media, pricing, orders, audits, publish, modelling]
+MODULES = [sales, paid_media, events, earned_media, pricing, orders, audits, publish, modelling, stories]
 
 
 def _pairs():
