@@ -83,7 +83,10 @@ def upsert_latest_orders(
     if existing is None:
         fresh = fresh.withColumn("__held", F.lit(None).cast(fresh.schema["__rank"].dataType))
     else:
-        held = existing.groupBy(order_key().alias("__key")).agg(F.max(_recency(modified_col, id_col)).alias("__held"))
+        # Stored orders that the batch doesn't have are left out before grouping.
+        keys = batch.select(order_key().alias("__key")).distinct()
+        held = existing.select(order_key().alias("__key"), _recency(modified_col, id_col).alias("__held")).join(keys, "__key", "left_semi")
+        held = held.groupBy("__key").agg(F.max("__held").alias("__held"))
         fresh = fresh.join(held, "__key", "left").where(F.col("__held").isNull() | (F.col("__rank") > F.col("__held")))
     obs = Observation("orders")
     new = F.col("__held").isNull()
@@ -118,13 +121,69 @@ def merge_weekly_batch(batch: DataFrame, store: str, batch_id: str, start: dt.da
     return replace_partition(weekly_sales_counts(batch, start), store, {"batch_id": batch_id})
 
 
-def read_weekly_store(spark: SparkSession, store: str) -> DataFrame:
-    """The stored weekly feed: counts summed over batches, zeros dropped."""
-    rows = spark.read.schema(WEEKLY_STORE_SCHEMA).parquet(store)
+#: A folded store's rows, with the number of the last batch that they hold.
+FOLDED_SCHEMA = T.StructType([*WEEKLY_SALES_SCHEMA.fields, T.StructField("through", T.LongType())])
+
+
+def _folded_part(store: str) -> str:
+    # Spark skips names with an underscore when it lists the store's batches.
+    return f"{store.rstrip('/')}/_folded"
+
+
+def _folded_through(spark: SparkSession, store: str) -> int:
+    """Number of the last batch that has been folded, -1 before the first fold."""
+    if collection.current_version(spark, _folded_part(store)) is None:
+        return -1
+    return collection.read_collection(spark, _folded_part(store)).agg(F.max("through")).first()[0]
+
+
+def stored_weekly_rows(spark: SparkSession, store: str, until: int | None = None) -> DataFrame:
+    """The rows of the weekly store as they lie there: those of the last fold and
+    those of the batches after it (up to number ``until``)."""
+    through, columns = _folded_through(spark, store), WEEKLY_SALES_SCHEMA.fieldNames()
+    rows, number = spark.read.schema(WEEKLY_STORE_SCHEMA).parquet(store), F.col("batch_id").try_cast("long")
+    if until is not None:
+        rows = rows.where(number <= until)
+    if through < 0:
+        return rows.select(*columns)
+    later = rows.where(number.isNull() | (number > through)).select(*columns)
+    return collection.read_collection(spark, _folded_part(store)).select(*columns).unionByName(later)
+
+
+def _summed(rows: DataFrame) -> DataFrame:
     summed = rows.groupBy(*SALES_KEYS, P90_DATE).agg(F.sum(ORDER_NO).cast("long").alias(ORDER_NO))
     return summed.where(F.col(ORDER_NO) > 0).select(*WEEKLY_SALES_SCHEMA.fieldNames())
 
 
+def read_weekly_store(spark: SparkSession, store: str) -> DataFrame:
+    """The stored weekly feed: counts summed over batches, zeros dropped."""
+    return _summed(stored_weekly_rows(spark, store))
+
+
+def fold_weekly_store(spark: SparkSession, store: str, finished: int) -> dict:
+    """Sum the numbered batches up to ``finished`` into one row per key and week,
+    in the live store; returns its number of rows before and after.
+
+    The sum becomes part of the store with one commit. Up to then readers use
+    the batches, from then on the sum in their place, so they get the same counts
+    at any moment, also when a fold stops half-way. The files of folded batches
+    are emptied by the next fold, when no reader uses them any more.
+    """
+    through = _folded_through(spark, store)
+    before = stored_weekly_rows(spark, store).count()
+    number = F.col("batch_id").try_cast("long")
+    batches = spark.read.schema(WEEKLY_STORE_SCHEMA).parquet(store).select("batch_id", number.alias("number")).distinct()
+    outdated = batches.where(F.col("number") <= through).collect()
+    folded = _summed(stored_weekly_rows(spark, store, finished)).withColumn("through", F.lit(finished).cast("long"))
+    if not batches.where(F.col("number") > through).where(F.col("number") <= finished).isEmpty() and not folded.isEmpty():
+        collection.refresh_collection(folded, _folded_part(store))
+    for row in outdated:
+        replace_partition(spark.createDataFrame([], WEEKLY_SALES_SCHEMA), store, {"batch_id": row["batch_id"]})
+    counts = {"before": before, "after": stored_weekly_rows(spark, store).count()}
+    log.info("weekly store %s: %d rows before the fold, %d after", store, counts["before"], counts["after"])
+    return counts
+
+
 def compact_weekly_store(spark: SparkSession, store: str, into: str, batch_id: str = "compacted") -> None:
     """Sum the batches of a store into one, in a new store. The batches must
     be finished: a later re-run of one would count its documents again."""

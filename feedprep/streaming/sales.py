@@ -98,6 +98,25 @@ def read_weekly_sales_table(spark: SparkSession, store: str) -> DataFrame:
     return orders.read_weekly_store(spark, store)
 
 
+def finished_batch(spark: SparkSession, checkpoint: str) -> int:
+    """Number of the last micro-batch that a stream has finished, -1 for none.
+    Spark keeps one file per finished batch, named by its number; these never
+    run again."""
+    try:
+        files = spark.read.format("binaryFile").load(f"{checkpoint.rstrip('/')}/commits").select("path")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return -1
+        raise
+    return files.agg(F.coalesce(F.max(F.regexp_extract("path", r"/(\d+)$", 1).try_cast("long")), F.lit(-1))).first()[0]
+
+
+def compact_weekly_sales_store(spark: SparkSession, store: str, checkpoint: str) -> dict:
+    """Fold the finished batches of a weekly sales stream in its live store. The
+    stream may go on, during the fold and after it."""
+    return orders.fold_weekly_store(spark, store, finished_batch(spark, checkpoint))
+
+
 ACTIVE_COUNT_SCHEMA = T.StructType(
     [
         T.StructField("channel", T.StringType()),

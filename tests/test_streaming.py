@@ -6,9 +6,10 @@ from __future__ import annotations
 import glob
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from feedprep.plans import earned_media, sales
+from feedprep.plans import earned_media, orders, sales
 from feedprep.streaming import earned_media as stream_earned
 from feedprep.streaming import sales as stream_sales
 from tests.conftest import as_multiset
@@ -38,6 +39,30 @@ def test_weekly_and_active_streams_survive_restarts(spark, data_dir):
     )
 
 
+def test_store_is_folded_between_runs_of_one_stream(spark, data_dir, monkeypatch):
+    full, batches = arrivals(spark, f"{data_dir}/odd", "funnel_orders", 4)
+    src, store, cp = tempfile.mkdtemp(prefix="feedprep-test-src-"), tempfile.mkdtemp() + "/t", tempfile.mkdtemp() + "/cp"
+    assert stream_sales.finished_batch(spark, cp) == -1
+    for i, b in enumerate(batches):
+        b.write.parquet(f"{src}/part{i}")
+        stream_sales.stream_weekly_sales(spark, f"{src}/*", store, cp, files_per_batch=1)
+        if i == 1:
+            with monkeypatch.context() as broken:
+                broken.setattr(orders.collection, "_write", lambda *args: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    stream_sales.compact_weekly_sales_store(spark, store, cp)
+        if i:
+            counts = as_multiset(orders.read_weekly_store(spark, store).collect())
+            rows = stream_sales.compact_weekly_sales_store(spark, store, cp)
+            assert rows["before"] > rows["after"] == sum(counts.values())
+            assert as_multiset(orders.stored_weekly_rows(spark, store).collect()) == counts
+            again = stream_sales.compact_weekly_sales_store(spark, store, cp)
+            assert again == {"before": rows["after"], "after": rows["after"]}
+    # A folded batch that is written again changes nothing.
+    orders.merge_weekly_batch(full, store, "1")
+    assert as_multiset(orders.stored_weekly_rows(spark, store).collect()) == as_multiset(sales.weekly_sales(full).collect())
+
+
 def test_ingest_stream_lands_each_document_once(spark, data_dir):
     root = f"{data_dir}/odd"
     full, batches = arrivals(spark, root, "funnel_orders")
