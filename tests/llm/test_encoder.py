@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from feedprep.llm.encoder import shared_encoder
 
 ODD = ["a  b", "a \n b", " lead", "trail  ", "\n\n\na", "it's  John's", None, "a\x1cb !\x1c?", "", "é é", "<|endoftext|> hi"]
-ODD += ["a\tb\r\nc", "日本 語　x", "  ́a b", "İ I ΣΑΣ Σ", "\x00a b", 'dog, cat. "x," a.b,c \'s. n\'t.', "x" * 500]
+ODD += ["a\tb\r\nc", "日本 語　x", "  ́a b", "İ I ΣΑΣ Σ", "\x00a b", 'dog-cat, "cat" (a).b a.B! a:b \'x\', ', 'dog, cat. "x," a.b,c \'s. n\'t.', "x" * 500]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
