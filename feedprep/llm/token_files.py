@@ -35,58 +35,91 @@ from feedprep.sources.tables import read_table
 
 #: Ids gathered in a shard before it is written.
 SHARD_IDS = 2_000_000
-#: Times that the frequent pairs are replaced.
-ROUNDS = 8
-#: Fewest places at which a pair is worth a rule.
-LEAST_COUNT = 24
+#: Symbols that fit in two bytes.
+SHORT = 2**16
+#: Bytes of a rule in a file: its two parts and its expansion length.
+RULE_BYTES = 12
+#: Numbers that a round may use at least, so that the last ones go at once.
+LEAST_TURN = 2048
 #: Slots in which pairs are counted.
 SLOT_BITS = 20
 
 
+def frequent_pairs(symbols: np.ndarray, end_id: int, least: int, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of neighbours that occur ``least`` times or more, with their
+    counts, and for each place the number of its pair there (-1 for others).
+
+    Pairs are counted in hash slots. Of pairs that share a slot one waits, and
+    ``turn`` deals the slots anew; when no slot holds a frequent pair, the
+    pairs that may still be frequent are counted one by one.
+    """
+    pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
+    apart = (symbols[:-1] == end_id) | (symbols[1:] == end_id)
+    slots = ((pairs * np.uint64(0x9E3779B97F4A7C15 + 2 * turn)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    holder = np.zeros(1 << SLOT_BITS, np.uint64)
+    holder[slots] = pairs
+    held = (holder[slots] == pairs) & ~apart
+    counts = np.bincount(slots[held], minlength=len(holder))
+    found = np.flatnonzero(counts >= least)
+    if len(found):
+        number = np.full(len(holder), -1)
+        number[found] = np.arange(len(found))
+        return holder[found], counts[found], np.where(held, number[slots], -1)
+    at = np.flatnonzero((np.bincount(slots, minlength=len(holder))[slots] >= least) & ~apart)
+    distinct, own, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+    number = np.where(counts >= least, np.cumsum(counts >= least) - 1, -1)
+    place = np.full(len(pairs), -1)
+    place[at] = number[own]
+    return distinct[counts >= least], counts[counts >= least], place
+
+
 def compress(ids: np.ndarray, end_id: int) -> tuple[int, np.ndarray, np.ndarray]:
     """(base, rules, symbols) for one shard of ids.
 
-    Each round counts the pairs of neighbours in hash slots, gives a new
-    symbol to the frequent ones (where two pairs share a slot, one of them
-    waits for a later round), and replaces them from left to right. No pair
-    begins with the end token, so that documents stay apart.
+    Each round gives new symbols to the frequent pairs of neighbours and
+    replaces them from left to right, until no pair is frequent enough to save
+    more than its rule takes. No rule holds the end token, so that documents
+    stay apart.
+
+    Symbols take two bytes while there are numbers left; half of these go to
+    each round, the most frequent pairs first. Beyond that every symbol takes
+    four bytes, which only pays if more than half of all symbols can still go.
     """
-    base = int(ids.max(initial=0)) + 1
-    most = 2**16 if base <= 60_000 else 2**32
+    base = top = int(ids.max(initial=0)) + 1
+    width = 2 if base < SHORT else 4
     symbols = ids.astype(np.uint64)
     rules: list[np.ndarray] = []
-    top = base
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        holder = np.zeros(1 << SLOT_BITS, np.uint64)
-        holder[slots] = pairs
-        held = (holder[slots] == pairs) & (symbols[:-1] != end_id)
-        counts = np.bincount(slots[held], minlength=len(holder))
-        chosen = np.flatnonzero(counts >= LEAST_COUNT)
-        # Half of the room left goes to this round, the most frequent first.
-        room = max(1, (most - top) // 2) if most == 2**16 else len(chosen)
-        chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:room]]
-        if not len(chosen) or top + len(chosen) > most:
+    turn = 0
+    while len(symbols) > 1:
+        pairs, counts, place = frequent_pairs(symbols, end_id, RULE_BYTES // width + 1, turn)
+        if not len(pairs):
             break
-        number = np.zeros(len(holder), np.uint64)
-        number[chosen] = np.arange(top, top + len(chosen), dtype=np.uint64)
-        at = np.flatnonzero(held & (number[slots] > 0))
+        if width == 2 and top == SHORT:
+            # Later rounds can only join symbols that a frequent pair joins now.
+            if 2 * np.count_nonzero(place >= 0) <= len(symbols):
+                break
+            width = 4
+        if width == 2:
+            room = SHORT - top
+            chosen = np.argsort(-counts, kind="stable")[: min(room, max(room // 2, LEAST_TURN))]
+            number = np.full(len(pairs) + 1, -1)
+            number[chosen] = np.arange(len(chosen))
+            pairs, place = pairs[chosen], number[place]
+        at = np.flatnonzero(place >= 0)
         # Of places that follow one another, every second one overlaps.
         breaks = np.concatenate(([True], np.diff(at) > 1))
         run = np.maximum.accumulate(np.where(breaks, np.arange(len(at)), 0))
         at = at[(np.arange(len(at)) - run) % 2 == 0]
-        rules.append(holder[chosen])
-        top += len(chosen)
-        symbols[at] = number[slots[at]]
+        rules.append(pairs)
+        symbols[at] = (top + place[at]).astype(np.uint64)
+        top += len(pairs)
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols = symbols[keep]
+        turn += 1
     found = np.concatenate(rules) if rules else np.empty(0, np.uint64)
     both = np.stack((found >> np.uint64(32), found & np.uint64(2**32 - 1)), axis=1).astype("<u4")
-    return base, both, symbols.astype("<u2" if top <= 2**16 else "<u4")
+    return base, both, symbols.astype(f"<u{width}")
 
 
 def expansion_lengths(base: int, rules: np.ndarray) -> np.ndarray:
