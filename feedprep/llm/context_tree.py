@@ -40,9 +40,9 @@ END = b"\n"
 #: Distinct words a task counts before it passes them on.
 HELD_WORDS = 300_000
 #: Windows a task holds before it adds up equal ones, or passes them on.
-HELD_WINDOWS = 4_000_000
+HELD_WINDOWS = 1_000_000
 #: Bytes whose windows are built at once.
-PIECE = 1 << 21
+PIECE = 1 << 20
 SMOOTHING = 0.1
 
 
@@ -221,6 +221,46 @@ def score_windows(windows: DataFrame) -> DataFrame:
     return windows.select("code", "uses").join(scores, "code")
 
 
+class ScoreTable:
+    """Scores of frequent windows, found by hashing.
+
+    Windows are put into slots; those whose slot is taken go on to a further,
+    smaller round of slots until all have one. It is built on first use, once
+    per Python worker.
+    """
+
+    def __init__(self, codes: np.ndarray, scores: np.ndarray):
+        # The last row stands for windows that aren't in the table.
+        self.codes, self.scores = np.append(codes, -1), np.append(scores, 0.0)
+        self.rounds: list[tuple[np.uint64, np.uint64, np.ndarray]] = []
+
+    def _build(self) -> None:
+        left = np.arange(len(self.codes) - 1, dtype=np.int32)
+        while len(left) or not self.rounds:
+            factor = np.uint64(0x9E3779B97F4A7C15 + 2 * len(self.rounds))
+            bits = len(left).bit_length() + 1
+            shift, place = np.uint64(64 - bits), np.full(1 << bits, len(self.codes) - 1, np.int32)
+            slots = self.codes[left].astype(np.uint64) * factor >> shift
+            place[slots] = left
+            self.rounds.append((factor, shift, place))
+            left = left[place[slots] != left]
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each window (0 where it is unknown), and whether it is known."""
+        if not self.rounds:
+            self._build()
+        scores, known = np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+        open_ = np.arange(len(wanted))
+        for factor, shift, place in self.rounds:
+            codes = wanted[open_]
+            at = place[codes.astype(np.uint64) * factor >> shift]
+            hit = self.codes[at] == codes
+            scores[open_[hit]] = self.scores[at[hit]]
+            known[open_[hit]] = True
+            open_ = open_[~hit]
+        return scores, known
+
+
 def least_frequent(windows: DataFrame) -> int:
     """The least number of uses with which at most ``FREQUENT`` windows occur."""
     kept = 0
@@ -249,43 +289,41 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     words = words.withColumn("base", F.log10((F.col("n") + SMOOTHING) / (total + SMOOTHING * (distinct + 1))))
     often = (F.col("n") > 0) & (F.col("n") * FREQUENT >= total)
-    table = words.where(often).toArrow().to_pydict()
-    frequent_words = dict(zip(table["word"], zip(table["n"], table["base"], strict=True), strict=True))
+    table = words.where(often).select("word", "base").toArrow().to_pydict()
+    frequent_words = dict(zip(table["word"], table["base"], strict=True))
     windows = stage(score_windows(stage(count_windows(docs), "windows")), "scored-windows")
     used_often = F.col("uses") >= least_frequent(windows)
-    found = windows.where(used_often).orderBy("code").select("code", "score").toArrow()
-    # The last row stands for codes beyond all others.
-    codes, scores = np.append(found["code"].to_numpy(), -1), np.append(found["score"].to_numpy(), 0.0)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent_words, codes, scores))
+    found = windows.where(used_often).select("code", "score").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((frequent_words, ScoreTable(found["code"].to_numpy(), found["score"].to_numpy())))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known, codes, scores), row = shared.value, TaskContext.get().partitionId() << 33
-        rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
+        (known, table), row = shared.value, TaskContext.get().partitionId() << 33
         for batch in batches:
             texts = [split_words(t or b"") for t in batch.column(2).cast(pa.large_binary()).to_pylist()]
-            sums, rare = [], []
+            sums, rare, rare_times, rare_ends = [], [], [], [0]
             for found in texts:
-                base, counted, others = 0.0, 0, []
+                base, counted = 0.0, 0
                 for word, times in Counter(found).items():
-                    if hit := known.get(word):
+                    if (hit := known.get(word)) is not None:
                         counted += times
-                        base += times * hit[1]
+                        base += times * hit
                     else:
-                        others.append({"word": word, "times": times})
+                        rare.append(word)
+                        rare_times.append(times)
                 sums.append((len(found), counted, base))
-                rare.append(others)
+                rare_ends.append(len(rare))
             tree, n_bytes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
             rare_codes, rare_sizes = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
             for wanted, text in byte_windows(texts):
-                at = np.searchsorted(codes[:-1], wanted)
-                hit = codes[at] == wanted
-                tree += np.bincount(text, np.where(hit, scores[at], 0), len(texts))
+                scores, hit = table.find(wanted)
+                tree += np.bincount(text, scores, len(texts))
                 n_bytes += np.bincount(text, minlength=len(texts))
                 rare_codes.append(wanted[~hit])
                 rare_sizes += np.bincount(text[~hit], minlength=len(texts))
             columns = [pa.array(c, t) for c, t in zip(zip(*sums, strict=True), (pa.int64(), pa.int64(), pa.float64()), strict=True)]
+            uses = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(rare_times, pa.int64())], ["word", "times"])
             ends = np.append(0, np.cumsum(rare_sizes)).astype(np.int32)
-            columns += [pa.array(tree), pa.array(n_bytes), pa.array(rare, rare_type), pa.ListArray.from_arrays(ends, np.concatenate(rare_codes))]
+            columns += [pa.array(tree), pa.array(n_bytes), pa.ListArray.from_arrays(rare_ends, uses), pa.ListArray.from_arrays(ends, np.concatenate(rare_codes))]
             rows = pa.array(np.arange(row, row + len(batch)))
             row += len(batch)
             if len(batch):
