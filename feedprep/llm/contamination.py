@@ -10,6 +10,9 @@ pieces, and whatever k edits do, one piece stays whole. All pieces are searched
 at once over each whole text by an automaton; around every hit the best edit
 distance of the whole item is computed bit-parallel (Myers).
 
+Short items would match too much of ordinary text that way. They are searched
+without edits.
+
 The benchmark is read in blocks of a bounded size, each searched over all
 documents, so its size is not limited by memory.
 """
@@ -31,8 +34,12 @@ from feedprep.session import limit_batch_bytes
 from feedprep.sources.tables import read_table
 
 CHARS_PER_EDIT = 20
-#: Items with fewer characters are too short to tell from ordinary text.
-LEAST_CHARS = 30
+#: Items with fewer characters only count where they stand unchanged and whole,
+#: between the ends of words.
+SHORT_CHARS = 30
+#: A document isn't dropped for items with fewer characters: they are single
+#: words or phrases that any text may hold.
+LEAST_CHARS = 12
 #: Characters of benchmark text that one automaton holds.
 BLOCK_CHARS = 2_000_000
 NOT_WORDS = r"[^\pL\pN]+"
@@ -77,7 +84,7 @@ class Searcher:
         self.items = items
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, item in enumerate(items):
-            count = len(item) // CHARS_PER_EDIT + 1
+            count = len(item) // CHARS_PER_EDIT + 1 if len(item) >= SHORT_CHARS else 1
             cuts = [len(item) * i // count for i in range(count + 1)]
             for a, b in zip(cuts, cuts[1:], strict=False):
                 pieces.setdefault(item[a:b], []).append((n, a))
@@ -98,6 +105,11 @@ class Searcher:
         found = []
         for n, places in starts.items():
             item = self.items[n]
+            if len(item) < SHORT_CHARS:
+                ends = [s + len(item) for s in places if (s == 0 or text[s - 1] == " ") and text[s + len(item) : s + len(item) + 1] in ("", " ")]
+                if ends:
+                    found.append((n, 0, min(ends)))
+                continue
             budget, best, last = len(item) // CHARS_PER_EDIT, None, None
             for start in sorted(set(places)):
                 # One window serves all hits whose items begin near each other.
@@ -140,41 +152,46 @@ def matches_column(text: Column, items: list[str]) -> Column:
     return find(text.cast("string"))
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
-    """Ids and normalised texts of the benchmark, a bounded block at a time."""
+def item_blocks(benchmark: DataFrame, least_chars: int = 1) -> Iterator[tuple[list, list[str]]]:
+    """Ids and normalised texts of the benchmark's items of ``least_chars`` or
+    more characters, a bounded block at a time."""
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().orderBy("item_id", "text").collect()
         texts = normalise(pa.array([r.text for r in rows], pa.string()))
-        long = [(r.item_id, t) for r, t in zip(rows, texts, strict=True) if len(t) >= LEAST_CHARS]
+        long = [(r.item_id, t) for r, t in zip(rows, texts, strict=True) if len(t) >= least_chars]
         if long:
             yield [i for i, _ in long], [t for _, t in long]
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id,
-    distance (edits) and end (place in the normalised text).
+    distance (edits), end (place in the normalised text) and chars (the item's
+    normalised length, since a short item says little).
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Null and
-    empty texts match nothing; items under ``LEAST_CHARS`` normalised
-    characters are not searched. Repeated documents are each reported.
+    empty texts match nothing, and neither do items without letters and digits.
+    Repeated documents are each reported.
     """
     docs = limit_batch_bytes(docs).select("doc_id", "text")
     found = None
     for ids, items in item_blocks(benchmark):
         hits = docs.select("doc_id", F.explode(matches_column(F.col("text"), items)).alias("m"))
-        names = F.array(*[F.lit(i) for i in ids])
-        hits = hits.select("doc_id", F.element_at(names, F.col("m.item") + 1).alias("item_id"), "m.distance", "m.end")
+        schema = T.StructType([T.StructField("item", T.IntegerType()), benchmark.schema["item_id"], T.StructField("chars", T.IntegerType())])
+        names = docs.sparkSession.createDataFrame([(n, i, len(t)) for n, (i, t) in enumerate(zip(ids, items, strict=True))], schema)
+        # One row per item of a block, whose size is bounded.
+        hits = hits.select("doc_id", "m.*").join(F.broadcast(names), "item").select("doc_id", "item_id", "distance", "end", "chars")
         found = hits if found is None else found.unionByName(hits)
     if found is None:
-        return docs.join(benchmark.select("item_id").limit(0)).select("doc_id", "item_id", F.lit(0).alias("distance"), F.lit(0).cast("long").alias("end"))
+        return docs.join(benchmark.select("item_id").limit(0)).select("doc_id", "item_id", F.lit(0).alias("distance"), F.lit(0).cast("long").alias("end"), F.lit(0).alias("chars"))
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found, unchanged."""
-    for _, items in item_blocks(benchmark):
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item of ``least_chars`` or more
+    characters is found, unchanged."""
+    for _, items in item_blocks(benchmark, least_chars):
         docs = limit_batch_bytes(docs).where(F.size(matches_column(F.col("text"), items)) == 0)
     return docs
 

@@ -59,6 +59,14 @@ def test_finds_what_is_within_budget(spark, make_docs, monkeypatch):
     assert sorted(r.doc_id for r in clean.collect()) == sorted(i for i in texts if i not in {w[0] for w in want})
 
 
+def test_short_items_count_unchanged_and_whole(spark, make_docs):
+    benchmark = spark.createDataFrame([(1, "What is love?"), (2, "so"), (3, "!?")], "item_id long, text string")
+    texts = ["He asked: what is LOVE", "what is lovely", "somewhat is love", "what is live", "so what is love, so", None]
+    got = find_benchmark_passages(make_docs(enumerate(texts)), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance, r.chars) for r in got) == [(0, 1, 0, 12), (4, 1, 0, 12), (4, 2, 0, 2)]
+    assert sorted(r.doc_id for r in drop_contaminated(make_docs(enumerate(texts)), benchmark).collect()) == [1, 2, 3, 5]
+
+
 def test_empty_tables(spark, make_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = make_docs([(1, "some text")])
