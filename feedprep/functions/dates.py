@@ -145,16 +145,21 @@ def parse_decimal(c: Column | str, what: str = "amount", precision: int = 12, sc
 
 def coerce_timestamp(df, col: str):
     """Make ``col`` a UTC wall-clock ``TIMESTAMP_NTZ`` whatever it holds:
-    epoch milliseconds (integers), ISO text, a date or a timestamp; null
-    stays null."""
+    epoch milliseconds (integers), ISO text, a date or a timestamp. Null and
+    blank give null, other text raises. An instant gives its UTC time, whatever
+    zone the session is in."""
     from pyspark.sql import types as T
 
     dtype = df.schema[col].dataType
     c = F.col(col)
+    if isinstance(dtype, T.TimestampNTZType):
+        return df
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         out = from_epoch_ms(c.cast("long"))
     elif isinstance(dtype, T.StringType):
-        out = try_parse_iso_timestamp(c)
+        out = parse_iso_timestamp(c, col)
+    elif isinstance(dtype, T.TimestampType):
+        out = F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch_ntz())
     else:
         out = c.cast("timestamp_ntz")
     return df.withColumn(col, out)

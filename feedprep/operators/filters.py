@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from feedprep.operators.columns import quoted
 
 
-def filter_since(df: DataFrame, col: str, start: dt.date | dt.datetime) -> DataFrame:
+def filter_since(df: DataFrame, col: str, start: dt.date | dt.datetime | int) -> DataFrame:
     """Keep rows whose ``col`` is on or after ``start`` (nulls dropped)."""
     return df.where(quoted(col) >= F.lit(start))
 
 
 def filter_status_since(
-    df: DataFrame, status_col: str, status: str, date_col: str, start: dt.date | dt.datetime
+    df: DataFrame, status_col: str, status: str, date_col: str, start: dt.date | dt.datetime | int
 ) -> DataFrame:
     """Exact status match and a date lower bound, both pushed to the scan
     when the columns come straight from it."""
@@ -26,4 +26,6 @@ def filter_status_since(
 def filter_positive(df: DataFrame, col: str) -> DataFrame:
     """Keep rows whose value is greater than zero; NaN is not positive."""
     c = quoted(col)
-    return df.where((c > 0) & ~F.isnan(c.cast("double")))
+    if df.schema[col].dataType.typeName() in ("float", "double"):
+        return df.where((c > 0) & ~F.isnan(c))
+    return df.where(c > 0)

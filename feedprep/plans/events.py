@@ -25,8 +25,19 @@ from feedprep.operators.checks import require_columns
 from feedprep.operators.columns import add_constants
 from feedprep.operators.intervals import expand_days, merge_periods
 from feedprep.schemas import CALENDAR_ROWS
+from feedprep.session import stage
 from feedprep.sources.tables import read_table
-from feedprep.sources.workbooks import cast_to_schema, scan_workbooks, workbook_rejects, workbook_rows
+from feedprep.sources.workbooks import (
+    NUMBER,
+    TEXT,
+    cast_to_schema,
+    scan_typed_sheets,
+    scan_workbooks,
+    typed_sheet_rows,
+    workbook_files,
+    workbook_rejects,
+    workbook_rows,
+)
 
 log = logging.getLogger("feedprep")
 
@@ -194,6 +205,17 @@ def calendar_rows_from_workbooks(spark: SparkSession, path: str, sheets: tuple[s
     return cast_to_schema(workbook_rows(decoded), CALENDAR_ROWS)
 
 
+CALENDAR_KINDS = {f.name: TEXT for f in CALENDAR_ROWS.fields if f.name not in ("row_id", "_sheet")} | {"no": NUMBER}
+
+
+def event_feed_from_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
+    """The events feed built from the year sheets of the calendar workbooks.
+    Each row says which file, sheet and sheet row it came from. A sheet without
+    a date column has no dated rows, so nothing of it reaches the feed."""
+    decoded = stage(scan_typed_sheets(workbook_files(spark, root, "calendar"), CALENDAR_KINDS, SHEETS), "calendar")
+    return event_feed(event_calendar_dates(typed_sheet_rows(decoded, "event calendar")))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 BUSINESS_UNIT_MAP_SQL = """

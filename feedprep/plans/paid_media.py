@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedprep.functions.dates import format_date, shift_days, week_ending
+from feedprep.functions.dates import coerce_timestamp, format_date, shift_days, week_ending
 from feedprep.functions.text import (
     clean_campaign,
     count_or_zero,
@@ -24,7 +24,7 @@ from feedprep.functions.text import (
 )
 from feedprep.operators.checks import require_columns
 from feedprep.operators.columns import drop_columns, fill_default
-from feedprep.operators.ranking import top_n_per_group
+from feedprep.operators.ranking import sort_by_date, top_n_per_group
 from feedprep.schemas import PAID_MEDIA_ROWS
 from feedprep.session import stage, work_path
 from feedprep.sources.csv import read_csv, write_csv
@@ -82,7 +82,7 @@ def paid_media_feed(rows: DataFrame, constants: dict = CONSTANTS, sort: bool = T
     """Agency plan rows -> the 15-column paid-media feed, ordered by date."""
     require_columns(rows, REQUIRED, "paid_media_feed")
     kept = drop_columns(rows, ["year", "month", "geo_by_city_area_town"], "paid_media_feed")
-    kept = kept.where(F.col("date").isNotNull())
+    kept = coerce_timestamp(kept.where(F.col("date").isNotNull()), "date")
     feed = kept.select(
         F.to_date(shift_days("date", -1)).alias("date"),
         F.lit(constants["brand"]).alias("brand"),
@@ -100,7 +100,7 @@ def paid_media_feed(rows: DataFrame, constants: dict = CONSTANTS, sort: bool = T
         count_or_zero("impressions", "impressions").alias("impressions"),
         F.lit(constants["currency_code"]).alias("currency_code"),
     )
-    return feed.orderBy(F.col("date").asc_nulls_last()) if sort else feed
+    return sort_by_date(feed, "date") if sort else feed
 
 
 def publish_paid_media(feed: DataFrame) -> DataFrame:

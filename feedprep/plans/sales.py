@@ -31,6 +31,7 @@ from feedprep.functions.dates import (
 from feedprep.functions.text import contract_label, strip_ws, title_strip
 from feedprep.operators.checks import require_columns, require_rows
 from feedprep.operators.columns import drop_nulls, quoted
+from feedprep.operators.filters import filter_positive, filter_since, filter_status_since
 from feedprep.operators.profiles import approx_distinct, duplicate_groups, null_counts
 from feedprep.operators.ranking import latest_values, top_n
 from feedprep.operators.weekly import fill_missing_weeks, weekly_count
@@ -85,7 +86,7 @@ def weekly_sales_counts(
     reaches the Parquet scan and keeps exactly the rows whose week label is
     on or after ``start``.
     """
-    rows = orders.where(F.col(date_col) >= F.lit(week_start_ms(start)))
+    rows = filter_since(orders, date_col, week_start_ms(start))
     rows = drop_nulls(rows, keys)
     week = week_ending_from_epoch_ms(date_col)
     return weekly_count(rows, keys, week, date_col, ORDER_NO, ORDER_NO)
@@ -101,8 +102,7 @@ def weekly_sales(orders: DataFrame, start: dt.date = START, check_input: bool =
     require_columns(orders, WEEKLY_SALES_REQUIRED, "weekly_sales")
     if check_input:
         require_rows(orders, "weekly_sales input")
-    counts = weekly_sales_counts(orders, start)
-    return counts.where(F.col(ORDER_NO) > 0)
+    return filter_positive(weekly_sales_counts(orders, start), ORDER_NO)
 
 
 def _gap_filled(orders: DataFrame, keys: list[str], start: dt.date) -> DataFrame:
@@ -133,7 +133,7 @@ def active_order_counts(orders: DataFrame, start: dt.date = START, status: str =
 
     The exact status match and the creation-date bound reach the scan.
     """
-    rows = orders.where((F.col(STATUS) == status) & (F.col(CREATE_DATE) >= F.lit(epoch_ms_of(start))))
+    rows = filter_status_since(orders, STATUS, status, CREATE_DATE, epoch_ms_of(start))
     rows = drop_nulls(rows, ACTIVE_KEYS)
     return weekly_count(rows, ACTIVE_KEYS, week_ending_from_epoch_ms(CREATE_DATE), "date", ORDER_NO, "quantity")
 

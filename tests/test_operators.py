@@ -46,6 +46,15 @@ def test_coerce_and_staged_scan(spark):
     df = spark.createDataFrame([(ms, "2022-01-02 03:04:05"), (None, None)], "e long, t string")
     got = coerce_timestamp(coerce_timestamp(df, "e"), "t").collect()
     assert got[0].e == got[0].t == dt.datetime(2022, 1, 2, 3, 4, 5) and got[1].e is None
+    with pytest.raises(Exception, match="cannot parse"):
+        coerce_timestamp(spark.createDataFrame([("soon",)], "t string"), "t").collect()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    instant = spark.createDataFrame([(ms,)], "e long").select(F.timestamp_millis("e").alias("t"))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert coerce_timestamp(instant, "t").first().t == got[0].e
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
     staged = scan_staged(df, lambda d: d.withColumn("x", F.col("e") + 1), lambda d: d.where(F.col("x").isNotNull()))
     assert staged.count() == 1
 

@@ -167,7 +167,7 @@ def test_sales_export_from_workbooks(spark):
     assert collection.read_collection(spark, target).count() == 2
 
 
-@pytest.mark.parametrize("module, job", [("paid_media", "paid_media"), ("earned_media", "earned_media")])
+@pytest.mark.parametrize("module, job", [("paid_media", "paid_media"), ("earned_media", "earned_media"), ("events", "event_feed")])
 def test_feeds_from_the_intake_folder(spark, sf001, module, job):
     """Every sheet row of the readable workbooks is in the feed."""
     from importlib import import_module
@@ -178,6 +178,12 @@ def test_feeds_from_the_intake_folder(spark, sf001, module, job):
         decoded = scan_typed_sheets(workbook_files(spark, sf001, "media plan"), plan.PLAN_KINDS)
         assert feed.columns == plan.FEED_SCHEMA.fieldNames()
         assert feed.count() == decoded.where("date IS NOT NULL").count() > 0
+    elif module == "events":
+        decoded = scan_typed_sheets(workbook_files(spark, sf001, "calendar"), plan.CALENDAR_KINDS, plan.SHEETS)
+        # Cells with a date format are single days; the file's date system is already applied.
+        days = decoded.where("date LIKE '____-__-__ 00:00:00'").selectExpr("file_id", "_sheet", "sheet_row", "to_date(substr(date, 1, 10)) AS day")
+        found = feed.join(days, ["file_id", "_sheet", "sheet_row"])
+        assert found.where("start_date = day AND end_date = day").count() == days.count() > 0
     else:
         decoded = scan_typed_sheets(workbook_files(spark, sf001, "coverage"), plan.COVERAGE_KINDS, plan.WIDE_SHEETS)
         assert feed.count() == 3 * decoded.where("_error IS NULL").count() > 0
