@@ -28,13 +28,9 @@ from feedprep.sources.tables import read_table
 from feedprep.sources.workbooks import (
     NUMBER,
     TEXT,
-    cast_to_schema,
     scan_typed_sheets,
-    scan_workbooks,
     typed_sheet_rows,
     workbook_files,
-    workbook_rejects,
-    workbook_rows,
 )
 
 log = logging.getLogger("feedprep")
@@ -370,14 +366,3 @@ SELECT s.sheet, CASE WHEN c.n IS NULL THEN 'absent' ELSE 'read' END AS status,
        CAST(coalesce(c.n, 0) AS BIGINT) AS clips
 FROM s LEFT JOIN c ON c._sheet = s.sheet
 """
-
-
-def coverage_rows_from_workbooks(spark: SparkSession, path: str, sheets: tuple[str, ...] = WIDE_SHEETS) -> DataFrame:
-    """Press clips decoded from the monthly sheets of the workbooks under
-    ``path``, aligned by header name (a metric a sheet lacks is null) and
-    typed like the coverage table; missing sheets are logged and skipped."""
-    columns = [f.name for f in schemas.COVERAGE_ROWS.fields if f.name != "_sheet"]
-    decoded = scan_workbooks(spark, path, columns, sheets, ["date"])
-    for r in workbook_rejects(decoded).collect():
-        log.warning("earned media: %s sheet %s skipped: %s", r["_file"], r["_sheet"], r["_error"])
-    return cast_to_schema(workbook_rows(decoded), schemas.COVERAGE_ROWS)

@@ -13,7 +13,6 @@ The calendar parse is a single projection of native expressions (see
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +29,11 @@ from feedprep.sources.tables import read_table
 from feedprep.sources.workbooks import (
     NUMBER,
     TEXT,
-    cast_to_schema,
     scan_typed_sheets,
-    scan_workbooks,
     typed_sheet_rows,
     workbook_files,
-    workbook_rejects,
-    workbook_rows,
 )
 
-log = logging.getLogger("feedprep")
-
 ROWS = "calendar_rows"
 # Day the calendar was processed: fills the day or month a cell leaves out.
 AS_OF = dt.date(2024, 10, 22)
@@ -194,17 +187,6 @@ def event_busy_periods_job(spark: SparkSession, root: str) -> DataFrame:
     return event_busy_periods(_feed(spark, root))
 
 
-def calendar_rows_from_workbooks(spark: SparkSession, path: str, sheets: tuple[str, ...] = SHEETS) -> DataFrame:
-    """Calendar rows decoded from the year sheets of the workbooks under
-    ``path``, typed like the calendar table; a missing or unreadable sheet
-    is logged and skipped. Rows keep ``_file`` and ``_row`` provenance."""
-    columns = [f.name for f in CALENDAR_ROWS.fields if f.name != "_sheet"]
-    decoded = scan_workbooks(spark, path, columns, sheets, ["date"])
-    for r in workbook_rejects(decoded).collect():
-        log.warning("calendar: %s sheet %s skipped: %s", r["_file"], r["_sheet"], r["_error"])
-    return cast_to_schema(workbook_rows(decoded), CALENDAR_ROWS)
-
-
 CALENDAR_KINDS = {f.name: TEXT for f in CALENDAR_ROWS.fields if f.name not in ("row_id", "_sheet")} | {"no": NUMBER}
 
 

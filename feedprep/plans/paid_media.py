@@ -33,12 +33,9 @@ from feedprep.sources.workbooks import (
     DATE,
     NUMBER,
     TEXT,
-    cast_to_schema,
     scan_typed_sheets,
-    scan_workbooks,
     typed_sheet_rows,
     workbook_files,
-    workbook_rows,
 )
 
 ROWS = "paid_media_rows"
@@ -224,16 +221,6 @@ def weekly_media_efficiency(feed: DataFrame, weekly_orders: DataFrame) -> DataFr
     )
 
 
-def plan_rows_from_workbooks(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
-    """Agency plan rows decoded from the workbooks under ``path`` (every
-    sheet, or the named one), headers normalised to the table's names
-    (``Spends (RM)`` is ``spends_rm``) and typed like the plan table. A
-    sheet without its own row id numbers rows by their sheet row."""
-    decoded = scan_workbooks(spark, path, PAID_MEDIA_ROWS.fieldNames(), None if sheet is None else [sheet], ["date"])
-    typed = cast_to_schema(workbook_rows(decoded), PAID_MEDIA_ROWS)
-    return typed.withColumn("row_id", F.coalesce(F.col("row_id"), F.col("_row")))
-
-
 PLAN_KINDS = {f.name: TEXT for f in PAID_MEDIA_ROWS.fields if f.name != "row_id"} | {"date": DATE, "spends_rm": NUMBER}
 
 

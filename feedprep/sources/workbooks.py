@@ -1,40 +1,25 @@
-"""Spreadsheet workbooks (.xlsx) decoded on the executors.
-
-A folder of workbooks is read with Spark's ``binaryFile`` source, one row
-per file, and decoded inside ``mapInPandas``: an .xlsx file is zipped XML,
-so the standard library's ``zipfile`` and ``xml.etree`` are enough. A
-workbook cannot be split, so parallelism is one task per file batch;
-sheets are streamed row by row, not loaded whole.
-
-The decoder emits one row per sheet row with provenance (``_file``,
-``_sheet``, ``_row``) and the requested columns as text, aligned by header
-name (a header equal to a requested column is taken as is, others are
-normalised; absent columns are null). A requested sheet that is missing, unreadable or
-lacks a required column yields one row with ``_error`` set instead, so a
-caller can report it and keep the rest.
-
-Cell values: shared and inline strings as text; numbers as their shortest
-text (``1`` for a whole number); cells formatted as dates rendered as
-``yyyy-MM-dd HH:mm:ss`` (1900 and 1904 date systems); booleans as
-``TRUE``/``FALSE``; formula cells by their cached value.
+"""Spreadsheet workbooks (.xlsx) read as Spark tables.
+
+An .xlsx file is zipped XML that can't be split, so one task opens a whole
+file. It only hands on what the sheets hold: blocks of sheet rows with their
+raw cells, next to the sheet's header texts. Matching headers to columns,
+typing cells, dates of both date systems, missing columns and rejected cells
+are column expressions on those blocks. The headers travel with each block, so
+no join or shuffle puts rows together.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import io
 import logging
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
-from itertools import islice
 from xml.etree import ElementTree as ET
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedprep.session import limit_batch_bytes
 from feedprep.sources.tables import read_table
@@ -46,18 +31,27 @@ _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that show dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 #: What a column's cells hold. Text columns take any cell as its text.
 TEXT, NUMBER, DATE = "text", "number", "date"
-_KINDS = {TEXT: (pa.string(), "string"), NUMBER: (pa.float64(), "double"), DATE: (pa.timestamp("us"), "timestamp_ntz")}
-#: Rows decoded before they are passed on.
-FRAME_ROWS = 5000
-_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
-
-
-def normalize_header(name: str) -> str:
-    """Lower case, each run of characters other than letters and digits
-    turned into ``_``, then trimmed of ``_``."""
-    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
+#: Sheet rows that leave a workbook together.
+BLOCK_ROWS = 1000
+
+# A filled cell holds a text, or the day count of a date; numbers have both forms.
+_CELL = pa.struct([("text", pa.string()), ("number", pa.float64()), ("days", pa.float64())])
+_BLOCK = [
+    ("_sheet", pa.string()),
+    ("block", pa.int32()),
+    ("from_1904", pa.bool_()),
+    ("headers", pa.list_(pa.string())),
+    ("rows", pa.list_(pa.struct([("sheet_row", pa.int64()), ("cells", pa.list_(_CELL))]))),
+    ("_error", pa.string()),
+]
+_BLOCK_DDL = (
+    "_sheet string, block int, from_1904 boolean, headers array<string>, "
+    "rows array<struct<sheet_row: bigint, cells: array<struct<text: string, number: double, days: double>>>>, _error string"
+)
+_REJECTS = "array<struct<column: string, text: string>>"
 
 
 def _text(el) -> str:
@@ -65,278 +59,164 @@ def _text(el) -> str:
 
 
 def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
     n = 0
-    for ch in letters:
-        n = n * 26 + ord(ch) - 64
+    for letter in ref.rstrip("0123456789"):
+        n = n * 26 + ord(letter) - 64
     return n - 1
 
 
-def _number_text(raw: str) -> str:
-    value = float(raw)
-    return str(int(value)) if value.is_integer() and abs(value) < 2**53 else repr(value)
-
-
-def _date_text(raw: str, epoch: dt.datetime) -> str:
-    moment = epoch + dt.timedelta(days=float(raw))
-    moment = moment.replace(microsecond=0) + dt.timedelta(seconds=round(moment.microsecond / 1e6))
-    return moment.strftime("%Y-%m-%d %H:%M:%S")
-
-
 class _Workbook:
+    """The parts of an opened file that its cells refer to."""
+
     def __init__(self, content: bytes):
         self.zip = zipfile.ZipFile(io.BytesIO(content))
         names = set(self.zip.namelist())
-        self.shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(self.zip.read("xl/sharedStrings.xml"))
-            self.shared = [_text(si) for si in root.iter(f"{_NS}si")]
-        book = ET.fromstring(self.zip.read("xl/workbook.xml"))
+        shared = self._xml("xl/sharedStrings.xml").iter(f"{_NS}si") if "xl/sharedStrings.xml" in names else []
+        self.shared = [_text(si) for si in shared]
+        book = self._xml("xl/workbook.xml")
         pr = book.find(f"{_NS}workbookPr")
-        date1904 = pr is not None and pr.get("date1904") in ("1", "true")
-        self.epoch = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
-        rels = ET.fromstring(self.zip.read("xl/_rels/workbook.xml.rels"))
-        targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")}
-        self.sheets = {}
-        for s in book.iter(f"{_NS}sheet"):
-            target = targets[s.get(f"{_REL_NS}id")].lstrip("/")
-            self.sheets[s.get("name")] = target if target.startswith("xl/") else f"xl/{target}"
-        self.date_styles = set()
-        if "xl/styles.xml" in names:
-            styles = ET.fromstring(self.zip.read("xl/styles.xml"))
-            custom = {
-                int(f.get("numFmtId")): f.get("formatCode", "")
-                for f in styles.iter(f"{_NS}numFmt")
-            }
-            xfs = styles.find(f"{_NS}cellXfs")
-            for i, xf in enumerate([] if xfs is None else xfs.findall(f"{_NS}xf")):
-                fid = int(xf.get("numFmtId", "0"))
-                code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", custom.get(fid, ""))
-                if fid in _DATE_FORMAT_IDS or (fid in custom and re.search(r"[dyhs]", code, re.I)):
-                    self.date_styles.add(i)
-
-    def cell(self, c) -> str | None:
-        kind = c.get("t", "n")
+        self.from_1904 = pr is not None and pr.get("date1904") in ("1", "true")
+        rels = self._xml("xl/_rels/workbook.xml.rels").iter(f"{_PKG_REL}Relationship")
+        targets = {r.get("Id"): r.get("Target").lstrip("/").removeprefix("xl/") for r in rels}
+        self.sheets = {s.get("name"): f"xl/{targets[s.get(f'{_REL_NS}id')]}" for s in book.iter(f"{_NS}sheet")}
+        self.date_styles = self._date_styles() if "xl/styles.xml" in names else set()
+
+    def _xml(self, part: str):
+        return ET.fromstring(self.zip.read(part))
+
+    def _date_styles(self) -> set[int]:
+        styles = self._xml("xl/styles.xml")
+        custom = {int(f.get("numFmtId")): f.get("formatCode", "") for f in styles.iter(f"{_NS}numFmt")}
+        # Quoted text and bracketed colours in a format code are no date letters.
+        codes = {i: re.sub(r'"[^"]*"|\[[^\]]*\]', "", code) for i, code in custom.items()}
+        dates = _DATE_FORMAT_IDS | {i for i, code in codes.items() if re.search(r"[dyhs]", code, re.I)}
+        formats = styles.iterfind(f"{_NS}cellXfs/{_NS}xf")
+        return {i for i, xf in enumerate(formats) if int(xf.get("numFmtId", "0")) in dates}
+
+    def cell(self, c) -> dict | None:
+        kind, value = c.get("t", "n"), c.findtext(f"{_NS}v")
         if kind == "inlineStr":
             node = c.find(f"{_NS}is")
-            return None if node is None else _text(node)
-        v = c.find(f"{_NS}v")
-        if v is None or v.text is None:
+            return None if node is None else {"text": _text(node)}
+        if not value:
             return None
+        if kind == "n":
+            number = float(value)
+            if int(c.get("s", "0")) in self.date_styles:
+                return {"days": number}
+            whole = number.is_integer() and abs(number) < 2**53
+            return {"text": str(int(number)) if whole else repr(number), "number": number}
         if kind == "s":
-            return self.shared[int(v.text)]
+            return {"text": self.shared[int(value)]}
         if kind == "b":
-            return "TRUE" if v.text == "1" else "FALSE"
-        if kind in ("str", "e"):
-            return v.text
-        if int(c.get("s", "0")) in self.date_styles:
-            return _date_text(v.text, self.epoch)
-        return _number_text(v.text)
-
-    def typed(self, c, kind: str):
-        """The cell's value as ``kind``; a filled cell of another kind raises."""
-        text = self.cell(c)
-        if text is None or kind == TEXT:
-            return text
-        is_date = int(c.get("s", "0")) in self.date_styles
-        if c.get("t", "n") != "n" or is_date != (kind == DATE):
-            raise ValueError(text)
-        number = float(c.find(f"{_NS}v").text)
-        return self.epoch + dt.timedelta(milliseconds=round(number * 86_400_000)) if is_date else number
-
-    def cells(self, sheet: str) -> Iterator[tuple[int, dict]]:
+            return {"text": "TRUE" if value == "1" else "FALSE"}
+        return {"text": value}
+
+    def rows(self, sheet: str) -> Iterator[tuple[int, dict]]:
         """Number and cells (by column) of each row, read as it is needed."""
         with self.zip.open(self.sheets[sheet]) as f:
             for _, el in ET.iterparse(f):
                 if el.tag == f"{_NS}row":
-                    found = {}
-                    for pos, c in enumerate(el.findall(f"{_NS}c")):
-                        ref = c.get("r")
-                        found[_column_index(ref) if ref else pos] = c
-                    yield int(el.get("r", "0")), found
+                    cells = enumerate(el.iterfind(f"{_NS}c"))
+                    yield int(el.get("r", "0")), {_column_index(c.get("r")) if c.get("r") else i: self.cell(c) for i, c in cells}
                     el.clear()
 
-    def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
-        for number, found in self.cells(sheet):
-            yield number, {i: self.cell(c) for i, c in found.items()}
-
-
-def _decode_file(path: str, content: bytes, columns, sheets, required, normalize) -> list[dict]:
-    out = []
-
-    def error(sheet, message):
-        out.append({"_file": path, "_sheet": sheet, "_row": None, "_error": message})
 
+def _blocks(content: bytes, sheets: Sequence[str] | None) -> Iterator[dict]:
+    """Blocks of the wanted sheets; what can't be read is a block with ``_error``."""
     try:
         book = _Workbook(content)
     except Exception as exc:  # a file that is not a readable workbook
-        error(None, f"unreadable workbook: {exc}")
-        return out
-    wanted = list(book.sheets) if sheets is None else list(sheets)
-    for sheet in wanted:
+        yield {"_error": f"unreadable workbook: {exc}"}
+        return
+    for sheet in list(book.sheets)[:1] if sheets is None else sheets:
         if sheet not in book.sheets:
-            error(sheet, "sheet not found")
+            yield {"_sheet": sheet, "_error": "sheet not found"}
             continue
+        block = {"_sheet": sheet, "block": 0, "from_1904": book.from_1904, "headers": [], "rows": []}
         try:
-            header = None
-            for number, values in book.rows(sheet):
-                if header is None:
-                    if not any(v not in (None, "") for v in values.values()):
-                        continue
-                    header = {
-                        i: (v if v in columns or not normalize else normalize_header(v))
-                        for i, v in values.items()
-                        if v not in (None, "")
-                    }
-                    missing = sorted(set(required) - set(header.values()))
-                    if missing:
-                        error(sheet, f"missing required columns {missing}")
-                        break
+            for number, cells in book.rows(sheet):
+                if not block["headers"]:  # the first filled row
+                    if any(cells.values()):
+                        block["headers"] = [(cells.get(i) or {}).get("text") for i in range(max(cells) + 1)]
                     continue
-                record = {"_file": path, "_sheet": sheet, "_row": number, "_error": None}
-                for i, v in values.items():
-                    name = header.get(i)
-                    if name in columns:
-                        record[name] = v
-                if any(record.get(c) is not None for c in columns):
-                    out.append(record)
-            if header is None:
-                error(sheet, "sheet has no header row")
+                row = [cells.get(i) for i in range(len(block["headers"]))]
+                block["rows"].append({"sheet_row": number, "cells": row})
+                if len(block["rows"]) == BLOCK_ROWS:
+                    yield block
+                    block = block | {"block": block["block"] + 1, "rows": []}
+            yield block
         except Exception as exc:  # a damaged sheet is reported, the others kept
-            error(sheet, f"unreadable sheet: {exc}")
-    return out
-
-
-def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
-    """Typed columns with None for absent values (never NaN in text)."""
-    data = {}
-    for f in schema.fields:
-        values = [r.get(f.name) for r in rows]
-        data[f.name] = pd.array(values, dtype="Int64") if f.name == "_row" else pd.Series(values, dtype=object)
-    return pd.DataFrame(data)
-
-
-def workbook_schema(columns: Sequence[str]) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("_file", T.StringType()),
-            T.StructField("_sheet", T.StringType()),
-            T.StructField("_row", T.LongType()),
-            *[T.StructField(c, T.StringType()) for c in columns],
-            T.StructField("_error", T.StringType()),
-        ]
-    )
-
-
-def scan_workbooks(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    sheets: Sequence[str] | None = None,
-    required: Sequence[str] = (),
-    normalize: bool = True,
-    glob: str = "*.xlsx",
-) -> DataFrame:
-    """Decode every workbook under ``path``: chosen sheets, requested columns.
-
-    Returns provenance columns, the requested columns as text and
-    ``_error`` (set on the one row reporting a missing or unreadable sheet).
-    Only ``columns`` leave the executors, so unused columns cost nothing
-    downstream.
-    """
-    schema = workbook_schema(columns)
-    cols, wanted, req = list(columns), None if sheets is None else list(sheets), list(required)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for p, content in zip(pdf["path"], pdf["content"]):
-                rows.extend(_decode_file(p, bytes(content), cols, wanted, req, normalize))
-            yield _frame(rows, schema)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    return files.mapInPandas(decode, schema)
-
+            yield block
+            yield {"_sheet": sheet, "_error": f"unreadable sheet: {exc}"}
 
-def workbook_rows(decoded: DataFrame) -> DataFrame:
-    """The decoded sheet rows, without the error column."""
-    return decoded.where(F.col("_error").isNull()).drop("_error")
 
+def _read_blocks(files: DataFrame, sheets: Sequence[str] | None) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schema = pa.schema([("file_id", batch.schema.field(0).type), *_BLOCK])
+            for file_id, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                for block in _blocks(content.as_py() or b"", sheets):
+                    yield pa.RecordBatch.from_pylist([{"file_id": file_id, **block}], schema)
 
-def workbook_rejects(decoded: DataFrame) -> DataFrame:
-    """One row per missing, unreadable or incomplete sheet, with the reason."""
-    return decoded.where(F.col("_error").isNotNull()).select("_file", "_sheet", "_error")
+    id_type = files.schema["file_id"].dataType.simpleString()
+    return limit_batch_bytes(files).select("file_id", "content").mapInArrow(read, f"file_id {id_type}, {_BLOCK_DDL}")
 
 
-def cast_to_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Decoded text cells -> the declared types of ``schema`` (a cell that
-    does not convert becomes null); provenance columns are kept in front."""
-    provenance = [c for c in ("_file", "_sheet", "_row") if c in rows.columns and c not in schema.fieldNames()]
-    typed = [
-        (F.col(f.name).try_cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
-    return rows.select(*provenance, *typed)
+def normalized_header(header: Column) -> Column:
+    """Lower case, each run of characters other than letters and digits
+    turned into ``_``, then trimmed of ``_``."""
+    return F.btrim(F.regexp_replace(F.lower(header), "[^0-9a-z]+", "_"), F.lit("_"))
 
 
-def _typed_rows(content: bytes, kinds: dict[str, str], sheets: Sequence[str] | None) -> Iterator[dict]:
-    try:
-        book = _Workbook(content)
-    except Exception as exc:  # a file that is not a readable workbook
-        yield {"_error": f"unreadable workbook: {exc}"}
-        return
-    for sheet in list(book.sheets)[:1] if sheets is None else sheets:
-        if sheet not in book.sheets:
-            yield {"_sheet": sheet, "_error": "sheet not found"}
-            continue
-        header = None
-        try:
-            for number, cells in book.cells(sheet):
-                if header is None:
-                    header = {i: normalize_header(book.cell(c) or "") for i, c in cells.items()}
-                    continue
-                row = {"_sheet": sheet, "sheet_row": number, "_rejects": []}
-                for i, c in cells.items():
-                    if (name := header.get(i)) in kinds:
-                        try:
-                            row[name] = book.typed(c, kinds[name])
-                        except ValueError:
-                            row["_rejects"].append({"column": name, "text": book.cell(c)})
-                yield row
-        except Exception as exc:  # a damaged sheet is reported, the others kept
-            yield {"_sheet": sheet, "_error": f"unreadable sheet: {exc}"}
+def _moment(days: Column, unit: str, per_day: int) -> Column:
+    """The wall-clock time of a date cell, to the nearest ``unit``."""
+    start = F.when(F.col("from_1904"), F.expr("TIMESTAMP_NTZ'1904-01-01'")).otherwise(F.expr("TIMESTAMP_NTZ'1899-12-30'"))
+    return F.timestamp_add(unit, F.rint(days * per_day).cast("long"), start)
 
 
-def scan_typed_sheets(files: DataFrame, kinds: dict[str, str], sheets: Sequence[str] | None = None) -> DataFrame:
+def scan_typed_sheets(
+    files: DataFrame, kinds: dict[str, str], sheets: Sequence[str] | None = None, required: Sequence[str] = ()
+) -> DataFrame:
     """Typed rows of the workbooks in ``files`` (file_id; content, the bytes
     of an .xlsx file), from the named sheets or each workbook's first.
 
     ``kinds`` says for each wanted column what its cells hold. Columns are
-    found by their normalised header, in any order. There is one row per sheet
-    row below the headers, with file_id, _sheet and sheet_row, the columns
-    (empty and absent cells null) and ``_rejects``, the filled cells of another
-    kind (null in their column). A file or sheet that can't be read is one row
-    with ``_error``. Rows leave the decoder a few thousand at a time.
+    found by their normalised header, in any order; of equal headers the first
+    counts. There is one row per sheet row below the headers, with file_id,
+    _sheet and sheet_row, the columns (empty and absent cells null) and
+    ``_rejects``, the filled cells of another kind (null in their column).
+    Dates are wall-clock times; as text they read ``yyyy-MM-dd HH:mm:ss``.
+
+    A file or sheet that can't be read, or a sheet without a ``required``
+    column, is one row with ``_error``.
     """
-    reject = pa.list_(pa.struct([("column", pa.string()), ("text", pa.string())]))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fields = [("file_id", batch.schema.field(0).type), ("_sheet", pa.string()), ("sheet_row", pa.int64())]
-            fields += [(name, _KINDS[kind][0]) for name, kind in kinds.items()]
-            schema = pa.schema([*fields, ("_rejects", reject), ("_error", pa.string())])
-            for i in range(len(batch)):
-                rows = _typed_rows(batch.column(1)[i].as_py() or b"", kinds, sheets)
-                file_id = batch.column(0)[i].as_py()
-                while part := [{"file_id": file_id, **row} for row in islice(rows, FRAME_ROWS)]:
-                    yield pa.RecordBatch.from_pylist(part, schema)
-
-    id_type = files.schema["file_id"].dataType.simpleString()
-    columns = "".join(f"`{name}` {_KINDS[kind][1]}, " for name, kind in kinds.items())
-    return limit_batch_bytes(files).select("file_id", "content").mapInArrow(
-        decode,
-        f"file_id {id_type}, _sheet string, sheet_row long, {columns}_rejects array<struct<column:string,text:string>>, _error string",
-    )
+    blocks = _read_blocks(files, sheets).withColumn("names", F.transform("headers", normalized_header))
+    if required:
+        absent = F.array_except(F.array(*map(F.lit, required)), "names")
+        blocks = blocks.withColumn("absent", F.when(F.size(absent) > 0, F.array_join(absent, ", ")))
+        blocks = blocks.where("absent IS NULL OR block = 0").withColumns(
+            {
+                "_error": F.coalesce("_error", F.concat(F.lit("missing required columns: "), "absent")),
+                "rows": F.when(F.col("absent").isNull(), F.col("rows")),
+            }
+        )
+    # Positions are looked up once per block, before its rows are taken apart.
+    places = [F.array_position("names", name).cast("int").alias(f"place_{i}") for i, name in enumerate(kinds)]
+    rows = blocks.select("file_id", "_sheet", "from_1904", "_error", *places, F.explode_outer("rows").alias("row"))
+    rows = rows.where("row IS NOT NULL OR _error IS NOT NULL")
+
+    columns, rejects = [], []
+    for i, (name, kind) in enumerate(kinds.items()):
+        cell = F.get("row.cells", F.col(f"place_{i}") - 1)
+        text = F.coalesce(cell["text"], _moment(cell["days"], "SECOND", 86_400).cast("string"))
+        values = {TEXT: text, NUMBER: cell["number"], DATE: _moment(cell["days"], "MILLISECOND", 86_400_000)}
+        columns.append(values[kind].alias(name))
+        if kind != TEXT:
+            wrong = text.isNotNull() & values[kind].isNull()
+            rejects.append(F.when(wrong, F.struct(F.lit(name).alias("column"), text.alias("text"))))
+    rejected = F.array_compact(F.array(*rejects)) if rejects else F.array()
+    return rows.select("file_id", "_sheet", "row.sheet_row", *columns, rejected.cast(_REJECTS).alias("_rejects"), "_error")
 
 
 def typed_sheet_rows(decoded: DataFrame, what: str, shown: int = 20) -> DataFrame:
@@ -357,6 +237,12 @@ def rejected_cells(decoded: DataFrame) -> DataFrame:
     return decoded.select("file_id", "_sheet", "sheet_row", F.inline("_rejects"))
 
 
+def workbook_folder(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """The workbooks under ``path``: file_id (the file's path) and content."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    return files.select(F.col("path").alias("file_id"), "content")
+
+
 def workbook_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """The intake folder's workbooks of one kind: file_id and content."""
     files = read_table(spark, root, "workbook_files").where(F.col("kind") == kind)

@@ -9,17 +9,20 @@ import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedprep.errors import EmptyInputError
 from feedprep.sources.workbooks import (
-    normalize_header,
+    BLOCK_ROWS,
+    DATE,
+    NUMBER,
+    TEXT,
+    normalized_header,
     rejected_cells,
     scan_typed_sheets,
-    scan_workbooks,
     skipped_sheets,
     workbook_files,
-    workbook_rejects,
-    workbook_rows,
+    workbook_folder,
 )
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -75,16 +78,17 @@ def test_cell_kinds_and_date_systems(spark):
     # Made up for the test: bytes that are not a workbook.
     with open(f"{root}/d.xlsx", "wb") as f:
         f.write(b"not a zip")
-    cols = ["no", "date", "projects_events", "done"]
-    decoded = scan_workbooks(spark, root, cols, sheets=["2024", "2025"], required=["date"])
-    rows = sorted((r._file.rsplit("/", 1)[1], r._row, r.no, r.date, r.projects_events, r.done) for r in workbook_rows(decoded).collect())
+    kinds = dict.fromkeys(["no", "date", "projects_events", "done"], TEXT)
+    decoded = scan_typed_sheets(workbook_folder(spark, root), kinds, ["2024", "2025"], required=["date"])
+    found = decoded.where("_error IS NULL").collect()
+    rows = sorted((r.file_id.rsplit("/", 1)[1], r.sheet_row, r.no, r.date, r.projects_events, r.done) for r in found)
     assert rows == [
         ("a.xlsx", 2, "1", "2024-01-01 00:00:00", "Fibre Day", "TRUE"),
         ("a.xlsx", 3, "2.5", "5 - 7 Jan", "ab", None),
         ("a.xlsx", 5, None, "2024-01-01 12:00:00", "Open House", None),
         ("b.xlsx", 2, None, (dt.datetime(1904, 1, 1) + dt.timedelta(days=43830)).strftime("%Y-%m-%d %H:%M:%S"), None, None),
     ]
-    rejects = sorted((r._file.rsplit("/", 1)[1], r._sheet, r._error.split(" [")[0].split(":")[0]) for r in workbook_rejects(decoded).collect())
+    rejects = sorted((r.file_id.rsplit("/", 1)[1], r._sheet, r.reason.split(":")[0]) for r in skipped_sheets(decoded).collect())
     assert rejects == [
         ("a.xlsx", "2025", "sheet not found"),
         ("b.xlsx", "2025", "sheet not found"),
@@ -94,11 +98,59 @@ def test_cell_kinds_and_date_systems(spark):
     ]
 
 
-def test_normalize_header():
-    assert normalize_header("Projects/Events") == "projects_events"
-    assert normalize_header(" Spends (RM) ") == "spends_rm"
-    assert normalize_header("Geo by City/ Area/ Town") == "geo_by_city_area_town"
-    assert normalize_header("Probability 90% Date") == "probability_90_date"
+def test_normalized_header(spark):
+    names = {
+        "Projects/Events": "projects_events",
+        " Spends (RM) ": "spends_rm",
+        "Geo by City/ Area/ Town": "geo_by_city_area_town",
+        "Probability 90% Date": "probability_90_date",
+    }
+    found = spark.createDataFrame([(n,) for n in names], "name string").select("name", normalized_header(F.col("name")))
+    assert dict(found.collect()) == names
+
+
+def test_long_sheets_odd_cells_and_session_zones(spark):
+    """Rows of a sheet that leaves its workbook in several blocks."""
+    root = tempfile.mkdtemp(prefix="feedprep-test-books-")
+    last = 2 * BLOCK_ROWS + 2
+    # Made up for the test: a blank first row, a repeated header, cells beyond the headers.
+    body = '<row r="1"><c r="B1"/></row>' + HEADER.replace('r="1"', 'r="2"').replace("<v>3</v>", "<v>0</v>")
+    body += "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="D{i}"><v>0</v></c><c r="XFD{i}"><v>9</v></c></row>' for i in range(3, last))
+    # This wall-clock time does not exist in New York.
+    body += f'<row r="{last}"><c r="A{last}" t="s"><v>4</v></c><c r="B{last}" s="1"><v>45361.104166666664</v></c></row>'
+    _book(f"{root}/long.xlsx", {"Rows": body, "Empty": ""}, SHARED)
+    files = workbook_folder(spark, root)
+    decoded = scan_typed_sheets(files, {"no": NUMBER, "date": DATE, "done": TEXT}, ["Rows", "Empty"])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [tuple(r)[1:] for r in decoded.orderBy("sheet_row").collect()]
+        text = scan_typed_sheets(files, {"date": TEXT}, ["Rows"]).where("date IS NOT NULL").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert rows[:-1] == [("Rows", i, float(i), None, None, [], None) for i in range(3, last)]
+    assert rows[-1] == ("Rows", last, None, dt.datetime(2024, 3, 10, 2, 30), None, [("no", "Fibre Day")], None)
+    assert [r.date for r in text] == ["2024-03-10 02:30:00"]
+    lacking = scan_typed_sheets(files, {"no": NUMBER}, ["Rows", "Empty"], required=["no", "done"])
+    assert sorted(tuple(r)[1:] for r in skipped_sheets(lacking).collect()) == [
+        ("Empty", "missing required columns: no, done"),
+        ("Rows", "missing required columns: done"),
+    ]
+    assert lacking.count() == 2
+
+
+def test_ingest_stacks_every_kind(spark, sf001):
+    from feedprep.plans import intake
+
+    rows = intake.workbook_ingest_job(spark, sf001)
+    types = dict(rows.dtypes)
+    assert (types["date"], types["no"], types["funnel_create_date"]) == ("string", "double", "timestamp_ntz")
+    read = rows.where("_error IS NULL")
+    assert {r.kind for r in read.select("kind").distinct().collect()} == set(intake.INTAKE)
+    assert read.groupBy("kind", "file_id", "_sheet", "sheet_row").count().where("count > 1").isEmpty()
+    # Each file is read or reported.
+    files = spark.read.parquet(f"{sf001}/workbook_files.parquet")
+    assert rows.select("file_id").distinct().count() == files.count()
 
 
 def test_feeds_from_workbooks(spark):
@@ -114,7 +166,8 @@ def test_feeds_from_workbooks(spark):
     cal += '<row r="2"><c r="A2"><v>7</v></c>' + cell("B2", 7) + cell("C2", 8) + "</row>"
     cal += '<row r="3"><c r="A3"><v>8</v></c>' + cell("B3", 9) + "</row>"
     _book(f"{root}/calendar.xlsx", {"2022": cal, "Notes": "<row/>"}, shared)
-    rows = events.calendar_rows_from_workbooks(spark, f"{root}/calendar.xlsx", ("2022", "2023"))
+    kinds = events.CALENDAR_KINDS | {"row_id": NUMBER}
+    rows = scan_typed_sheets(workbook_folder(spark, f"{root}/calendar.xlsx"), kinds, ("2022", "2023"))
     feed = events.event_feed(events.event_calendar_dates(rows))
     got = sorted((r.row_id, r.start_date, r.end_date, r.category) for r in feed.collect())
     assert got == [
@@ -125,7 +178,9 @@ def test_feeds_from_workbooks(spark):
     cov = '<row r="1">' + cell("A1", 0) + cell("B1", 1) + cell("C1", 3) + cell("D1", 4) + "</row>"
     cov += '<row r="2"><c r="A2"><v>1</v></c><c r="B2" t="inlineStr"><is><t>2024-01-24</t></is></c>' + cell("C2", 7) + '<c r="D2"><v>12.5</v></c></row>'
     _book(f"{root}/coverage.xlsx", {"January": cov}, shared)
-    wide = earned_media.coverage_rows_from_workbooks(spark, f"{root}/coverage.xlsx")
+    kinds = earned_media.COVERAGE_KINDS | {"row_id": NUMBER}
+    clips = scan_typed_sheets(workbook_folder(spark, f"{root}/coverage.xlsx"), kinds, ["January"])
+    wide = earned_media.earned_media_wide(clips.drop("file_id", "sheet_row", "_rejects", "_error"))
     long = {r.metric_name: r.metric_value for r in earned_media.earned_media_long(wide).collect()}
     assert long == {"ad_value": 12.5, "pr_value": None, "audience": None}
 
@@ -204,11 +259,11 @@ def test_plan_rows_from_workbooks_feed(spark):
         '<c r="H2" t="s"><v>13</v></c><c r="I2" t="s"><v>14</v></c><c r="J2"><v>100.5</v></c><c r="K2" t="s"><v>15</v></c></row>'
     )
     _book(f"{root}/plan.xlsx", {"Plan": header + row}, shared)
-    rows = paid_media.plan_rows_from_workbooks(spark, root)
+    rows = scan_typed_sheets(workbook_folder(spark, root), paid_media.PLAN_KINDS)
     feed = paid_media.paid_media_feed(rows).collect()
     assert len(feed) == 1
     r = feed[0]
     assert (r.date, r.geography_breakdown, r.campaign, r.reach, r.impressions, r.spend, r.media_channel, r.product) == (
         dt.date(2024, 1, 7), "Kuala LumpurCC", "Raya Sale", 0, 12, 100.5, "Radio", "All Products"
     )
-    assert rows.first().row_id == 2
+    assert rows.first().sheet_row == 2
