@@ -23,10 +23,15 @@ ALIKE = 70
 
 def title_phrases(title: Column) -> Column:
     """Distinct phrases of a title in order, lower-cased; null for a blank one."""
+
+    def of_words(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (PHRASE - 1), F.lit(1)))
+        phrases = F.transform(starts, lambda i: F.array_join(F.slice(words, i, PHRASE), " "))
+        return F.when(F.size(words) > 0, F.array_sort(F.array_distinct(phrases)))
+
     words = F.filter(F.split(F.lower(title), r"(?U)[\s\x{1c}-\x{1f}]+"), lambda word: word != "")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (PHRASE - 1), F.lit(1)))
-    phrases = F.transform(starts, lambda i: F.array_join(F.slice(words, i, PHRASE), " "))
-    return F.when(F.size(words) > 0, F.array_sort(F.array_distinct(phrases)))
+    # As the item of an array, the words are split once and not for each phrase.
+    return F.transform(F.array(words), of_words)[0]
 
 
 def alike_sets(sets: DataFrame, percent: int = ALIKE) -> DataFrame:
