@@ -49,6 +49,16 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     assert read_csv(spark, path).columns[0] == " channel"
 
 
+def test_large_csv_is_read_by_several_tasks(spark):
+    path = fresh("csv-parts")
+    df = spark.range(450_000, numPartitions=1)
+    write_csv(df, path)
+    assert len(glob.glob(f"{path}/part-*")) == 3
+    assert read_csv(spark, path, df.schema).agg(F.count("*"), F.sum("id")).first() == df.agg(F.count("*"), F.sum("id")).first()
+    write_csv(df, f"{path}-one", single_file=True)
+    assert len(glob.glob(f"{path}-one/part-*")) == 1
+
+
 def test_collection_refresh_append_truncate(spark):
     root = fresh("collection")
     docs = funnel(spark, [("a", "S1", "Online", 1), ("b", "S1", "Online", 1)])
