@@ -265,3 +265,20 @@ def test_write_back_replaces_and_adds(spark, tmp_path):
         write_back(new.withColumn("note", F.raise_error(F.lit("broken")).cast("string")), store)
     found = {tuple(r) for r in read_written_back(spark, store, old.schema).collect()}
     assert found == {("a", None, 2.5), ("b", None, None), ("c", "x\r\n\"y\"", None)}
+
+
+def test_write_back_moves_few_bytes(spark, tmp_path):
+    from feedprep.sources.documents import read_written_back, write_back
+
+    store, schema = str(tmp_path / "store"), "_id string, funnel_fact_package string, n long"
+    docs = spark.range(5000).selectExpr("string(id) AS _id", "'Fibre' AS funnel_fact_package", "id AS n")
+    assert write_back(docs, store) == {"replaced": 0, "added": 5000}
+    plain = sum(len(line) + 1 for line in docs.toJSON().collect())
+    assert sum(os.path.getsize(p) for p in glob.glob(f"{store}/run-*/part-*")) < plain / 3
+    # Keys that repeat within a batch, a null one included, are stored once.
+    twice = spark.createDataFrame([("7", "a", 1), ("7", "a", 1), (None, "b", 2), (None, "b", 2)], schema)
+    assert write_back(twice, store) == {"replaced": 1, "added": 1}
+    assert write_back(twice.where("_id IS NULL"), store) == {"replaced": 0, "added": 1}
+    found = read_written_back(spark, store, docs.schema)
+    assert found.count() == 5001
+    assert sorted(map(tuple, found.where("_id IS NULL OR _id = '7'").collect()), key=str) == [("7", "a", 1), (None, "b", 2)]
