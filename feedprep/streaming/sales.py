@@ -46,21 +46,6 @@ def _exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame |
         raise
 
 
-def _once(fn):
-    """Wrap a micro-batch writer so the batch is computed once even though
-    the writer runs several actions on it (the batch of a stateful query
-    would otherwise re-run its aggregation per action)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            fn(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return write
-
-
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -172,17 +157,29 @@ def ingest_batch(batch: DataFrame, collection: str) -> None:
 
     Documents are de-duplicated by ``_id`` within the batch and compared only
     with the ids of the months that the batch touches, so a replayed file or
-    batch lands nothing twice and the cost follows the batch.
+    batch lands nothing twice and the cost follows the batch. The ids go first:
+    a batch of new documents is then appended as it is, and one that brings
+    nothing new isn't read further.
     """
     spark = batch.sparkSession
-    docs = batch.dropDuplicates(["_id"]).withColumn("_month", arrival_month())
-    touched = [r[0] for r in docs.select("_month").distinct().collect()]
+    touched = [r[0] for r in batch.select(arrival_month().alias("_month")).distinct().collect()]
     if not touched:
         return
     schema = T.StructType([*batch.schema.fields, T.StructField("_month", T.StringType())])
     current = _exists(spark, collection, schema)
+    ids = batch.groupBy("_id").agg(F.count("*").alias("documents"))
     if current is not None:
-        docs = docs.join(current.where(F.col("_month").isin(*touched)).select("_id"), "_id", "left_anti")
+        stored = current.where(F.col("_month").isin(*touched)).select("_id")
+        ids = ids.join(stored, "_id", "left_anti")
+    new = ids.agg(F.count("*").alias("ids"), F.sum("documents").alias("documents")).first()
+    if not new["ids"]:
+        return
+    docs = batch
+    if new["documents"] > new["ids"]:
+        docs = docs.dropDuplicates(["_id"])
+    if current is not None and new["documents"] < batch.count():
+        docs = docs.join(stored, "_id", "left_anti")
+    docs = docs.withColumn("_month", arrival_month())
     # One file per month where it is small, several where it is large.
     docs = docs.select(*schema.fieldNames()).hint("rebalance", F.col("_month"))
     docs.write.mode("append").partitionBy("_month").parquet(collection)
@@ -203,7 +200,7 @@ def stream_into_collection(
     def write(batch: DataFrame, _batch_id: int) -> None:
         ingest_batch(batch, collection)
 
-    return _run(docs.writeStream.foreachBatch(_once(write)), checkpoint, available_now)
+    return _run(docs.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, collection: str) -> DataFrame:
